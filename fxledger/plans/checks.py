@@ -52,7 +52,7 @@ mart as (
     union all select * from daily
 )"""
 
-_FULL = with_clause(CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL, DAILY_MART_SQL_BODY, FULL_BUILD_SQL_BODY)
+FULL_SQL = with_clause(CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL, DAILY_MART_SQL_BODY, FULL_BUILD_SQL_BODY)
 
 SUITE_SQL_BODY = """
 suite as (
@@ -75,7 +75,7 @@ suite as (
     select 'negative_amounts', cast(count(*) as bigint) from current_ops where amount < 0
 )"""
 
-_SUITE = _FULL + "," + SUITE_SQL_BODY
+_SUITE = FULL_SQL + "," + SUITE_SQL_BODY
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +258,7 @@ def duplicate_mart_grain_listing(spark: SparkSession, data_dir: str) -> DataFram
     return quality.repeated_groups(full_build_mart(spark, data_dir), MART_GRAIN)
 
 
-DUPLICATE_MART_GRAIN_LISTING_SQL = _FULL + """
+DUPLICATE_MART_GRAIN_LISTING_SQL = FULL_SQL + """
 select date_update, currency_from, cast(count(*) as bigint) as rows_at_grain
 from mart group by 1, 2 having count(*) > 1
 """

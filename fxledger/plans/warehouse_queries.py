@@ -172,11 +172,11 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the tables the jobs leave behind.
 
-_FULL = with_clause(CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL, DAILY_MART_SQL_BODY, FULL_BUILD_SQL_BODY)
+FULL_SQL = with_clause(CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL, DAILY_MART_SQL_BODY, FULL_BUILD_SQL_BODY)
 
 STAGING_UPSERT_SQL = with_clause(CURRENT_OPERATIONS_SQL) + " select * from current_ops"
 LATEST_RATES_SQL = with_clause(CURRENT_RATES_SQL) + " select * from current_rates"
-MART_FULL_BUILD_SQL = _FULL + " select * from mart"
+MART_FULL_BUILD_SQL = FULL_SQL + " select * from mart"
 
 
 def _window_sql(first: date, last: date) -> str:
@@ -202,14 +202,14 @@ from m
 INCREMENTAL_MART_REFRESH_SQL = (
     with_clause(CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL, DAILY_MART_SQL_BODY) + " select * from daily"
 )
-GATED_MART_BUILD_SQL = _FULL + "," + SUITE_SQL_BODY + " select * from suite order by check_name"
-TABLE_ROW_COUNTS_SQL = _FULL + """
+GATED_MART_BUILD_SQL = FULL_SQL + "," + SUITE_SQL_BODY + " select * from suite order by check_name"
+TABLE_ROW_COUNTS_SQL = FULL_SQL + """
 select 'staging_transactions' as table_name, cast(count(*) as bigint) as row_count from current_ops
 union all select 'staging_currencies', cast(count(*) as bigint) from rate_versions
 union all select 'staging_currency_rates_current', cast(count(*) as bigint) from current_rates
 union all select 'dwh_global_metrics', cast(count(*) as bigint) from mart
 """
-DAILY_RUN_SUMMARY_SQL = _FULL + "," + SUITE_SQL_BODY + """
+DAILY_RUN_SUMMARY_SQL = FULL_SQL + "," + SUITE_SQL_BODY + """
 select (select cast(count(*) as bigint) from current_ops) as transactions_rows,
        (select cast(count(*) as bigint) from rate_versions) as currencies_rows,
        (select lo from span) as refresh_start, (select hi from span) as refresh_end,

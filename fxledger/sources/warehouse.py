@@ -222,9 +222,25 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     def add_columns(self, table: str, columns: dict[str, str]) -> list[str]:
-        """Additive schema migration: add the missing columns, NULL in old rows."""
-        present = set(self.columns(table))
-        missing = [f"{n} {t}" for n, t in columns.items() if n not in present]
-        if missing:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({', '.join(missing)})")
-        return [m.split(" ")[0] for m in missing]
+        return add_missing_columns(self.spark, self.name(table), columns)
+
+
+# Columns that older raw-rate tables lack: the file-order number and the
+# issue time of each version.
+RATE_VERSION_COLUMNS = {"source_row_number": "BIGINT", "rate_updated_at": "TIMESTAMP_NTZ"}
+
+
+def add_missing_columns(spark: SparkSession, table: str, columns: dict[str, str]) -> list[str]:
+    """Additive schema migration of a stored table, in place.
+
+    Adds the columns the table lacks (old rows read NULL); a table that has
+    them all is left alone, so running it again changes nothing.  Returns
+    the names added.
+    """
+    present = set(spark.table(table).columns)
+    missing = [(n, t) for n, t in columns.items() if n not in present]
+    if missing:
+        ddl = ", ".join(f"{n} {t}" for n, t in missing)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({ddl})")
+        spark.sql(f"REFRESH TABLE {table}")
+    return [n for n, _ in missing]
