@@ -48,27 +48,45 @@ def latest_rates(rate_versions: DataFrame) -> DataFrame:
     )
 
 
+# Tie-breakers after loaded_at, so that two differing rows of one id
+# delivered at the same time still merge to the same row in every query.
+DELIVERY_ORDER = [
+    "loaded_at",
+    "batch_id",
+    "account_number_from",
+    "currency_code",
+    "country",
+    "status",
+    "transaction_type",
+    "amount",
+    "transaction_dt",
+]
+
+
 def current_operations(deliveries: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Merge delivered batches: one row per operation id, latest delivery wins.
 
     Rows sharing a non-blank ``operation_id`` collapse to the one with the
-    greatest ``loaded_at`` (rows tied there are identical).  Ids compare
-    exactly.  Rows whose id is NULL or blank are each their own operation and
-    are all kept; they bypass the shuffle so they can never form one hot key.
+    greatest ``loaded_at``; ties go to the greatest ``batch_id``, then to the
+    greatest row in column order (NULL lowest), so the winner never depends
+    on which columns a caller asks for.  Ids compare exactly.  Rows whose id
+    is NULL or blank are each their own operation and are all kept; they
+    bypass the shuffle so they can never form one hot key.
 
-    ``columns`` limits the output (and therefore what is shuffled) to the
-    columns a caller needs; the winner does not depend on that choice.
+    ``columns`` limits the output to the columns a caller needs.
     """
     out = list(columns) if columns is not None else list(deliveries.columns)
-    needed = list(dict.fromkeys(["operation_id", "loaded_at", *out]))
+    order = [c for c in DELIVERY_ORDER if c in deliveries.columns]
+    needed = list(dict.fromkeys(["operation_id", *order, *out]))
     rows = deliveries.select(*needed)
     blank = is_blank("operation_id")
-    payload = [c for c in needed if c != "operation_id"]
+    payload = [c for c in out if c != "operation_id"]
+    latest = F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*[F.col(c) for c in order]))
     keyed = (
         rows.where(~blank)
         .groupBy("operation_id")
-        .agg(F.max_by(F.struct(*payload), F.col("loaded_at")).alias("latest"))
+        .agg(latest.alias("latest"))
         .select("operation_id", *[F.col(f"latest.{c}").alias(c) for c in payload])
     )
-    loose = rows.where(blank)
+    loose = rows.where(blank).select("operation_id", *payload)
     return keyed.unionByName(loose).select(*out)

@@ -34,7 +34,12 @@ def join_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_OPERATIONS_SQL = """
 current_ops as (
     select * exclude (rn) from (
-        select *, row_number() over (partition by operation_id order by loaded_at desc) as rn
+        select *, row_number() over (
+            partition by operation_id
+            order by loaded_at desc, batch_id desc, account_number_from desc nulls last,
+                     currency_code desc nulls last, country desc nulls last,
+                     status desc nulls last, transaction_type desc nulls last,
+                     amount desc nulls last, transaction_dt desc nulls last) as rn
         from payment_ops
         where operation_id is not null and trim(operation_id, ' ') <> ''
     ) where rn = 1

@@ -155,7 +155,11 @@ def cross_rate_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw rate row numbered 1..n in grain, time, rate and file-row order."""
+    """Every raw rate row numbered 1..n in grain, time, rate and file-row order.
+
+    Rows equal in all of those are ordered by file name, so the numbering is
+    the same on every run.
+    """
     raw = tables.rate_versions(spark, data_dir)
     order = [
         F.col(c).asc_nulls_last()
@@ -166,6 +170,7 @@ def sorted_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
             "rate_updated_at",
             "currency_with_div",
             "source_row_number",
+            "source_file",
         )
     ]
     numbered = global_row_number(raw, order, "sorted_row_number")
@@ -184,7 +189,8 @@ def sorted_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
 SORTED_ROW_NUMBER_SQL = """
 select row_number() over (order by currency_code nulls last, currency_code_with nulls last,
                                    date_update nulls last, rate_updated_at nulls last,
-                                   currency_with_div nulls last, source_row_number nulls last)
+                                   currency_with_div nulls last, source_row_number nulls last,
+                                   source_file nulls last)
            as sorted_row_number,
        source_row_number, source_file, currency_code, currency_code_with, date_update,
        currency_with_div, rate_updated_at
