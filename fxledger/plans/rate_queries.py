@@ -260,17 +260,20 @@ from won group by 1, 2
 
 
 def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct paying accounts per day and currency (HyperLogLog++,
-    1% relative standard deviation), from mergeable per-partition sketches."""
+    """Approximate distinct paying accounts per day and currency.
+
+    Uses Apache DataSketches HLL sketches (``hll_sketch_agg``, 2^14 buckets,
+    about 0.8% relative standard error).  They are mergeable, so each task
+    builds partial sketches before the shuffle, and they count exactly while
+    a group is small (list and set modes), where a dense HyperLogLog would
+    let two of three accounts collide.
+    """
     ops = operations(spark, data_dir, ["account_number_from", "currency_code", "transaction_dt"])
     return (
         ops.where(F.col("transaction_dt").isNotNull())
         .groupBy(calendar_day("transaction_dt").alias("day"), "currency_code")
-        .agg(
-            F.approx_count_distinct(normalise_key("account_number_from"), rsd=0.01)
-            .cast("double")
-            .alias("accounts_approx")
-        )
+        .agg(F.hll_sketch_agg(normalise_key("account_number_from"), 14).alias("_sketch"))
+        .select("day", "currency_code", F.hll_sketch_estimate("_sketch").cast("double").alias("accounts_approx"))
     )
 
 

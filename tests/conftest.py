@@ -30,6 +30,8 @@ def spark():
         .appName("fxledger-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.maxMetadataStringLength", "2000")
         .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "catalog"))
     )
