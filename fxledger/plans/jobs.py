@@ -76,6 +76,13 @@ def merge_batches(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
     batch again changes nothing.  The batches are then recorded as processed.
     """
     batch_rows = batch_rows.select(*DELIVERY_COLUMNS)
+    if not wh.spark.sql(f"SHOW PARTITIONS {wh.name('staging_transactions')}").take(1):
+        # First load: nothing staged to replace, so every batch row's day is
+        # written directly.
+        merged = current_operations(batch_rows)
+        wh.replace_days("staging_transactions", _with_partition(merged), [], check=False)
+        wh.append("processed_batches", batch_rows.select("batch_id", "loaded_at").distinct())
+        return sorted(wh.stored_partitions("staging_transactions"), key=lambda d: (d is None, d or date.min))
     days = touched_days(wh, batch_rows)
     known = [d for d in days if d is not None]
     staged = wh.table("staging_transactions")

@@ -124,6 +124,13 @@ class Warehouse:
     def staged_operations(self) -> DataFrame:
         return self.table("staging_transactions").drop("transaction_date")
 
+    def stored_partitions(self, table: str) -> set[date | None]:
+        """Partition values on storage, ``None`` standing for the NULL partition."""
+        values: set[date | None] = set(self.partition_days(table))
+        if self._has_null_partition(table):
+            values.add(None)
+        return values
+
     def partition_days(self, table: str) -> list[date]:
         """Partition values of a day-partitioned table (bounded by the calendar)."""
         days = []
@@ -161,6 +168,10 @@ class Warehouse:
             f"SELECT * FROM VALUES ({nulls}) AS v({aliases}) WHERE false"
         )
 
+    def _has_null_partition(self, table: str) -> bool:
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        return any(r[0].endswith("=__HIVE_DEFAULT_PARTITION__") for r in rows)
+
     def _partition_of(self, table: str, day: date | None) -> date | None:
         if day is None or table not in _MONTHLY:
             return day
@@ -190,6 +201,13 @@ class Warehouse:
         days = set(days)
         parts = {self._partition_of(table, d) for d in days}
         content = self.with_partition_column(table, rows).select(*self.columns(table))
+        stored_parts = self.stored_partitions(table)
+        if not (parts & stored_parts):
+            # Nothing stored in these partitions: nothing to carry over or to
+            # empty, so the rows are written straight away.
+            content.hint("rebalance", partition).write.insertInto(self.name(table), overwrite=True)
+            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+            return
         if table in _MONTHLY:
             stored = self.table(table)
             months = [p for p in parts if p is not None]
@@ -204,8 +222,7 @@ class Warehouse:
             raise ValueError(f"rows fall outside the replaced days: {list(outside)[:5]}")
         filled = {r[1] for r in present}
         content.write.insertInto(self.name(table), overwrite=True)
-        stored_parts = set(self.partition_days(table))
-        for part in sorted((parts & stored_parts) - filled):
+        for part in sorted((parts & stored_parts) - filled - {None}):
             self.clear_day(table, part)
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
