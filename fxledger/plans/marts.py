@@ -247,7 +247,11 @@ order by usd_total desc, account asc limit 100
 
 
 def missing_rate_grains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Currency-days with operations but no current rate in any quote currency."""
+    """Currency-days with operations but no current rate in any quote currency.
+
+    Operations are aggregated per currency-day first, so the anti-join
+    compares two relations of one row per currency-day.
+    """
     ops = operations(spark, data_dir, ["currency_code", "amount", "transaction_dt"])
     days = ops.select("currency_code", "amount", calendar_day("transaction_dt").alias("day")).where(
         F.col("currency_code").isNotNull() & F.col("day").isNotNull()
@@ -255,11 +259,10 @@ def missing_rate_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = join_rates(spark, data_dir).select(
         "currency_code", F.col("date_update").alias("day")
     ).distinct()
-    return (
-        days.join(rated, ["currency_code", "day"], "left_anti")
-        .groupBy("currency_code", "day")
-        .agg(F.count(F.lit(1)).alias("operations"), F.sum("amount").alias("amount_total"))
+    per_grain = days.groupBy("currency_code", "day").agg(
+        F.count(F.lit(1)).alias("operations"), F.sum("amount").alias("amount_total")
     )
+    return per_grain.join(rated, ["currency_code", "day"], "left_anti")
 
 
 MISSING_RATE_GRAINS_SQL = with_clause(CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL) + """
