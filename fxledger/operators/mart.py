@@ -8,8 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxledger.functions.columns import round_money
-from fxledger.operators.rates import join_day_rates
+from fxledger.functions.columns import calendar_day, round_money
 from fxledger.schemas import MART_COLUMNS
 
 
@@ -34,19 +33,45 @@ def daily_mart(
     Operations without a time are left out; each one joins every current rate
     of its currency and day (a missing rate keeps it once with NULL); status
     is not filtered; a NULL currency is its own group.  ``start``/``end``
-    restrict to an inclusive window of calendar days.  The group-by runs as
-    partial + final aggregation, so a dominant currency-day is combined
-    map-side before the shuffle.
+    restrict to an inclusive window of calendar days.
+
+    The rate is the same for every operation of a currency-day, so the
+    operations are first summed per (day, currency) -- a partial + final
+    aggregation that combines map-side -- and only those sums meet the
+    rates: ``sum(amount * rate) = sum(amount) * rate`` exactly in decimals,
+    and a currency-day quoted k times counts its operations k times, as the
+    row-level join would.  Each group sum is cast to decimal(19,4) so that its
+    product with a decimal(18,8) rate keeps all 12 decimals; any sum that
+    does not fit would overflow the mart's decimal(18,4) total as well.
     """
-    timed = ops.where(F.col("transaction_dt").isNotNull())
-    joined = join_day_rates(timed, rates)
+    timed = ops.where(F.col("transaction_dt").isNotNull()).withColumn(
+        "date_update", calendar_day("transaction_dt")
+    )
     if start is not None:
-        joined = joined.where(F.col("day") >= F.lit(start))
+        timed = timed.where(F.col("date_update") >= F.lit(start))
     if end is not None:
-        joined = joined.where(F.col("day") <= F.lit(end))
-    keys = [F.col("day").alias("date_update"), F.col("currency_code").alias("currency_from")]
-    out = joined.groupBy(*keys, *extra_keys).agg(*mart_measures())
-    extra = [c for c in out.columns if c not in MART_COLUMNS]
+        timed = timed.where(F.col("date_update") <= F.lit(end))
+    keys = [F.col("date_update"), F.col("currency_code").alias("currency_from"), *extra_keys]
+    sums = timed.groupBy(*keys).agg(
+        F.sum("amount").alias("_amount"), F.count(F.lit(1)).alias("_rows")
+    )
+    extra = [c for c in sums.columns if c not in ("date_update", "currency_from", "_amount", "_rows")]
+    day_rates = rates.select(
+        F.col("currency_code").alias("_rate_currency"),
+        F.col("date_update").alias("_rate_day"),
+        "currency_with_div",
+    )
+    joined = sums.join(
+        day_rates,
+        (F.col("currency_from") == F.col("_rate_currency")) & (F.col("date_update") == F.col("_rate_day")),
+        "left",
+    )
+    usd = F.col("_amount").cast("decimal(19,4)") * F.col("currency_with_div")
+    out = joined.groupBy("date_update", "currency_from", *extra).agg(
+        round_money(F.sum("_amount")).alias("amount_total"),
+        round_money(F.sum(usd)).alias("amount_usd_total"),
+        F.sum("_rows").alias("transaction_count"),
+    )
     return out.select(*MART_COLUMNS[:2], *extra, *MART_COLUMNS[2:])
 
 

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.config import BROADCAST_MAX_ROWS, ensure_checkpoint_dir
+from fxledger.config import BROADCAST_MAX_ROWS, new_run_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Used for small derived tables that several later steps read (current
-    rates, per-file offsets) and before numbering rows, where a recomputation
-    could reorder them.  A reliable checkpoint survives executor loss.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Used for derived tables that several later steps read (current rates,
+    per-file offsets, new mart rows), before numbering rows, where a
+    recomputation could reorder them, and before overwriting a table the rows
+    were read from.  The plan runs once (an eager ``checkpoint()`` computes it
+    twice unless it is also cached), the copy is columnar, and it survives
+    executor loss because it lives in the cluster's shared folder.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
