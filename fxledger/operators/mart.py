@@ -44,6 +44,14 @@ def daily_mart(
     product with a decimal(18,8) rate keeps all 12 decimals; any sum that
     does not fit would overflow the mart's decimal(18,4) total as well.
     """
+    return mart_from_sums(day_currency_sums(ops, start, end, extra_keys), rates)
+
+
+def day_currency_sums(
+    ops: DataFrame, start: date | None = None, end: date | None = None, extra_keys: Sequence[Column] = ()
+) -> DataFrame:
+    """Timed operations summed per (date_update, currency_from[, extra keys]):
+    ``_amount`` (sum of amounts) and ``_rows``."""
     timed = ops.where(F.col("transaction_dt").isNotNull()).withColumn(
         "date_update", calendar_day("transaction_dt")
     )
@@ -52,9 +60,12 @@ def daily_mart(
     if end is not None:
         timed = timed.where(F.col("date_update") <= F.lit(end))
     keys = [F.col("date_update"), F.col("currency_code").alias("currency_from"), *extra_keys]
-    sums = timed.groupBy(*keys).agg(
-        F.sum("amount").alias("_amount"), F.count(F.lit(1)).alias("_rows")
-    )
+    return timed.groupBy(*keys).agg(F.sum("amount").alias("_amount"), F.count(F.lit(1)).alias("_rows"))
+
+
+def mart_from_sums(sums: DataFrame, rates: DataFrame) -> DataFrame:
+    """Mart rows from per-group sums: each group meets every current rate of
+    its currency and day, and the totals are rounded once."""
     extra = [c for c in sums.columns if c not in ("date_update", "currency_from", "_amount", "_rows")]
     day_rates = rates.select(
         F.col("currency_code").alias("_rate_currency"),

@@ -71,6 +71,7 @@ def operation_key_stats(ops: DataFrame) -> DataFrame:
         blank_text.alias("blank_id"),
     ).agg(
         F.count(F.lit(1)).alias("rows"),
+        F.sum("amount").alias("amount"),
         F.count_if(is_blank("operation_id")).alias("missing_ids"),
         F.count_if(~is_blank("operation_id")).alias("keyed_ids"),
         F.count_if(F.col("amount") < 0).alias("negative"),
@@ -108,7 +109,21 @@ def operation_checks(ops: DataFrame, rates: DataFrame) -> DataFrame:
 
     ``ops`` must be current operations (non-blank ids unique).
     """
-    m = with_join_multiplicity(operation_key_stats(ops), rates)
+    return checks_from_stats(operation_key_stats(ops), rates)
+
+
+def stats_sums(stats: DataFrame) -> DataFrame:
+    """Per (date_update, currency_from) sums of timed operations, from key statistics."""
+    return (
+        stats.where(F.col("day").isNotNull())
+        .groupBy(F.col("day").alias("date_update"), F.col("currency_code").alias("currency_from"))
+        .agg(F.sum("amount").alias("_amount"), F.sum("rows").alias("_rows"))
+    )
+
+
+def checks_from_stats(stats: DataFrame, rates: DataFrame) -> DataFrame:
+    """The operation checks of :func:`operation_checks` from key statistics."""
+    m = with_join_multiplicity(stats, rates)
     joined_rows = F.coalesce(F.sum("joined_rows"), F.lit(0))
     operation_rows = F.coalesce(F.sum("rows"), F.lit(0))
     distinct_ids = F.coalesce(F.sum("keyed_ids"), F.lit(0)) + F.count_distinct("blank_id")
@@ -146,7 +161,12 @@ SUITE = (
 
 def quality_suite(ops: DataFrame, rates: DataFrame, mart: DataFrame) -> DataFrame:
     """The six warehouse checks as (check_name, failure_count), ordered by name."""
-    row = rate_checks(rates).crossJoin(mart_checks(mart)).crossJoin(operation_checks(ops, rates))
+    return suite_from_stats(operation_key_stats(ops), rates, mart)
+
+
+def suite_from_stats(stats: DataFrame, rates: DataFrame, mart: DataFrame) -> DataFrame:
+    """The six checks from operation key statistics, current rates and the mart."""
+    row = rate_checks(rates).crossJoin(mart_checks(mart)).crossJoin(checks_from_stats(stats, rates))
     return unpivot_counts(row.select(*SUITE), SUITE).orderBy("check_name")
 
 

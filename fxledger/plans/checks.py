@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.columns import calendar_day, is_blank
 from fxledger.operators import quality
-from fxledger.operators.mart import daily_mart
+from fxledger.operators.mart import daily_mart, mart_from_sums
 from fxledger.operators.sizing import materialize
 from fxledger.plans.common import (
     CURRENT_OPERATIONS_SQL,
@@ -28,10 +28,16 @@ from fxledger.schemas import MART_COLUMNS, MART_GRAIN, RATE_GRAIN, RATE_JOIN_KEY
 from fxledger.sources import tables
 
 
-def full_build_mart(spark: SparkSession, data_dir: str, rates: DataFrame | None = None) -> DataFrame:
-    """The stored mart after a full build over the staged range."""
+def full_build_mart(
+    spark: SparkSession, data_dir: str, rates: DataFrame | None = None, fresh: DataFrame | None = None
+) -> DataFrame:
+    """The stored mart after a full build over the staged range.
+
+    ``fresh`` is the newly computed daily mart when the caller has it.
+    """
     rates = rates if rates is not None else join_rates(spark, data_dir)
-    fresh = materialize(daily_mart(operations(spark, data_dir, MART_INPUT), rates))
+    if fresh is None:
+        fresh = materialize(daily_mart(operations(spark, data_dir, MART_INPUT), rates))
     span = fresh.agg(F.min("date_update").alias("_lo"), F.max("date_update").alias("_hi"))
     kept = (
         tables.mart_prior(spark, data_dir)
@@ -79,10 +85,17 @@ _SUITE = FULL_SQL + "," + SUITE_SQL_BODY
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six warehouse checks, ordered by name; zero passes."""
+    """The six warehouse checks, ordered by name; zero passes.
+
+    Operations are merged and aggregated once, per currency-day and blank
+    id; the operation checks and the fresh daily mart both come from that
+    small aggregate.
+    """
     rates = join_rates(spark, data_dir)
-    ops = operations(spark, data_dir, MART_INPUT)
-    return quality.quality_suite(ops, rates, full_build_mart(spark, data_dir, rates))
+    stats = materialize(quality.operation_key_stats(operations(spark, data_dir, MART_INPUT)))
+    fresh = materialize(mart_from_sums(quality.stats_sums(stats), rates))
+    mart = full_build_mart(spark, data_dir, rates, fresh)
+    return quality.suite_from_stats(stats, rates, mart)
 
 
 QUALITY_SUITE_SQL = _SUITE + " select * from suite order by check_name"
