@@ -204,3 +204,32 @@ def test_staging_load_replaces_both_tables_when_valid(spark):
     assert {r.feed: r.loaded for r in report.collect()} == {"transactions": True, "currencies": True}
     assert wh.staged_operations().count() == 1
     assert sorted(r.source_row_number for r in wh.table("staging_currencies").collect()) == [1, 3]
+
+
+def test_files_on_storage_read_as_landing_rows(spark):
+    from fxledger.config import new_run_dir
+    from fxledger.sources.csv_files import landed_lines
+
+    root = new_run_dir(spark, "landed-files")
+    os.makedirs(os.path.join(root, "tx"))
+    os.makedirs(os.path.join(root, "fx"))
+    written = {}
+    for feed_name, name, no, line in LINES:
+        folder = "tx" if feed_name == "transactions" else "fx"
+        written.setdefault((folder, name), []).append((no, line))
+    for (folder, name), rows in written.items():
+        with open(os.path.join(root, folder, name), "w", encoding="utf-8") as handle:
+            handle.write("\n".join(line for _, line in sorted(rows)) + "\n")
+    # Long files split across several tasks keep their line numbers.
+    long_lines = [RATE_HEADER] + [f"978,840,2024-01-01,1.{i:04d},2024-01-01 00:06:00" for i in range(20000)]
+    with open(os.path.join(root, "fx", "rates_long.csv"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(long_lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = landed_lines(spark, {"transactions": os.path.join(root, "tx"), "currencies": os.path.join(root, "fx")})
+        rows = {(r.file_name, r.line_no): (r.feed, r.line) for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {(name, no): (feed_name, line) for feed_name, name, no, line in LINES}
+    expected.update({("rates_long.csv", i + 1): ("currencies", line) for i, line in enumerate(long_lines)})
+    assert rows == expected
