@@ -294,3 +294,50 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("q")[2].cast("decimal(18,4)").alias("p99"),
         )
     )
+
+
+def rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency: days with operations, how many of them have a current
+    rate (any quote) and a USD-quoted one, and the first and last day
+    without any -- where a rate backfill is needed before a refresh.
+
+    Operations are reduced to distinct (currency, day) pairs by aggregation
+    and compared with the current-rate keys; both sides have one row per
+    currency-day.
+    """
+    ops = operations(spark, data_dir, ["currency_code", "transaction_dt"])
+    op_days = (
+        ops.where(F.col("transaction_dt").isNotNull() & F.col("currency_code").isNotNull())
+        .groupBy("currency_code", calendar_day("transaction_dt").alias("day"))
+        .agg(F.count(F.lit(1)).alias("_ops"))
+    )
+    rates = join_rates(spark, data_dir)
+    rated = rates.groupBy("currency_code", F.col("date_update").alias("day")).agg(
+        F.lit(True).alias("_any"), F.max(F.col("currency_code_with") == F.lit(USD)).alias("_usd")
+    )
+    joined = op_days.join(rated, ["currency_code", "day"], "left")
+    missing = F.col("_any").isNull()
+    return joined.groupBy("currency_code").agg(
+        F.count(F.lit(1)).alias("operation_days"),
+        F.count_if(~missing).alias("rated_days"),
+        F.count_if(F.coalesce(F.col("_usd"), F.lit(False))).alias("usd_rated_days"),
+        F.count_if(missing).alias("missing_days"),
+        F.min(F.when(missing, F.col("day"))).alias("first_missing_day"),
+        F.max(F.when(missing, F.col("day"))).alias("last_missing_day"),
+    )
+
+
+RATE_COVERAGE_SQL = with_clause(CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL) + """,
+op_days as (select distinct currency_code, cast(transaction_dt as date) as day from current_ops
+            where transaction_dt is not null and currency_code is not null),
+rated as (select currency_code, date_update as day, bool_or(currency_code_with = 840) as usd
+          from current_rates group by 1, 2)
+select o.currency_code, cast(count(*) as bigint) as operation_days,
+       cast(count(r.day) as bigint) as rated_days,
+       cast(count(*) filter (where r.usd) as bigint) as usd_rated_days,
+       cast(count(*) filter (where r.day is null) as bigint) as missing_days,
+       min(o.day) filter (where r.day is null) as first_missing_day,
+       max(o.day) filter (where r.day is null) as last_missing_day
+from op_days o left join rated r on o.currency_code = r.currency_code and o.day = r.day
+group by 1
+"""
