@@ -53,6 +53,7 @@ def asof_latest(
     rank: Sequence[str],
     payload: Sequence[str],
     bucket_seconds: int = 60,
+    bucket_source: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each event the best version of its group issued not after it.
 
@@ -64,6 +65,11 @@ def asof_latest(
     columns plus ``payload`` columns of the winner, prefixed ``asof_`` (NULL
     when none qualifies).  Versions issued before the day count for all of
     its events; versions issued after the day can never qualify.
+
+    ``bucket_source`` (optional, with the group columns and ``event_time``)
+    names the buckets that need a seed; any superset of the events' buckets
+    works, so a caller can pass a cheap projection of the raw input instead
+    of having ``events`` computed a second time.
     """
     group = [*keys, day]
     order_fields = list(dict.fromkeys([version_time, *rank]))
@@ -89,7 +95,10 @@ def asof_latest(
     e = events.withColumn(
         "_bucket", F.floor(seconds_of_day(F.col(event_time)) / bucket_seconds).cast("int")
     )
-    seeds = _bucket_seeds(e.select(*group, "_bucket").distinct(), per_bucket, group)
+    source = e if bucket_source is None else bucket_source.withColumn(
+        "_bucket", F.floor(seconds_of_day(F.col(event_time)) / bucket_seconds).cast("int")
+    )
+    seeds = _bucket_seeds(source.select(*group, "_bucket").distinct(), per_bucket, group)
 
     event_cols = [c for c in events.columns if c not in group]
     nulls = {c: F.lit(None).cast(events.schema[c].dataType) for c in event_cols}

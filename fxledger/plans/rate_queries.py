@@ -218,6 +218,11 @@ def point_in_time_mart(spark: SparkSession, data_dir: str) -> DataFrame:
             "currency_with_div",
         )
     )
+    # Every current operation is one of the delivered rows, so the delivered
+    # rows' buckets cover the events' buckets without merging twice.
+    delivered = tables.payment_ops(spark, data_dir).where(F.col("transaction_dt").isNotNull()).select(
+        "currency_code", calendar_day("transaction_dt").alias("day"), "transaction_dt"
+    )
     matched = asof_latest(
         events,
         versions,
@@ -227,6 +232,7 @@ def point_in_time_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         version_time="rate_updated_at",
         rank=["source_row_number", "currency_with_div"],
         payload=["currency_with_div"],
+        bucket_source=delivered,
     )
     usd = F.col("amount") * F.col("asof_currency_with_div")
     return matched.groupBy("day", "currency_code").agg(
