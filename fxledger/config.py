@@ -1,7 +1,7 @@
 """Session settings and shared storage locations.
 
-Jobs that write tables or cut lineage use the shared folder the cluster names
-in ``spark.checkpoint.dir``.  The library never invents a machine-local
+Jobs that write tables or cut lineage (by writing intermediate Parquet
+tables) use the shared folder the cluster names in ``spark.checkpoint.dir``.  The library never invents a machine-local
 folder: a session without a checkpoint directory is a configuration error.
 """
 
@@ -40,12 +40,6 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/fxledger/{name}-{uuid.uuid4().hex[:12]}"

@@ -86,10 +86,6 @@ def mart_from_sums(sums: DataFrame, rates: DataFrame) -> DataFrame:
     return out.select(*MART_COLUMNS[:2], *extra, *MART_COLUMNS[2:])
 
 
-def window_days(start: date, end: date) -> Column:
-    return F.col("date_update").between(F.lit(start), F.lit(end))
-
-
 def monthly_rollup(mart: DataFrame) -> DataFrame:
     """Month x currency rows, month subtotals and a grand total.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fxledger.functions.columns import calendar_day, usd_amount
 from fxledger.operators.sizing import broadcast_if_small, materialize
 from fxledger.operators.versions import latest_rates
-from fxledger.schemas import USD
 
 
 def prepared_rates(rate_versions: DataFrame) -> DataFrame:
@@ -47,8 +46,3 @@ def join_day_rates(ops: DataFrame, rates: DataFrame, quote: int | None = None) -
         "left",
     ).drop("_rate_currency", "_rate_day")
     return joined.withColumn("amount_usd", usd_amount("amount", "currency_with_div"))
-
-
-def usd_rates(rates: DataFrame) -> DataFrame:
-    """Current rates quoted against USD."""
-    return rates.where(F.col("currency_code_with") == F.lit(USD))

@@ -98,5 +98,4 @@ TEXT_WIDTHS = {
     "transaction_type": 64,
 }
 
-USD = 840
-EUR = 978
+USD = 840  # ISO numeric code of the US dollar
