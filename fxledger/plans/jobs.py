@@ -44,9 +44,8 @@ def stage_rates(wh: Warehouse, raw_rates: DataFrame) -> int:
 
 def rebuild_current_rates(wh: Warehouse) -> int:
     """Replace the whole current-rates table from the raw versions."""
-    current = materialize(latest_rates(wh.table("staging_currencies")))
-    wh.replace("staging_currency_rates_current", current)
-    return current.count()
+    wh.replace("staging_currency_rates_current", latest_rates(wh.table("staging_currencies")))
+    return wh.table("staging_currency_rates_current").count()
 
 
 def touched_days(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:

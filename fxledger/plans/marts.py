@@ -15,6 +15,7 @@ from fxledger.plans.common import (
     CURRENT_RATES_SQL,
     DAILY_MART_SQL_BODY,
     MART_INPUT,
+    current_rates,
     join_rates,
     operations,
     with_clause,
@@ -30,8 +31,11 @@ _BASE = with_clause(CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL, DAILY_MART_SQL_BO
 
 
 def build_daily_mart(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """The daily mart from the input tables.  Operations are summed per
+    currency-day before they meet the rates, so the current rates are left
+    as a lazy aggregate and AQE picks the join of the two small sides."""
     ops = operations(spark, data_dir, MART_INPUT)
-    return mart_ops.daily_mart(ops, join_rates(spark, data_dir), start, end)
+    return mart_ops.daily_mart(ops, current_rates(spark, data_dir), start, end)
 
 
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +85,7 @@ def daily_mart_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart split by normalised status (trimmed, lower-cased)."""
     ops = operations(spark, data_dir, MART_INPUT + ["status"])
     status = F.lower(F.trim(F.col("status"))).alias("status")
-    return mart_ops.daily_mart(ops, join_rates(spark, data_dir), extra_keys=[status])
+    return mart_ops.daily_mart(ops, current_rates(spark, data_dir), extra_keys=[status])
 
 
 DAILY_MART_BY_STATUS_SQL = with_clause(CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL) + """

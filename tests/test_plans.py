@@ -17,13 +17,24 @@ from fxledger.sources.warehouse import Warehouse
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan; after execution, only AQE's final plan."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_daily_mart_prunes_columns_and_broadcasts_rates(spark):
-    text = plan(marts.daily_mart(spark, data_dir()))
-    assert "BroadcastHashJoin" in text
+def test_daily_mart_sums_before_joining_rates(spark):
+    df = marts.daily_mart(spark, data_dir())
+    df.collect()
+    text = plan(df)
+    # One merge of deliveries by id, then partial sums per currency-day; the
+    # join with the rates happens on those sums, after AQE has seen their size.
+    assert text.count("hashpartitioning(operation_id") == 1
     assert "partial_sum" in text
+    assert "BroadcastHashJoin" in text
+
+
+def test_row_level_rate_join_is_a_checked_broadcast(spark):
+    text = plan(marts.converted_operations(spark, data_dir()))
+    assert "BroadcastHashJoin" in text
 
 
 def test_latest_rates_combines_map_side(spark):
