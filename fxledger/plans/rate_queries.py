@@ -347,3 +347,27 @@ select o.currency_code, cast(count(*) as bigint) as operation_days,
 from op_days o left join rated r on o.currency_code = r.currency_code and o.day = r.day
 group by 1
 """
+
+
+CROSS_RATE_TO_USD_SQL = with_clause(CURRENT_RATES_SQL).replace("with ", "with recursive ", 1) + """,
+steps as (select date_update as day, currency_code as src, currency_code_with as dst,
+                 cast(currency_with_div as double) as rate
+          from current_rates where currency_with_div is not null),
+starts as (select distinct currency_code as start, date_update as day from current_rates),
+walk(start, day, node, path, product) as (
+    select start, day, start, cast([] as integer[]), cast(1.0 as double) from starts where start <> 840
+    union all
+    select w.start, w.day, s.dst, list_append(w.path, s.dst), w.product * s.rate
+    from walk w join steps s on s.day = w.day and s.src = w.node
+    where w.node <> 840 and s.dst <> w.start and not list_contains(w.path, s.dst)
+),
+arrived as (
+    select start, day, path, product, len(path) as steps,
+           row_number() over (partition by start, day order by len(path), path) as rn
+    from walk where node = 840
+)
+select s.start as currency_code, s.day as date_update,
+       case when s.start = 840 then 1.0 else a.product end as usd_rate,
+       cast(case when s.start = 840 then 0 else a.steps end as integer) as steps
+from starts s left join (select * from arrived where rn = 1) a using (start, day)
+"""
