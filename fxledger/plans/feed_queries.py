@@ -73,3 +73,120 @@ def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wh = fresh_warehouse(spark, "staging_load")
     return load_staging_from_feed(wh, tables.feed_lines(spark, data_dir), fail=False)
+
+
+# Reference SQL (DuckDB) for the feed queries: the same field split, header
+# binding and rule order, written as one chain of views.
+_TS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2})?$"
+
+_CLASSIFIED_SQL = f"""
+with lines as (
+    select feed, file_name, line_no, line,
+           list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+               lambda f: case when len(f) >= 2 and f[1] = '"' and f[-1] = '"'
+                              then replace(f[2:-2], '""', '"') else f end) as fields
+    from feed_lines
+),
+heads as (select file_name, fields as names from lines where line_no = 1),
+bound as (
+    select l.feed, l.file_name, l.line_no, l.fields, h.names,
+           l.fields[list_position(h.names, 'operation_id')] as f_id,
+           l.fields[list_position(h.names, 'account_number_from')] as f_acc,
+           l.fields[list_position(h.names, 'currency_code')] as f_cc,
+           l.fields[list_position(h.names, 'country')] as f_country,
+           l.fields[list_position(h.names, 'status')] as f_status,
+           l.fields[list_position(h.names, 'transaction_type')] as f_type,
+           l.fields[list_position(h.names, 'amount')] as f_amount,
+           l.fields[list_position(h.names, 'transaction_dt')] as f_dt,
+           l.fields[list_position(h.names, 'currency_code_with')] as f_ccw,
+           l.fields[list_position(h.names, 'date_update')] as f_du,
+           l.fields[list_position(h.names, 'currency_with_div')] as f_rate,
+           l.fields[list_position(h.names, 'rate_updated_at')] as f_upd
+    from lines l left join heads h using (file_name)
+    where l.line_no > 1
+),
+parsed as (
+    select *,
+        case when regexp_matches(f_dt, '{_TS}')
+             then try_cast(regexp_extract(f_dt, '{_TS}', 1) || ' ' || regexp_extract(f_dt, '{_TS}', 2)
+                           || regexp_extract(f_dt, '{_TS}', 3) as timestamp) end as dt,
+        case when regexp_matches(f_upd, '{_TS}')
+             then try_cast(regexp_extract(f_upd, '{_TS}', 1) || ' ' || regexp_extract(f_upd, '{_TS}', 2)
+                           || regexp_extract(f_upd, '{_TS}', 3) as timestamp) end as upd,
+        case when regexp_full_match(f_du, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') then try_cast(f_du as date) end as du
+    from bound
+),
+ruled as (
+    select *,
+        case
+          when len(fields) <> len(names) then 'field_count'
+          when feed = 'transactions' and (coalesce(f_cc, '') = '' or coalesce(f_amount, '') = ''
+                                          or coalesce(f_dt, '') = '') then 'missing'
+          when feed = 'currencies' and (coalesce(f_cc, '') = '' or coalesce(f_ccw, '') = ''
+                                        or coalesce(f_du, '') = '' or coalesce(f_rate, '') = '') then 'missing'
+          when feed = 'transactions' and not (regexp_full_match(f_cc, '-?[0-9]+') and try_cast(f_cc as integer) is not null
+               and regexp_full_match(f_amount, '-?[0-9]+(\\.[0-9]{{1,4}})?')
+               and try_cast(f_amount as decimal(18,4)) is not null) then 'bad_number'
+          when feed = 'currencies' and not (regexp_full_match(f_cc, '-?[0-9]+') and try_cast(f_cc as integer) is not null
+               and regexp_full_match(f_ccw, '-?[0-9]+') and try_cast(f_ccw as integer) is not null
+               and regexp_full_match(f_rate, '-?[0-9]+(\\.[0-9]{{1,8}})?')
+               and try_cast(f_rate as decimal(18,8)) is not null) then 'bad_number'
+          when feed = 'transactions' and dt is null then 'bad_time'
+          when feed = 'currencies' and (du is null or (coalesce(f_upd, '') <> '' and upd is null)) then 'bad_time'
+          when feed = 'transactions' and (coalesce(length(f_status), 0) > 32 or coalesce(length(f_id), 0) > 64
+               or coalesce(length(f_acc), 0) > 64 or coalesce(length(f_country), 0) > 64
+               or coalesce(length(f_type), 0) > 64) then 'too_long'
+        end as rule
+    from parsed
+),
+repeated as (
+    select f_id from ruled
+    where feed = 'transactions' and rule is null and f_id <> ''
+    group by f_id having count(*) > 1
+),
+classified as (
+    select r.*, coalesce(r.rule, case when r.feed = 'transactions' and r.rule is null
+                                       and r.f_id in (select f_id from repeated) then 'duplicate_id' end) as reason
+    from ruled r
+)"""
+
+CSV_LOAD_VIOLATIONS_SQL = _CLASSIFIED_SQL + """
+select feed, file_name, line_no, reason from classified where reason is not null
+"""
+
+CSV_TRANSACTIONS_TYPED_SQL = _CLASSIFIED_SQL + """
+select file_name, line_no, case when f_id <> '' then f_id end as operation_id,
+       f_acc as account_number_from, cast(f_cc as integer) as currency_code, f_country as country,
+       f_status as status, f_type as transaction_type, cast(f_amount as decimal(18,4)) as amount,
+       dt as transaction_dt
+from classified where feed = 'transactions' and reason is null
+"""
+
+CSV_RATES_TYPED_SQL = _CLASSIFIED_SQL + """,
+numbered as (
+    select *, row_number() over (order by file_name, line_no) as source_row_number
+    from classified where feed = 'currencies'
+)
+select source_row_number, cast(f_cc as integer) as currency_code, cast(f_ccw as integer) as currency_code_with,
+       du as date_update, cast(f_rate as decimal(18,8)) as currency_with_div,
+       case when coalesce(f_upd, '') <> '' then upd end as rate_updated_at
+from numbered where reason is null
+"""
+
+STAGING_LOAD_SQL = _CLASSIFIED_SQL + """,
+per_feed as (
+    select f.feed, cast(count(c.line_no) as bigint) as data_lines,
+           cast(count(c.reason) as bigint) as rejected_lines
+    from (values ('transactions'), ('currencies')) f(feed) left join classified c using (feed)
+    group by 1
+)
+select feed, data_lines, rejected_lines, sum(rejected_lines) over () = 0 as loaded from per_feed
+"""
+
+CSV_EXTRACT_COUNTS_SQL = """
+select file_name, max(feed) as feed, max(line) filter (where line_no = 1) as header,
+       cast(max(len(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)))
+            filter (where line_no = 1) as integer) as columns,
+       cast(count(*) filter (where line_no > 1) as bigint) as data_lines
+from feed_lines group by 1
+"""
