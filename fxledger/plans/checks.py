@@ -8,7 +8,7 @@ plus the freshly computed daily mart, which is exactly the table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions.columns import calendar_day, is_blank
@@ -474,3 +474,41 @@ select batch_id, max(loaded_at) as loaded_at, cast(count(*) as bigint) as rows,
        cast(count(distinct cast(transaction_dt as date)) as bigint) as distinct_days
 from payment_ops group by 1
 """
+
+
+def status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How delivered versions of an operation change its status from one
+    delivery to the next (e.g. pending -> done, done -> reversed), counted per
+    (from_status, to_status) over every redelivered id; statuses trimmed and
+    lower-cased.  Shows what the merge's latest-delivery rule overrides.
+
+    Each id's deliveries are ordered in one window per id (ids repeat a few
+    times; rows without an id are left out, so no key is hot).
+    """
+    ops = tables.payment_ops(spark, data_dir).where(~is_blank("operation_id"))
+    status = F.lower(F.trim(F.col("status")))
+    order = Window.partitionBy("operation_id").orderBy("loaded_at", "batch_id", "status")
+    steps = ops.select(
+        F.lag(status).over(order).alias("from_status"),
+        status.alias("to_status"),
+        F.lag("loaded_at").over(order).alias("_prev_loaded"),
+        "loaded_at",
+    ).where(F.col("_prev_loaded").isNotNull())
+    return steps.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("_prev_loaded") < F.col("loaded_at")).alias("in_later_batches"),
+    )
+
+
+STATUS_CORRECTIONS_SQL = """
+with steps as (
+    select lag(lower(trim(status, ' '))) over w as from_status, lower(trim(status, ' ')) as to_status,
+           lag(loaded_at) over w as prev_loaded, loaded_at
+    from payment_ops
+    where operation_id is not null and trim(operation_id, ' ') <> ''
+    window w as (partition by operation_id order by loaded_at, batch_id, status nulls first)
+)
+select from_status, to_status, cast(count(*) as bigint) as deliveries,
+       cast(count(*) filter (where prev_loaded < loaded_at) as bigint) as in_later_batches
+from steps where prev_loaded is not null group by 1, 2
+"""
