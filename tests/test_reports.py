@@ -75,3 +75,13 @@ def test_window_resolution_rules(spark):
         9: (d(2023, 12, 1), d(2023, 12, 2), None),
         10: (None, None, "start_after_end"),
     }
+
+
+def test_source_date_range_fails_without_timed_operations(spark, tmp_path):
+    from fxledger.schemas import PAYMENT_OPS
+    from fxledger.sources import tables
+
+    folder = str(tmp_path)
+    spark.createDataFrame([], PAYMENT_OPS).write.parquet(tables.table_path(folder, "payment_ops"))
+    with pytest.raises(Exception, match="without staged transactions"):
+        checks.source_date_range(spark, folder).collect()
