@@ -10,10 +10,13 @@ from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
 import pytest
-from conftest import data_root
+from conftest import data_dir, data_root
 
+from fxledger.config import new_run_dir
 from fxledger.plans import feed_queries
 from fxledger.sources import csv_feed
+from fxledger.sources.csv_files import landed_lines
+from fxledger.sources.warehouse import Warehouse
 
 TX_HEADER = "operation_id,account_number_from,currency_code,country,status,transaction_type,amount,transaction_dt"
 RATE_HEADER = "currency_code,currency_code_with,date_update,currency_with_div,rate_updated_at"
@@ -151,7 +154,8 @@ def test_typed_rows_bind_by_header_name(spark):
     assert tx[10].operation_id is None and tx[10].transaction_type == 'note "b"'
     assert tx[10].transaction_dt == datetime(2024, 1, 3, 10, 15, 0, 250000)
     assert tx[10].amount == Decimal("-2.0000")
-    assert (tx[2 + 0].file_name, tx[2].currency_code) == ("tx_b.csv", 826)
+    # line 2 of tx_a.csv is a duplicate id, so line 2 here is tx_b.csv's
+    assert (tx[2].file_name, tx[2].currency_code) == ("tx_b.csv", 826)
     assert tx[2].amount == Decimal("7.2500") and tx[2].operation_id == "op_8"
     rates = {r.source_row_number: r for r in csv_feed.typed_rates(lines, classified).collect()}
     # rates_a.csv sorts first: its lines are 1 and 2, rates_b.csv's 3 to 5.
@@ -181,11 +185,6 @@ def test_odd_landing_table_matches_line_by_line_reading(spark):
 
 
 def test_staging_load_refuses_and_leaves_staging_untouched(spark):
-    from conftest import data_dir
-
-    from fxledger.config import new_run_dir
-    from fxledger.sources.warehouse import Warehouse
-
     wh = Warehouse(spark, new_run_dir(spark, "load-test"))
     with pytest.raises(feed_queries.StagingLoadError):
         feed_queries.load_staging_from_feed(wh, spark.read.parquet(os.path.join(data_dir(), "feed_lines.parquet")))
@@ -193,9 +192,6 @@ def test_staging_load_refuses_and_leaves_staging_untouched(spark):
 
 
 def test_staging_load_replaces_both_tables_when_valid(spark):
-    from fxledger.config import new_run_dir
-    from fxledger.sources.warehouse import Warehouse
-
     clean = [r for r in LINES if r[1] in ("rates_b.csv",) and r[2] in (1, 2, 4)] + [
         r for r in LINES if r[1] == "tx_b.csv" and r[2] in (1, 2)
     ]
@@ -207,9 +203,6 @@ def test_staging_load_replaces_both_tables_when_valid(spark):
 
 
 def test_files_on_storage_read_as_landing_rows(spark):
-    from fxledger.config import new_run_dir
-    from fxledger.sources.csv_files import landed_lines
-
     root = new_run_dir(spark, "landed-files")
     os.makedirs(os.path.join(root, "tx"))
     os.makedirs(os.path.join(root, "fx"))
