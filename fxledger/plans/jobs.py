@@ -53,7 +53,9 @@ def touched_days(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
     rows they replace (same non-blank operation id).
 
     The result is bounded by the calendar; it is collected to drive the
-    partition replacement.
+    partition replacement.  Only two columns of the staged table are read,
+    and on a large staged table Spark's runtime Bloom filter (built from the
+    batch's ids) prunes staged rows before the semi-join's shuffle.
     """
     own = batch_rows.select(calendar_day("transaction_dt").alias("d"))
     ids = batch_rows.where(~is_blank("operation_id")).select("operation_id").distinct()
