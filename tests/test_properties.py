@@ -1,19 +1,24 @@
 """Properties: results do not depend on the session time zone or the number
-of shuffle partitions, and merging delivery batches one group at a time
-gives the same operations as merging them all at once."""
+of shuffle partitions, merging delivery batches one group at a time gives
+the same operations as merging them all at once, and CSV lines written by
+Python's csv module split back into their fields."""
 
 from __future__ import annotations
 
+import csv
+import io
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 from conftest import data_dir
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fxledger.operators.versions import current_operations
 from fxledger.plans import marts, rate_queries
 from fxledger.schemas import PAYMENT_OPS
+from fxledger.sources.csv_feed import split_fields
 
 
 def rows_of(df):
@@ -62,3 +67,20 @@ def test_merging_in_steps_equals_merging_at_once(spark, rows, step):
         merged = part if merged is None else merged.unionByName(part)
         merged = current_operations(merged)
     assert rows_of(merged) == at_once
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"é1')), max_size=6)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(field_text, min_size=1, max_size=5), min_size=1, max_size=20))
+def test_csv_split_round_trips_written_rows(spark, rows):
+    lines = []
+    for fields in rows:
+        buffer = io.StringIO()
+        csv.writer(buffer, lineterminator="").writerow(fields)
+        lines.append((buffer.getvalue(), fields))
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
+    for i, (line, fields) in enumerate(lines):
+        assert got[i] == fields, (line, fields, got[i])
