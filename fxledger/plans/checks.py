@@ -123,6 +123,7 @@ def _operation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_missing_operation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current operations whose id is NULL or blank (one check row)."""
     ops = operations(spark, data_dir, ["operation_id"])
     row = ops.agg(F.count_if(is_blank("operation_id")).alias("missing_operation_ids"))
     return _one_check(row, "missing_operation_ids")
@@ -132,6 +133,7 @@ CHECK_MISSING_OPERATION_IDS_SQL = _SUITE + " select * from suite where check_nam
 
 
 def check_negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current operations with a negative amount; zero and NULL pass (one check row)."""
     ops = operations(spark, data_dir, ["amount"])
     return _one_check(ops.agg(F.count_if(F.col("amount") < 0).alias("negative_amounts")), "negative_amounts")
 
@@ -140,6 +142,7 @@ CHECK_NEGATIVE_AMOUNTS_SQL = _SUITE + " select * from suite where check_name = '
 
 
 def check_missing_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the fully built mart whose USD total is NULL (one check row)."""
     mart = full_build_mart(spark, data_dir)
     return _one_check(quality.mart_checks(mart), "missing_exchange_rates")
 
@@ -148,6 +151,7 @@ CHECK_MISSING_EXCHANGE_RATES_SQL = _SUITE + " select * from suite where check_na
 
 
 def check_duplicate_mart_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-currency grains stored more than once in the built mart (one check row)."""
     mart = full_build_mart(spark, data_dir)
     return _one_check(quality.count_repeated_groups(mart, MART_GRAIN, "duplicate_mart_grain"), "duplicate_mart_grain")
 
@@ -156,6 +160,7 @@ CHECK_DUPLICATE_MART_GRAIN_SQL = _SUITE + " select * from suite where check_name
 
 
 def check_duplicate_current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Currency-days with more than one current rate on the join key (one check row)."""
     rates = join_rates(spark, data_dir)
     return _one_check(quality.rate_checks(rates), "duplicate_current_currency_rates")
 
@@ -179,6 +184,7 @@ from (select 1 from current_rates group by currency_code, currency_code_with, da
 
 
 def check_join_fanout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the rate join adds beyond one per operation, floored at 0 (one check row)."""
     return _one_check(_operation_checks(spark, data_dir), "join_fanout_rows")
 
 
@@ -298,6 +304,7 @@ from current_rates group by 1, 2 having count(*) > 1
 
 
 def transaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, distinct ids, first and last day of current operations, as text metrics."""
     return quality.transaction_profile(operations(spark, data_dir, ["operation_id", "transaction_dt"]))
 
 
@@ -325,6 +332,7 @@ TRANSACTION_PROFILE_SQL = with_clause(CURRENT_OPERATIONS_SQL, _TX_PROFILE_SQL_BO
 
 
 def rate_version_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, current and superseded rate versions, as text metrics."""
     raw = tables.rate_versions(spark, data_dir)
     return quality.rate_version_profile(raw, join_rates(spark, data_dir))
 
