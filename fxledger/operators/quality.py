@@ -184,6 +184,18 @@ def assert_no_fanout(checks_row: DataFrame) -> None:
         )
 
 
+class UnexpectedMartRowsError(RuntimeError):
+    """Raised when the built mart does not have the expected number of rows."""
+
+
+def assert_mart_rows(mart: DataFrame, expected: int) -> int:
+    """Fail when the mart's row count differs from ``expected``; returns the count."""
+    actual = mart.count()
+    if actual != expected:
+        raise UnexpectedMartRowsError(f"unexpected_mart_rows: {actual} mart rows, expected {expected}")
+    return actual
+
+
 def assert_checks(checks: DataFrame) -> None:
     """Raise one error naming every non-zero check (the suite has six rows)."""
     bad = [(r["check_name"], r["failure_count"]) for r in failing(checks).collect()]

@@ -308,7 +308,7 @@ group by 1, 2
 def check_unexpected_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built daily mart must have exactly the expected number of rows.
 
-    The row is the check's report; :func:`fxledger.plans.jobs.assert_mart_rows`
+    The row is the check's report; :func:`fxledger.operators.quality.assert_mart_rows`
     is the job step that fails when the count is off.
     """
     actual = build_daily_mart(spark, data_dir).agg(F.count(F.lit(1)).alias("actual_rows"))

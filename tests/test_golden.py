@@ -166,3 +166,11 @@ def test_repeated_mart_grain_counts_once(spark):
     assert len(listing) == 1 and listing[0].rows_at_grain == 3
     row = quality.mart_checks(tripled).first()
     assert row.duplicate_mart_grain == 1
+
+
+def test_expected_mart_row_count_gate(spark):
+    cur = current_operations(ops_df(spark))
+    mart = daily_mart(cur, latest_rates(rates_df(spark)))
+    assert quality.assert_mart_rows(mart, 3) == 3
+    with pytest.raises(quality.UnexpectedMartRowsError, match="3 mart rows, expected 4"):
+        quality.assert_mart_rows(mart, 4)
