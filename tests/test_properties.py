@@ -1,24 +1,29 @@
 """Properties: results do not depend on the session time zone or the number
 of shuffle partitions, merging delivery batches one group at a time gives
-the same operations as merging them all at once, and CSV lines written by
+the same operations as merging them all at once, a range refresh equals
+refreshing its days one by one in any order, and CSV lines written by
 Python's csv module split back into their fields."""
 
 from __future__ import annotations
 
 import csv
 import io
+import tempfile
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 from conftest import data_dir
+from fixtures import GOLDEN_OPS, op, ops_df, rates_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fxledger.config import shared_dir
 from fxledger.operators.versions import current_operations
-from fxledger.plans import marts, rate_queries
+from fxledger.plans import jobs, marts, rate_queries
 from fxledger.schemas import PAYMENT_OPS
 from fxledger.sources.csv_feed import split_fields
+from fxledger.sources.warehouse import Warehouse
 
 
 def rows_of(df):
@@ -84,3 +89,29 @@ def test_csv_split_round_trips_written_rows(spark, rows):
     got = {r.i: r.f for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
     for i, (line, fields) in enumerate(lines):
         assert got[i] == fields, (line, fields, got[i])
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from([840, 978]), st.integers(0, 3), st.integers(1, 9)), min_size=1, max_size=8),
+    st.permutations([0, 1, 2, 3]),
+)
+def test_range_refresh_equals_days_in_any_order(spark, extra, order):
+    ops = GOLDEN_OPS + [
+        op(f"x{i}", "acc", code, "DE", "done", "p", str(amount), START + timedelta(days=day, hours=i))
+        for i, (code, day, amount) in enumerate(extra)
+    ]
+    days = [START.date() + timedelta(days=d) for d in range(4)]
+
+    def staged():
+        wh = Warehouse(spark, tempfile.mkdtemp(prefix="prop-", dir=shared_dir(spark)))
+        jobs.merge_pending(wh, ops_df(spark, ops))
+        jobs.stage_rates(wh, rates_df(spark))
+        return wh
+
+    whole = staged()
+    jobs.backfill(whole, days[0], days[-1])
+    stepwise = staged()
+    for i in order:
+        jobs.refresh_mart(stepwise, days[i], days[i])
+    assert rows_of(whole.mart()) == rows_of(stepwise.mart())
