@@ -188,3 +188,14 @@ def test_schema_migration_is_additive_and_idempotent(spark):
     assert len(rows) == 4
     assert all(r.source_row_number is None and r.rate_updated_at is None for r in rows)
     assert spark.table("migr.rates").columns[-2:] == ["source_row_number", "rate_updated_at"]
+
+
+def test_daily_job_fails_after_writing_and_skips_the_profile(spark):
+    ops = GOLDEN_OPS + [op("op_4", "a", 978, "DE", "done", "p", "1", datetime(2024, 1, 2, 1))]
+    wh = new_warehouse(spark)
+    with pytest.raises(QualityGateError, match="missing_exchange_rates=1"):
+        jobs.run_daily(wh, ops_df(spark, ops), rates_df(spark))
+    assert wh.mart().count() == 4
+    again = new_warehouse(spark)
+    result = jobs.run_daily(again, ops_df(spark, ops), rates_df(spark), raise_on_gate=False)
+    assert result["failed_checks"] == 1 and result["profile"] is None
