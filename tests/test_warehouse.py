@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from fixtures import GOLDEN_OPS, op, ops_df, rates_df
@@ -199,3 +199,21 @@ def test_daily_job_fails_after_writing_and_skips_the_profile(spark):
     again = new_warehouse(spark)
     result = jobs.run_daily(again, ops_df(spark, ops), rates_df(spark), raise_on_gate=False)
     assert result["failed_checks"] == 1 and result["profile"] is None
+
+
+def test_merge_resumes_after_a_stop(spark):
+    later = datetime(2024, 1, 6)
+    deliveries = ops_df(spark, GOLDEN_OPS + [
+        op("op_002", "acc_1002", 978, "DE", "done", "payment", "90.00", datetime(2024, 1, 1, 11, 45), 2, later),
+        op("op_005", "acc_5", 840, "DE", "done", "p", "4", datetime(2024, 1, 2, 8), 3, later + timedelta(days=1)),
+    ])
+    stopped = new_warehouse(spark)
+    first = jobs.pending_batches(stopped, deliveries)[0][0]
+    jobs.merge_batches(stopped, deliveries.where(deliveries.batch_id == first))
+    assert [b for b, _ in jobs.pending_batches(stopped, deliveries)] == [2, 3]
+    jobs.merge_pending(stopped, deliveries)
+    whole = new_warehouse(spark)
+    jobs.merge_pending(whole, deliveries)
+    assert sorted(map(repr, stopped.staged_operations().collect())) == sorted(
+        map(repr, whole.staged_operations().collect())
+    )
