@@ -29,6 +29,8 @@ MAX_LABELLED = 20_000
 DISCOUNT = 3
 PASSAGE = 8
 THRESHOLD = 0.5
+# Texts counted together before their pairs leave the task; more would only take memory.
+_TOGETHER = 500
 _COUNTS = "before binary, word binary, toxic long, ordinary long"
 
 
@@ -64,7 +66,7 @@ class ToxicityModel:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents of each class with each pair of neighbouring words; the first word follows an empty one."""
-    for batch in batches:
+    for batch in (whole.slice(i, _TOGETHER) for whole in batches for i in range(0, whole.num_rows, _TOGETHER)):
         found: tuple[Counter, Counter] = (Counter(), Counter())
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
             words = bare_words(text)
