@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.llm.texts import documents, lowered_words
@@ -107,8 +107,10 @@ def _learn(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, classes: np.
     slope = -np.exp(_log_classes(weights, bias, features))
     slope[np.arange(len(classes)), classes] += 1
     for f in features:
-        order = np.argsort(f, kind="stable")
-        own, first, n = np.unique(f[order], return_index=True, return_counts=True)
+        order = np.argsort(f.astype(np.uint16), kind="stable")  # sorted by radix, as FEATURES fit in 16 bits
+        ordered = f[order]
+        first = np.flatnonzero(np.diff(ordered, prepend=-1))
+        own, n = ordered[first], np.diff(first, append=len(f))
         seen[own] += n
         weights[own] += np.clip(np.add.reduceat(slope[order], first) * (RATE / np.sqrt(seen[own]))[:, None], -1, 1)
 
@@ -131,6 +133,16 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame) -> list[Row]:
+    """The ``HEAD`` most frequent words; only words in the same powers of two as those are sorted."""
+    power, found, least = F.floor(F.log2("n")), 0, 0
+    for size, words in counts.groupBy(power.alias("size")).count().orderBy(F.desc("size")).collect():
+        found, least = found + words, size
+        if found >= HEAD:
+            break
+    return counts.where(power >= least).orderBy(F.desc("n"), "word").limit(HEAD).collect()
+
+
 def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Class weights learnt from all of ``texts(text)``, averaged over the tasks in groups of bounded size."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
@@ -175,7 +187,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     learnt = docs.where("not held_out").select("text")
     counts = materialize(word_counts(learnt))
     n, v = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()
+    head = most_frequent(counts)
     frequent = np.array([r.n for r in head], float)
     rare_tokens, rare_words = n - int(frequent.sum()), v - len(head)
     vocabulary = Vocabulary({bytes(r.word): i for i, r in enumerate(head)}, frequent, rare_tokens)

@@ -90,33 +90,36 @@ def _common_seeds(rows: pa.Table) -> pa.Table:
     return pa.table({"id": pa.array(own, pa.int64()), "seeds": pa.array([s.tobytes() for s in np.split(seeds[order], at[1:])][: len(own)], pa.binary())})
 
 
-def front_coded(suffixes: list[tuple[bytes, bytes, int, int]]) -> dict[str, bytes | list]:
-    """A sorted run: per suffix the bytes shared with the one before, the rest, its left context, document and start."""
+def front_coded(suffixes: list[tuple[bytes, bytes, int, int]]) -> dict[str, int | bytes]:
+    """A packed, sorted run: per suffix the bytes shared with the one before, the rest, its left context, document and start."""
     shared, rest, before = [], [], b""
     for suffix, *_ in suffixes:
         n = common_prefix(before, suffix, 0)
         shared.append(n)
         rest.append(suffix[n:])
         before = suffix
-    return {
-        "shared": bytes(shared),
-        "rest": rest,
-        "left": [s[1] for s in suffixes],
-        "ids": np.array([s[2] for s in suffixes], np.int64).tobytes(),
-        "starts": np.array([s[3] for s in suffixes], np.int64).tobytes(),
-    }
-
-
-_RUNS = "task long, shared binary, rest array<binary>, left array<binary>, ids binary, starts binary"
-_RUNS_ARROW = pa.schema([("task", pa.int64()), ("shared", pa.binary()), ("rest", pa.list_(pa.binary())), ("left", pa.list_(pa.binary())), ("ids", pa.binary()), ("starts", pa.binary())])
-
-
-def decoded(run: dict) -> Iterator[Suffix]:
-    before = b""
-    places = zip(np.frombuffer(run["ids"], np.int64).tolist(), np.frombuffer(run["starts"], np.int64).tolist())
-    for n, rest, left, (doc, start) in zip(run["shared"], run["rest"], run["left"], places):
-        before = before[:n] + rest
-        yield n, before, left, doc, start
+    left = [s[1] for s in suffixes]
+    places = np.array([s[2:] for s in suffixes], np.int64).reshape(-1, 2).T.tobytes()
+    sizes = bytes(shared) + bytes(map(len, rest)) + bytes(map(len, left))
+    run = b"".join([places, sizes, *rest, *left])
+    return {"suffixes": len(suffixes), "size": len(run), "run": pa.compress(run, "zstd", asbytes=True)}
+
+
+_RUNS = "task long, suffixes long, size long, run binary"
+_RUNS_ARROW = pa.schema([("task", pa.int64()), ("suffixes", pa.int64()), ("size", pa.int64()), ("run", pa.binary())])
+
+
+def decoded(packed: dict) -> Iterator[Suffix]:
+    n, run = packed["suffixes"], pa.decompress(packed["run"], packed["size"], "zstd", asbytes=True)
+    ids, starts = np.frombuffer(run, np.int64, 2 * n).reshape(2, n).tolist()
+    shared, rests, lefts = (run[i * n : (i + 1) * n] for i in (16, 17, 18))
+    at, before = 19 * n, b""
+    left_at = at + sum(rests)
+    for same, rest, left, doc, start in zip(shared, rests, lefts, ids, starts):
+        before = before[:same] + run[at : at + rest]
+        yield same, before, run[left_at : left_at + left], doc, start
+        at += rest
+        left_at += left
 
 
 def _runs(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
