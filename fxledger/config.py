@@ -22,10 +22,6 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
 }
 
-# Upper bound on rows of a side we are willing to broadcast after counting it
-# (current rates: a few columns per row, so about 30 MB hashed at the bound).
-BROADCAST_MAX_ROWS = 500_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables."""

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxledger.operators.sizing import broadcast_if_small, materialize
+from fxledger.operators.sizing import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -33,9 +33,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     counts = ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = broadcast_if_small(
-        materialize(counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
-    )
+    offsets = materialize(counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
     numbered = ids.join(offsets, part == F.col("_part"))
     index = F.col("_mid") - F.shiftleft(F.col("_part"), _ROW_BITS)
     return numbered.withColumn(name, F.col("_offset") + index + 1).drop("_mid", "_part", "_offset")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions.columns import calendar_day, usd_amount
-from fxledger.operators.sizing import broadcast_if_small, materialize
+from fxledger.operators.sizing import materialize
 from fxledger.operators.versions import latest_rates
 
 
@@ -17,7 +17,7 @@ def prepared_rates(rate_versions: DataFrame) -> DataFrame:
     so its size follows the calendar and the currency list, not the volume of
     operations.  It is still counted before it is broadcast.
     """
-    return broadcast_if_small(materialize(latest_rates(rate_versions)))
+    return materialize(latest_rates(rate_versions))
 
 
 def join_day_rates(ops: DataFrame, rates: DataFrame, quote: int | None = None) -> DataFrame:

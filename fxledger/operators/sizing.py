@@ -1,11 +1,10 @@
-"""Materialisation and size-checked broadcasting."""
+"""Materialisation of derived tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fxledger.config import BROADCAST_MAX_ROWS, new_run_dir
+from fxledger.config import new_run_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -16,18 +15,12 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputation could reorder them, and before overwriting a table the rows
     were read from.  The plan runs once (an eager ``checkpoint()`` computes it
     twice unless it is also cached), the copy is columnar, and it survives
-    executor loss because it lives in the cluster's shared folder.
+    executor loss because it lives in the cluster's shared folder.  The copy is
+    removed when the application ends.
     """
     path = new_run_dir(df.sparkSession, "materialized")
     df.write.parquet(path)
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return df.sparkSession.read.parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side.
-
-    Callers pass a materialised DataFrame so that the count is cheap.  Above
-    the bound the join falls back to a shuffle join, where AQE's skew-join
-    splitting handles a dominant key.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -361,7 +361,7 @@ def source_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     guard = F.when(
         F.col("start_date").isNull(),
-        F.raise_error(F.lit("Cannot refresh mart without staged transactions")),
+        F.raise_error(F.lit("No transactions are staged, so there is no date range")),
     )
     return span.select(
         F.coalesce(guard.cast("date"), F.col("start_date")).alias("start_date"), "end_date"
@@ -501,7 +501,7 @@ def status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         status.alias("to_status"),
         F.lag("loaded_at").over(order).alias("_prev_loaded"),
         "loaded_at",
-    ).where(F.col("_prev_loaded").isNotNull())
+    ).where(F.col("_prev_loaded").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
     return steps.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if(F.col("_prev_loaded") < F.col("loaded_at")).alias("in_later_batches"),
@@ -518,5 +518,5 @@ with steps as (
 )
 select from_status, to_status, cast(count(*) as bigint) as deliveries,
        cast(count(*) filter (where prev_loaded < loaded_at) as bigint) as in_later_batches
-from steps where prev_loaded is not null group by 1, 2
+from steps where prev_loaded is not null and from_status is distinct from to_status group by 1, 2
 """

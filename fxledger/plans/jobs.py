@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from fxledger.functions.columns import calendar_day, is_blank
 from fxledger.operators import quality
 from fxledger.operators.mart import daily_mart
-from fxledger.operators.sizing import broadcast_if_small, materialize
+from fxledger.operators.sizing import materialize
 from fxledger.operators.versions import current_operations, latest_rates
+from fxledger.plans.schedule import resolve_windows
 from fxledger.schemas import DELIVERY_COLUMNS
 from fxledger.sources.warehouse import Warehouse
 
@@ -91,7 +92,10 @@ def merge_batches(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
     if None in days:
         in_days = in_days | F.col("transaction_date").isNull()
     affected = staged.where(in_days).select(*DELIVERY_COLUMNS)
-    merged = current_operations(affected.unionByName(batch_rows))
+    # Rows without an id that an interrupted merge of these batches has staged already are not added again.
+    blank = is_blank("operation_id")
+    others = affected.where(blank).exceptAll(batch_rows.where(blank))
+    merged = current_operations(affected.where(~blank).unionByName(others).unionByName(batch_rows))
     wh.replace_days("staging_transactions", _with_partition(merged), days)
     wh.append("processed_batches", batch_rows.select("batch_id", "loaded_at").distinct())
     return days
@@ -131,40 +135,23 @@ def merge_pending(wh: Warehouse, deliveries: DataFrame, batches_per_step: int |
 
 # -- refresh window ----------------------------------------------------------
 def staged_range(wh: Warehouse) -> tuple[date, date]:
-    """First and last staged transaction day; fails when nothing is staged."""
-    row = wh.staged_operations().agg(
-        F.min(calendar_day("transaction_dt")).alias("lo"),
-        F.max(calendar_day("transaction_dt")).alias("hi"),
-    ).first()
-    if row is None or row["lo"] is None:
-        raise RuntimeError("Cannot refresh mart without staged transactions")
-    return row["lo"], row["hi"]
-
-
-def parse_iso_date(value: str | date | None) -> date | None:
-    """ISO ``YYYY-MM-DD`` text or a date; empty or None means not given."""
-    if value is None or value == "":
-        return None
-    if isinstance(value, date):
-        return value
-    return date.fromisoformat(value)
-
-
-def resolve_window(
-    source: tuple[date, date], start: str | date | None = None, end: str | date | None = None
-) -> tuple[date, date]:
-    """Refresh window from optional bounds.
-
-    Neither: the staged range.  Start only: that single day.  End only:
-    staged start to end.  Both: as given, even outside the staged data.
-    A start after the end is a ``ValueError``.
-    """
-    s, e = parse_iso_date(start), parse_iso_date(end)
-    first = s or source[0]
-    last = e or (first if s else source[1])
-    if first > last:
-        raise ValueError("start_date must be on or before end_date")
-    return first, last
+    """First and last staged day, from the partition column alone; fails when nothing is staged."""
+    day = F.col("transaction_date")
+    lo, hi = wh.table("staging_transactions").agg(F.min(day), F.max(day)).first()
+    if lo is None:
+        raise RuntimeError("No transactions are staged, so there is no date range")
+    return lo, hi
+
+
+def refresh_window(wh: Warehouse, start: str | date | None = None, end: str | date | None = None) -> tuple[date, date]:
+    """The days a refresh covers, by the rules that recorded build attempts are resolved with."""
+    asked = wh.spark.createDataFrame(
+        [(0, *(None if bound is None else str(bound) for bound in (start, end)))], "attempt_id int, start_arg string, end_arg string"
+    )
+    window = resolve_windows(asked, wh.spark.createDataFrame([staged_range(wh)], "_lo date, _hi date")).first()
+    if window.error:
+        raise ValueError(f"Refresh window {start!r} to {end!r}: {window.error}")
+    return window.refresh_start, window.refresh_end
 
 
 def days_between(start: date, end: date) -> list[date]:
@@ -173,7 +160,7 @@ def days_between(start: date, end: date) -> list[date]:
 
 # -- mart --------------------------------------------------------------------
 def _rates_for_join(wh: Warehouse) -> DataFrame:
-    return broadcast_if_small(wh.table("staging_currency_rates_current"))
+    return wh.table("staging_currency_rates_current")
 
 
 def mart_rows_for(wh: Warehouse, days_filter: Column) -> DataFrame:
@@ -204,7 +191,7 @@ def refresh_mart(wh: Warehouse, start=None, end=None, rebuild_rates: bool = True
     """
     if rebuild_rates:
         rebuild_current_rates(wh)
-    first, last = resolve_window(staged_range(wh), start, end)
+    first, last = refresh_window(wh, start, end)
     rows = mart_rows_for(wh, F.col("transaction_date").between(F.lit(first), F.lit(last)))
     wh.replace_days("dwh_global_metrics", rows, days_between(first, last))
     return refresh_summary(wh, first, last)

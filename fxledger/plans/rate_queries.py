@@ -10,7 +10,7 @@ from fxledger.functions.columns import calendar_day, normalise_key, round_money
 from fxledger.operators.asof import asof_latest
 from fxledger.operators.crossrate import usd_cross_rates
 from fxledger.operators.ordering import global_row_number, group_median
-from fxledger.operators.sizing import broadcast_if_small, materialize
+from fxledger.operators.sizing import materialize
 from fxledger.plans.common import (
     CURRENT_OPERATIONS_SQL,
     CURRENT_RATES_SQL,
@@ -60,7 +60,7 @@ def rate_outlier_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate grains with versions more than 20% away from the grain's exact median."""
     raw = tables.rate_versions(spark, data_dir).select(*RATE_GRAIN, "currency_with_div")
     medians = group_median(raw, RATE_GRAIN, "currency_with_div", "median_rate")
-    medians = broadcast_if_small(materialize(medians))
+    medians = materialize(medians)
     m = F.col("median_rate")
     r = F.col("currency_with_div")
     outlier = r.isNotNull() & (F.abs(r - m) > m * F.lit(0.2).cast("decimal(2,1)"))

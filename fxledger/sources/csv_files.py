@@ -17,14 +17,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxledger.operators.sizing import broadcast_if_small, materialize
+from fxledger.operators.sizing import materialize
 
 
 def _file_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.lit(feed).alias("feed"),
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),  # names repeat across folders
         F.col("_metadata.file_block_start").alias("_block"),
         F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
         F.monotonically_increasing_id().alias("_mid"),
@@ -45,11 +45,9 @@ def landed_lines(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     indexed = lines.withColumn("_i", F.row_number().over(in_split))
     per_split = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = broadcast_if_small(
-        materialize(
+    offsets = materialize(
             per_split.select("_path", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
         )
-    )
     return indexed.join(offsets, ["_path", "_block"]).select(
         "feed", "file_name", (F.col("_off") + F.col("_i")).cast("bigint").alias("line_no"), "line"
     )

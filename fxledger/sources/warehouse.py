@@ -143,20 +143,23 @@ class Warehouse:
     def row_count(self, table: str) -> int:
         """Rows of one of the four warehouse tables; other names are refused."""
         if table not in TABLE_NAMES:
-            raise ValueError(f"Unsupported table name: {table}")
+            raise ValueError(f"{table!r} is none of the warehouse tables {', '.join(TABLE_NAMES)}")
         return self.table(table).count()
 
     # -- writes -----------------------------------------------------------
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace an unpartitioned table wholly (static overwrite)."""
+        """Replace an unpartitioned table wholly.
+
+        The rows are computed before anything is overwritten, so a failing row leaves the table as it was.
+        """
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-        rows.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
+        materialize(rows.select(*self.columns(table))).write.insertInto(self.name(table), overwrite=True)
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=False)
 
-    def clear_day(self, table: str, day: date) -> None:
-        """Empty one partition (an empty static-partition overwrite)."""
+    def clear_day(self, table: str, day: date | None) -> None:
+        """Empty one partition, that of rows without a day included (an empty static-partition overwrite)."""
         _, partition = _DDL[table]
         data = [(f.name, f.dataType.simpleString()) for f in self.table(table).schema.fields
                 if f.name != partition]
@@ -164,7 +167,7 @@ class Warehouse:
         aliases = ", ".join(f"c{i}" for i in range(len(data)))
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.name(table)} "
-            f"PARTITION ({partition} = DATE'{day.isoformat()}') "
+            f"PARTITION ({partition} = {f"DATE'{day.isoformat()}'" if day else 'NULL'}) "
             f"SELECT * FROM VALUES ({nulls}) AS v({aliases}) WHERE false"
         )
 
@@ -222,7 +225,7 @@ class Warehouse:
             raise ValueError(f"rows fall outside the replaced days: {list(outside)[:5]}")
         filled = {r[1] for r in present}
         content.write.insertInto(self.name(table), overwrite=True)
-        for part in sorted((parts & stored_parts) - filled - {None}):
+        for part in (parts & stored_parts) - filled:
             self.clear_day(table, part)
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
@@ -234,7 +237,7 @@ class Warehouse:
         )
         filled = {r[0] for r in content.select(partition).distinct().collect()}
         content.write.insertInto(self.name(table), overwrite=True)
-        for part in sorted(set(self.partition_days(table)) - filled):
+        for part in self.stored_partitions(table) - filled:
             self.clear_day(table, part)
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 

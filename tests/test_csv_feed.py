@@ -10,7 +10,8 @@ from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
 import pytest
-from conftest import data_dir, data_root
+from pyspark.sql import functions as F
+from data_folders import data_dir, data_root
 
 from fxledger.config import new_run_dir
 from fxledger.plans import feed_queries
@@ -220,9 +221,16 @@ def test_files_on_storage_read_as_landing_rows(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
         got = landed_lines(spark, {"transactions": os.path.join(root, "tx"), "currencies": os.path.join(root, "fx")})
-        rows = {(r.file_name, r.line_no): (r.feed, r.line) for r in got.collect()}
+        rows = {(os.path.basename(r.file_name), r.line_no): (r.feed, r.line) for r in got.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = {(name, no): (feed_name, line) for feed_name, name, no, line in LINES}
     expected.update({("rates_long.csv", i + 1): ("currencies", line) for i, line in enumerate(long_lines)})
     assert rows == expected
+
+
+def test_long_quoted_fields_are_split(spark):
+    long = "x" * 100_000
+    line = f'a,"{long}","{'""' * 20_000}",b'
+    fields = csv_feed.split_fields(F.col("line"))
+    assert spark.createDataFrame([(line,)], "line string").select(fields.alias("f")).first().f == ["a", long, '"' * 20_000, "b"]

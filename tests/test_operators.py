@@ -8,7 +8,7 @@ from collections import defaultdict, deque
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from conftest import data_dir
+from data_folders import data_dir
 from pyspark.sql import functions as F
 
 from fxledger.functions.columns import normalise_key

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 from datetime import date
 
-from conftest import data_dir
+from data_folders import data_dir
 from pyspark.sql import functions as F
 from fixtures import ops_df, rates_df
 

@@ -12,7 +12,7 @@ import tempfile
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from conftest import data_dir
+from data_folders import data_dir
 from fixtures import GOLDEN_OPS, op, ops_df, rates_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st

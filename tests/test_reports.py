@@ -6,7 +6,7 @@ from datetime import date
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
-from conftest import data_dir
+from data_folders import data_dir
 
 from fxledger.operators.quality import FanoutError
 from fxledger.plans import checks, reports, schedule

@@ -8,7 +8,8 @@ import tempfile
 from datetime import date, datetime, timedelta
 
 import pytest
-from fixtures import GOLDEN_OPS, op, ops_df, rates_df
+from fixtures import GOLDEN_OPS, op, ops_df, rate, rates_df
+from pyspark.sql import functions as F
 
 from fxledger.config import shared_dir
 from fxledger.operators.quality import QualityGateError
@@ -33,40 +34,64 @@ def mart_set(wh):
     return sorted(tuple(r) for r in wh.mart().collect())
 
 
-def test_full_pipeline_summary(spark):
-    wh = new_warehouse(spark)
-    result = jobs.run_daily(wh, ops_df(spark), rates_df(spark))
-    assert result["transactions_rows"] == 3 and result["currencies_rows"] == 4
-    assert (result["refresh_start"], result["refresh_end"]) == (D1, D2)
-    assert result["refreshed_rows"] == 3 and result["mart_rows"] == 3
-    assert result["failed_checks"] == 0
-    profile = dict(r for r in result["profile"].collect())
-    assert profile["currencies.superseded_versions"] == "1"
+def weeks_of_operations():
+    """Twenty days with two currencies each; every fifth day has none, and one operation has no time."""
+    ops = [
+        op(f"id{day}-{n}", f"acc{n}", (978, 826)[n % 2], "FR", "done", "payment", f"{day}.{n}5", datetime(2024, 2, day, 3 * n))
+        for day in range(1, 21)
+        if day % 5
+        for n in range(1, 6)
+    ]
+    rates = [
+        rate(day * 10 + c, code, 840, date(2024, 2, day), f"1.{day}", datetime(2024, 2, day, 1))
+        for day in range(1, 21)
+        for c, code in enumerate((978, 826))
+    ]
+    return [*ops, op("undated", "acc9", 978, "FR", "done", "payment", "7", None)], rates
 
 
-def test_separate_jobs_share_storage(spark):
-    wh = staged(spark)
-    again = Warehouse(spark, wh.root)
-    assert jobs.build_mart(again)["mart_rows"] == 3
+def correction(op_id, amount, when, batch=2):
+    return op(op_id, "acc1", 978, "FR", "done", "payment", amount, when, batch=batch, loaded=datetime(2024, 3, 1))
 
 
-def test_refresh_is_idempotent(spark):
-    wh = staged(spark)
+def test_refreshing_part_of_the_mart_leaves_the_rest(spark):
+    wh = staged(spark, *weeks_of_operations())
     jobs.build_mart(wh)
-    before = mart_set(wh)
-    first = jobs.refresh_mart(wh, "2024-01-01")
-    second = jobs.refresh_mart(wh, "2024-01-01")
-    assert first == second
-    assert first["refreshed_rows"] == 2 and first["mart_rows"] == 3
-    assert mart_set(wh) == before
-
-
-def test_backfill_after_single_day(spark):
+    whole = mart_set(wh)
+    assert len(whole) == 32
+    jobs.merge_batches(wh, ops_df(spark, [correction("id7-1", "9.5", datetime(2024, 2, 9, 1))]))
+    jobs.refresh_mart(wh, "2024-02-08", "2024-02-10")
+    again = mart_set(wh)
+    assert {r[0] for r in set(whole) ^ set(again)} == {date(2024, 2, 9)}
+    jobs.refresh_mart(wh, "2024-02-08", "2024-02-10")
+    assert mart_set(wh) == again
+
+
+def test_merging_a_batch_again_adds_no_rows_without_id(spark):
+    wh = staged(spark, *weeks_of_operations())
+    nameless = [correction(None, amount, datetime(2024, 2, 3, 1), batch=5) for amount in ("1", "1", "2")]
+    for _ in range(2):
+        jobs.merge_batches(wh, ops_df(spark, nameless))
+        assert wh.staged_operations().where("operation_id is null").count() == 3
+
+
+def test_a_correction_gives_an_undated_operation_its_day(spark):
+    ops, rates = weeks_of_operations()
+    wh = staged(spark, ops, rates)
+    jobs.merge_batches(wh, ops_df(spark, [correction("undated", "7", datetime(2024, 2, 4))]))
+    assert [r.transaction_dt for r in wh.staged_operations().where("operation_id = 'undated'").collect()] == [datetime(2024, 2, 4)]
+    jobs.stage_operations(wh, ops_df(spark, ops[-1:]))
+    jobs.stage_operations(wh, ops_df(spark, ops[:3]))
+    assert wh.staged_operations().count() == 3
+
+
+def test_a_failing_row_leaves_the_table_as_it_was(spark):
     wh = staged(spark)
-    jobs.refresh_mart(wh, "2024-01-01", "2024-01-01")
-    assert wh.mart().count() == 2
-    summary = jobs.backfill(wh, "2024-01-01", "2024-01-02")
-    assert summary["refreshed_rows"] == 3 and summary["mart_rows"] == 3
+    before = wh.table("staging_currencies").count()
+    rows = wh.table("staging_currencies").withColumn("source_file", F.raise_error(F.lit("bad row")).cast("string"))
+    with pytest.raises(Exception, match="bad row"):
+        wh.replace("staging_currencies", rows)
+    assert wh.table("staging_currencies").count() == before > 0
 
 
 def test_range_equals_days_in_any_order(spark):
@@ -87,19 +112,19 @@ def test_inverted_range_and_bad_dates(spark):
         jobs.refresh_mart(wh, "2024-13-01")
 
 
-def test_window_resolution():
-    source = (D1, D2)
-    assert jobs.resolve_window(source) == (D1, D2)
-    assert jobs.resolve_window(source, "2024-01-01") == (D1, D1)
-    assert jobs.resolve_window(source, None, "2024-01-02") == (D1, D2)
-    assert jobs.resolve_window(source, "", "") == (D1, D2)
-    assert jobs.resolve_window(source, "2023-12-01", "2023-12-02") == (date(2023, 12, 1), date(2023, 12, 2))
+@pytest.mark.parametrize(
+    "bounds,days",
+    [((None, None), (1, 19)), (("2024-02-03",), (3, 3)), (("", date(2024, 2, 6)), (1, 6)), (("2024-02-25", "2024-02-27"), (25, 27))],
+)
+def test_refresh_window(spark, bounds, days):
+    wh = staged(spark, *weeks_of_operations())
+    assert jobs.refresh_window(wh, *bounds) == tuple(date(2024, 2, d) for d in days)
 
 
 def test_nothing_staged_fails_even_with_bounds(spark):
     wh = new_warehouse(spark)
     jobs.stage_rates(wh, rates_df(spark))
-    with pytest.raises(RuntimeError, match="without staged transactions"):
+    with pytest.raises(RuntimeError, match="No transactions are staged"):
         jobs.refresh_mart(wh, "2024-01-01", "2024-01-02")
 
 
