@@ -207,8 +207,8 @@ def _earlier(group: list[Suffix], removed: dict[int, list[tuple[int, int]]]) ->
             removed[doc] += [(start + i, start + i + LENGTH) for i in range(len(text) - LENGTH + 1) if strings[text[i : i + LENGTH]] < doc]
 
 
-def _merge(rows: pa.Table) -> pa.Table:
-    """Per document, the packed spans to remove."""
+def _merge(rows: pa.Table, tasks: int) -> pa.Table:
+    """Spans to remove as (document, start, end), packed by the task that gathers the document's."""
     removed: dict[int, list[tuple[int, int]]] = defaultdict(list)
     group: list[Suffix] = []
     for suffix in merged(decoded(run) for run in rows.to_pylist()):
@@ -218,8 +218,20 @@ def _merge(rows: pa.Table) -> pa.Table:
         group.append(suffix)
     if group:
         _earlier(group, removed)
-    spans = {d: np.array(s, np.int64).tobytes() for d, s in removed.items() if s}
-    return pa.table({"id": pa.array(spans.keys(), pa.int64()), "spans": pa.array(spans.values(), pa.binary())})
+    packed: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+    for doc, spans in removed.items():
+        packed[doc % tasks] += [(doc, a, b) for a, b in spans]
+    spans = [np.array(s, np.int64).tobytes() for s in packed.values()]
+    return pa.table({"task": pa.array(packed.keys(), pa.int64()), "spans": pa.array(spans, pa.binary())})
+
+
+def _gather(rows: pa.Table) -> pa.Table:
+    """One row per document with all its spans, packed."""
+    spans = np.frombuffer(b"".join(rows["spans"].to_pylist()), np.int64).reshape(-1, 3)
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    ids, first = np.unique(spans[:, 0], return_index=True)
+    packed = [[part.tobytes()] for part in np.split(spans[:, 1:], first[1:])][: len(ids)]
+    return pa.table({"id": pa.array(ids, pa.int64()), "spans": pa.array(packed, pa.list_(pa.binary()))})
 
 
 def united(packed: list[bytes] | None) -> list[tuple[int, int]]:
@@ -258,7 +270,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     seeds = docs.select("id", "text").mapInArrow(lambda b: _seeds(b, tasks), "task long, seeds binary, ids binary")
     common = seeds.groupBy("task").applyInArrow(_common_seeds, "id long, seeds binary").groupBy("id").agg(F.collect_list("seeds").alias("seeds"))
     runs = docs.join(common, "id").mapInArrow(lambda b: _runs(b, tasks), _RUNS)
-    return materialize(runs.groupBy("task").applyInArrow(_merge, "id long, spans binary")).groupBy("id").agg(F.collect_list("spans").alias("spans"))
+    spans = runs.groupBy("task").applyInArrow(lambda rows: _merge(rows, tasks), "task long, spans binary")
+    return materialize(spans.groupBy("task").applyInArrow(_gather, "id long, spans array<binary>"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
