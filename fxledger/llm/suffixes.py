@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.llm.texts import documents
+from fxledger.llm.texts import documents, per_text
 from fxledger.operators.sizing import materialize
 
 LENGTH, SEED = 50, 24
@@ -38,6 +38,16 @@ _TEXT_BITS = 40
 Suffix = tuple[int, bytes, bytes, int, int]  # bytes shared with the suffix before; suffix; left context; document; first string
 
 
+def with_packed_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with each text compressed, as whole texts are exchanged twice."""
+    pack = per_text(lambda texts: [pa.compress(t, "zstd", asbytes=True) for t in texts], "binary", pa.binary())
+    return docs.withColumn("text", pack(F.col("text")))
+
+
+def unpacked(packed: bytes, size: int) -> bytes:
+    return pa.decompress(packed, size, "zstd", asbytes=True)
+
+
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Places and hashes of anchors, and the first and last start of the strings that each stands for."""
     parts = [_anchors(text[i : i + _PIECE + LENGTH - 1], i) for i in range(0, max(len(text) - LENGTH + 1, 0), _PIECE)]
@@ -110,7 +120,7 @@ _RUNS_ARROW = pa.schema([("task", pa.int64()), ("suffixes", pa.int64()), ("size"
 
 
 def decoded(packed: dict) -> Iterator[Suffix]:
-    n, run = packed["suffixes"], pa.decompress(packed["run"], packed["size"], "zstd", asbytes=True)
+    n, run = packed["suffixes"], unpacked(packed["run"], packed["size"])
     ids, starts = np.frombuffer(run, np.int64, 2 * n).reshape(2, n).tolist()
     shared, rests, lefts = (run[i * n : (i + 1) * n] for i in (16, 17, 18))
     at, before = 19 * n, b""
@@ -122,18 +132,41 @@ def decoded(packed: dict) -> Iterator[Suffix]:
         left_at += left
 
 
+def without_copies(suffixes: list[tuple[bytes, bytes, int, int]], removed: list[tuple[int, int, int]]) -> list[tuple[bytes, bytes, int, int]]:
+    """A sorted run without suffixes that a smaller document of the same run has with the same context; their spans go to ``removed``."""
+    kept: list[tuple[bytes, bytes, int, int]] = []
+    for entry in suffixes:
+        suffix, left, doc, start = entry
+        if kept and kept[-1][2] < doc and kept[-1][0] == suffix and kept[-1][1] == left:
+            removed.append((doc, start, start + len(left) + len(suffix)))
+        else:
+            kept.append(entry)
+    return kept
+
+
 def _runs(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of the suffixes at anchors with a common seed, by the task that merges them."""
+    """Sorted runs of the suffixes at anchors with a common seed, by the task that merges them.
+
+    Copies within a run are settled here, so a passage that very many
+    documents share reaches its merging task about once for each run.  Their
+    spans travel in a row without suffixes, through any task.
+    """
     for batch in (whole.slice(i, _TOGETHER) for whole in batches for i in range(0, whole.num_rows, _TOGETHER)):
         found: dict[int, list] = defaultdict(list)
-        for doc, base, text, packed in zip(*(batch[c].to_pylist() for c in ("id", "base", "text", "seeds"))):
+        for doc, base, size, text, packed in zip(*(batch[c].to_pylist() for c in ("id", "base", "size", "text", "seeds"))):
+            text = unpacked(text, size)
             at, seeds, first, last = anchors(text)
             kept = np.isin(seeds, np.frombuffer(b"".join(packed), np.int64))
             to = seeds[kept].view(np.uint64) % np.uint64(tasks)
             for task, a, lo, hi in zip(to.tolist(), at[kept].tolist(), first[kept].tolist(), last[kept].tolist()):
                 found[task].append((text[a : hi + LENGTH], text[lo:a], doc, base + lo))
-        if found:
-            yield from pa.Table.from_pylist([{"task": t, **front_coded(sorted(s))} for t, s in found.items()], _RUNS_ARROW).to_batches()
+        removed: list[tuple[int, int, int]] = []
+        rows = [{"task": t, **front_coded(without_copies(sorted(s), removed))} for t, s in found.items()]
+        if removed:
+            spans = np.array(removed, np.int64).tobytes()
+            rows.append({"task": removed[0][0] % tasks, "suffixes": 0, "size": len(spans), "run": pa.compress(spans, "zstd", asbytes=True)})
+        if rows:
+            yield from pa.Table.from_pylist(rows, _RUNS_ARROW).to_batches()
 
 
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -211,18 +244,21 @@ def _merge(rows: pa.Table, tasks: int) -> pa.Table:
     """Spans to remove as (document, start, end), packed by the task that gathers the document's."""
     removed: dict[int, list[tuple[int, int]]] = defaultdict(list)
     group: list[Suffix] = []
-    for suffix in merged(decoded(run) for run in rows.to_pylist()):
+    runs = rows.to_pylist()
+    for suffix in merged(decoded(run) for run in runs if run["suffixes"]):
         if suffix[0] < SEED and group:
             _earlier(group, removed)
             group = []
         group.append(suffix)
     if group:
         _earlier(group, removed)
-    packed: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-    for doc, spans in removed.items():
-        packed[doc % tasks] += [(doc, a, b) for a, b in spans]
-    spans = [np.array(s, np.int64).tobytes() for s in packed.values()]
-    return pa.table({"task": pa.array(packed.keys(), pa.int64()), "spans": pa.array(spans, pa.binary())})
+    found = [np.frombuffer(unpacked(run["run"], run["size"]), np.int64).reshape(-1, 3) for run in runs if not run["suffixes"]]
+    found.append(np.array([(doc, a, b) for doc, spans in removed.items() for a, b in spans], np.int64).reshape(-1, 3))
+    spans = np.concatenate(found)
+    spans = spans[np.argsort(spans[:, 0] % tasks, kind="stable")]
+    to, first = np.unique(spans[:, 0] % tasks, return_index=True)
+    packed = [part.tobytes() for part in np.split(spans, first[1:])][: len(to)]
+    return pa.table({"task": pa.array(to, pa.int64()), "spans": pa.array(packed, pa.binary())})
 
 
 def _gather(rows: pa.Table) -> pa.Table:
@@ -251,7 +287,8 @@ _LEFT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 st
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns: list[list] = [[], [], [], []]
-        for base, text, packed in zip(*(batch[c].to_pylist() for c in ("base", "text", "spans"))):
+        for base, size, text, packed in zip(*(batch[c].to_pylist() for c in ("base", "size", "text", "spans"))):
+            text = unpacked(text, size)
             spans = [(a - base, b - base) for a, b in united(packed) if a >> _TEXT_BITS == base >> _TEXT_BITS]
             kept, at = hashlib.sha256(), 0
             for a, b in spans:
@@ -265,11 +302,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(id, spans) of the documents of ``docs(id, base, text)`` that hold strings of smaller ones; see ``united``."""
-    tasks = 1 + int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_TASK)
+    """(id, spans) of the documents of ``docs(id, base, size, text)`` that hold strings of smaller ones; see ``united``."""
+    tasks = 1 + int((docs.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK)
     seeds = docs.select("id", "text").mapInArrow(lambda b: _seeds(b, tasks), "task long, seeds binary, ids binary")
     common = seeds.groupBy("task").applyInArrow(_common_seeds, "id long, seeds binary").groupBy("id").agg(F.collect_list("seeds").alias("seeds"))
-    runs = docs.join(common, "id").mapInArrow(lambda b: _runs(b, tasks), _RUNS)
+    runs = with_packed_text(docs).join(common, "id").mapInArrow(lambda b: _runs(b, tasks), _RUNS)
     spans = runs.groupBy("task").applyInArrow(lambda rows: _merge(rows, tasks), "task long, spans binary")
     return materialize(spans.groupBy("task").applyInArrow(_gather, "id long, spans array<binary>"))
 
@@ -285,5 +322,6 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("doc_id", F.lit(_LAST)).alias("id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     )
     docs = docs.withColumn("base", F.shiftleft(F.pmod(F.xxhash64("text"), F.lit(1 << 20)), _TEXT_BITS))
-    found = repeated_spans(docs.select("id", "base", "text"))
-    return docs.join(found, "id", "left").select("doc_id", "base", "text", "spans").mapInArrow(_cut, _LEFT)
+    docs = docs.withColumn("size", F.octet_length("text"))
+    found = repeated_spans(docs.drop("doc_id"))
+    return with_packed_text(docs).join(found, "id", "left").select("doc_id", "base", "size", "text", "spans").mapInArrow(_cut, _LEFT)

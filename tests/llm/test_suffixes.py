@@ -46,6 +46,13 @@ def test_documents_agree_with_search(spark, corpus, monkeypatch):
     assert sorted(map(tuple, got)) == sorted(expected([(i, (t or "").encode()) for i, t in rows]))
 
 
+def test_copies_in_a_run_are_settled_before_the_merge():
+    run = [(b"suffix", b"left", 3, 10), (b"suffix", b"left", 3, 90), (b"suffix", b"left", 5, 0), (b"suffix", b"right", 5, 40), (b"suffixes", b"right", 6, 0)]
+    removed = []
+    assert suffixes.without_copies(run, removed) == [*run[:2], *run[3:]]
+    assert removed == [(5, 0, 10)]
+
+
 def test_anchors_in_pieces(monkeypatch):
     text = random.Random(3).randbytes(5000)
     covered = lambda: {p for _, _, a, b in zip(*(x.tolist() for x in suffixes.anchors(text))) for p in range(a, b + 1)}
