@@ -48,6 +48,24 @@ def unpacked(packed: bytes, size: int) -> bytes:
     return pa.decompress(packed, size, "zstd", asbytes=True)
 
 
+def _by_weight(numbers: np.ndarray) -> bytes:
+    """Long integers with all their first bytes, then all second ones and so on, which compresses better."""
+    return np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _longs(data: bytes, count: int = -1) -> np.ndarray:
+    return np.frombuffer(data, np.uint8, count).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
+def short(seeds: np.ndarray) -> np.ndarray:
+    """Half of each hash.
+
+    One task compares a bounded number of seeds, so few of them meet by
+    chance, and those that do are told apart by the merge.
+    """
+    return (seeds.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
+
+
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Places and hashes of anchors, and the first and last start of the strings that each stands for."""
     parts = [_anchors(text[i : i + _PIECE + LENGTH - 1], i) for i in range(0, max(len(text) - LENGTH + 1, 0), _PIECE)]
@@ -82,16 +100,18 @@ def _seeds(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordB
         to = (seeds.view(np.uint64) % np.uint64(tasks)).astype(np.int64)
         order = np.argsort(to, kind="stable")
         bounds = np.searchsorted(to[order], np.arange(tasks + 1))
-        rows = [(t, seeds[o].tobytes(), ids[o].tobytes()) for t in range(tasks) if len(o := order[bounds[t] : bounds[t + 1]])]
+        rows = [(t, short(seeds[o]).tobytes(), pa.compress(_by_weight(ids[o]), "zstd", asbytes=True)) for t in range(tasks) if len(o := order[bounds[t] : bounds[t + 1]])]
         yield from pa.Table.from_pylist([dict(zip(("task", "seeds", "ids"), r)) for r in rows], pa.schema([("task", pa.int64()), ("seeds", pa.binary()), ("ids", pa.binary())])).to_batches()
 
 
 def _common_seeds(rows: pa.Table) -> pa.Table:
     """Per document, the packed seeds that another document has too."""
-    seeds, ids = (np.frombuffer(b"".join(rows[c].to_pylist()), np.int64) for c in ("seeds", "ids"))
+    packed = rows["seeds"].to_pylist()
+    seeds = np.frombuffer(b"".join(packed), np.uint32)
+    ids = np.concatenate([_longs(unpacked(i, 2 * len(s))) for s, i in zip(packed, rows["ids"].to_pylist())])
     order = np.lexsort((ids, seeds))
     seeds, ids = seeds[order], ids[order]
-    first = np.flatnonzero(np.diff(seeds, prepend=~seeds[:1]))
+    first = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))
     sizes = np.diff(np.append(first, len(seeds)))
     common = np.repeat(ids[first] != ids[first + sizes - 1], sizes)
     seeds, ids = seeds[common], ids[common]
@@ -109,7 +129,7 @@ def front_coded(suffixes: list[tuple[bytes, bytes, int, int]]) -> dict[str, int
         rest.append(suffix[n:])
         before = suffix
     left = [s[1] for s in suffixes]
-    places = np.array([s[2:] for s in suffixes], np.int64).reshape(-1, 2).T.tobytes()
+    places = _by_weight(np.array([s[2:] for s in suffixes], np.int64).reshape(-1, 2).T)
     sizes = bytes(shared) + bytes(map(len, rest)) + bytes(map(len, left))
     run = b"".join([places, sizes, *rest, *left])
     return {"suffixes": len(suffixes), "size": len(run), "run": pa.compress(run, "zstd", asbytes=True)}
@@ -121,7 +141,7 @@ _RUNS_ARROW = pa.schema([("task", pa.int64()), ("suffixes", pa.int64()), ("size"
 
 def decoded(packed: dict) -> Iterator[Suffix]:
     n, run = packed["suffixes"], unpacked(packed["run"], packed["size"])
-    ids, starts = np.frombuffer(run, np.int64, 2 * n).reshape(2, n).tolist()
+    ids, starts = _longs(run, 16 * n).reshape(2, n).tolist()
     shared, rests, lefts = (run[i * n : (i + 1) * n] for i in (16, 17, 18))
     at, before = 19 * n, b""
     left_at = at + sum(rests)
@@ -132,6 +152,18 @@ def decoded(packed: dict) -> Iterator[Suffix]:
         left_at += left
 
 
+def _packed_spans(spans: np.ndarray) -> dict[str, int | bytes]:
+    """Rows of (document, start, end)."""
+    spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
+    data = _by_weight(np.stack([spans[:, 0], spans[:, 1], spans[:, 2] - spans[:, 1]]))
+    return {"size": len(data), "run": pa.compress(data, "zstd", asbytes=True)}
+
+
+def _spans(packed: dict) -> np.ndarray:
+    docs, starts, lengths = _longs(unpacked(packed["run"], packed["size"])).reshape(3, -1)
+    return np.column_stack([docs, starts, starts + lengths])
+
+
 def without_copies(suffixes: list[tuple[bytes, bytes, int, int]], removed: list[tuple[int, int, int]]) -> list[tuple[bytes, bytes, int, int]]:
     """A sorted run without suffixes that a smaller document of the same run has with the same context; their spans go to ``removed``."""
     kept: list[tuple[bytes, bytes, int, int]] = []
@@ -156,15 +188,14 @@ def _runs(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBa
         for doc, base, size, text, packed in zip(*(batch[c].to_pylist() for c in ("id", "base", "size", "text", "seeds"))):
             text = unpacked(text, size)
             at, seeds, first, last = anchors(text)
-            kept = np.isin(seeds, np.frombuffer(b"".join(packed), np.int64))
+            kept = np.isin(short(seeds), np.frombuffer(b"".join(packed), np.uint32))
             to = seeds[kept].view(np.uint64) % np.uint64(tasks)
             for task, a, lo, hi in zip(to.tolist(), at[kept].tolist(), first[kept].tolist(), last[kept].tolist()):
                 found[task].append((text[a : hi + LENGTH], text[lo:a], doc, base + lo))
         removed: list[tuple[int, int, int]] = []
         rows = [{"task": t, **front_coded(without_copies(sorted(s), removed))} for t, s in found.items()]
         if removed:
-            spans = np.array(removed, np.int64).tobytes()
-            rows.append({"task": removed[0][0] % tasks, "suffixes": 0, "size": len(spans), "run": pa.compress(spans, "zstd", asbytes=True)})
+            rows.append({"task": removed[0][0] % tasks, "suffixes": 0, **_packed_spans(np.array(removed, np.int64))})
         if rows:
             yield from pa.Table.from_pylist(rows, _RUNS_ARROW).to_batches()
 
@@ -237,7 +268,13 @@ def _earlier(group: list[Suffix], removed: dict[int, list[tuple[int, int]]]) ->
         if whole[suffix, left] < doc:
             removed[doc].append((start, start + len(text)))
         elif strings:
-            removed[doc] += [(start + i, start + i + LENGTH) for i in range(len(text) - LENGTH + 1) if strings[text[i : i + LENGTH]] < doc]
+            own = np.array([strings[text[i : i + LENGTH]] < doc for i in range(len(text) - LENGTH + 1)])
+            edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
+            removed[doc] += [(start + a, start + b - 1 + LENGTH) for a, b in zip(edges[::2], edges[1::2])]
+
+
+_SPANS = "task long, size long, run binary"
+_SPANS_ARROW = pa.schema([("task", pa.int64()), ("size", pa.int64()), ("run", pa.binary())])
 
 
 def _merge(rows: pa.Table, tasks: int) -> pa.Table:
@@ -252,29 +289,27 @@ def _merge(rows: pa.Table, tasks: int) -> pa.Table:
         group.append(suffix)
     if group:
         _earlier(group, removed)
-    found = [np.frombuffer(unpacked(run["run"], run["size"]), np.int64).reshape(-1, 3) for run in runs if not run["suffixes"]]
+    found = [_spans(run) for run in runs if not run["suffixes"]]
     found.append(np.array([(doc, a, b) for doc, spans in removed.items() for a, b in spans], np.int64).reshape(-1, 3))
     spans = np.concatenate(found)
-    spans = spans[np.argsort(spans[:, 0] % tasks, kind="stable")]
-    to, first = np.unique(spans[:, 0] % tasks, return_index=True)
-    packed = [part.tobytes() for part in np.split(spans, first[1:])][: len(to)]
-    return pa.table({"task": pa.array(to, pa.int64()), "spans": pa.array(packed, pa.binary())})
+    to = spans[:, 0] % tasks
+    order = np.argsort(to, kind="stable")
+    own, first = np.unique(to[order], return_index=True)
+    parts = np.split(spans[order], first[1:])[: len(own)]
+    return pa.Table.from_pylist([{"task": t, **_packed_spans(part)} for t, part in zip(own.tolist(), parts)], _SPANS_ARROW)
 
 
 def _gather(rows: pa.Table) -> pa.Table:
-    """One row per document with all its spans, packed."""
-    spans = np.frombuffer(b"".join(rows["spans"].to_pylist()), np.int64).reshape(-1, 3)
+    """One row per document with the runs that its spans cover, packed."""
+    spans = np.concatenate([_spans(packed) for packed in rows.to_pylist()])
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
     ids, first = np.unique(spans[:, 0], return_index=True)
-    packed = [[part.tobytes()] for part in np.split(spans[:, 1:], first[1:])][: len(ids)]
-    return pa.table({"id": pa.array(ids, pa.int64()), "spans": pa.array(packed, pa.list_(pa.binary()))})
+    packed = [np.array(united(part), np.int64).tobytes() for part in np.split(spans[:, 1:], first[1:])]
+    return pa.table({"id": pa.array(ids, pa.int64()), "spans": pa.array(packed, pa.binary())})
 
 
-def united(packed: list[bytes] | None) -> list[tuple[int, int]]:
-    """Maximal runs covered by packed spans."""
-    spans = np.frombuffer(b"".join(packed or []), np.int64).reshape(-1, 2)
-    if not len(spans):
-        return []
+def united(spans: np.ndarray) -> list[tuple[int, int]]:
+    """Maximal runs covered by rows of (start, end), of which there is one at least."""
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
     reach = np.maximum.accumulate(spans[:, 1])
     first = np.flatnonzero(np.append(True, spans[1:, 0] > reach[:-1]))
@@ -289,7 +324,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns: list[list] = [[], [], [], []]
         for base, size, text, packed in zip(*(batch[c].to_pylist() for c in ("base", "size", "text", "spans"))):
             text = unpacked(text, size)
-            spans = [(a - base, b - base) for a, b in united(packed) if a >> _TEXT_BITS == base >> _TEXT_BITS]
+            spans = [(a - base, b - base) for a, b in np.frombuffer(packed or b"", np.int64).reshape(-1, 2).tolist() if a >> _TEXT_BITS == base >> _TEXT_BITS]
             kept, at = hashlib.sha256(), 0
             for a, b in spans:
                 kept.update(text[at:a])
@@ -302,13 +337,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(id, spans) of the documents of ``docs(id, base, size, text)`` that hold strings of smaller ones; see ``united``."""
+    """(id, spans) of the documents of ``docs(id, base, size, text)`` that hold strings of smaller ones."""
     tasks = 1 + int((docs.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK)
     seeds = docs.select("id", "text").mapInArrow(lambda b: _seeds(b, tasks), "task long, seeds binary, ids binary")
     common = seeds.groupBy("task").applyInArrow(_common_seeds, "id long, seeds binary").groupBy("id").agg(F.collect_list("seeds").alias("seeds"))
     runs = with_packed_text(docs).join(common, "id").mapInArrow(lambda b: _runs(b, tasks), _RUNS)
-    spans = runs.groupBy("task").applyInArrow(lambda rows: _merge(rows, tasks), "task long, spans binary")
-    return materialize(spans.groupBy("task").applyInArrow(_gather, "id long, spans array<binary>"))
+    spans = runs.groupBy("task").applyInArrow(lambda rows: _merge(rows, tasks), _SPANS)
+    return materialize(spans.groupBy("task").applyInArrow(_gather, "id long, spans binary"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
