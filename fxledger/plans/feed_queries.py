@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxledger.operators import quality
+from fxledger.operators.sizing import materialize
 from fxledger.plans import jobs
+from fxledger.plans.checks import FULL_BUILD_SQL_BODY
+from fxledger.plans.common import CURRENT_RATES_SQL, DAILY_MART_SQL_BODY
 from fxledger.plans.warehouse_queries import fresh_warehouse
 from fxledger.sources import csv_feed, tables
 from fxledger.sources.warehouse import Warehouse
@@ -37,6 +41,43 @@ def csv_rates_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_feed.typed_rates(lines, csv_feed.classified_lines(lines))
 
 
+def _stage_valid_lines(wh: Warehouse, feed_lines: DataFrame, classified: DataFrame) -> None:
+    ops = csv_feed.typed_transactions(classified).drop("file_name", "line_no")
+    ops = ops.withColumn("batch_id", F.lit(None).cast("bigint")).withColumn(
+        "loaded_at", F.lit(None).cast("timestamp_ntz")
+    )
+    rates = csv_feed.typed_rates(feed_lines, classified).withColumn("source_file", F.lit(None).cast("string"))
+    jobs.stage_operations(wh, ops)
+    jobs.stage_rates(wh, rates)
+
+
+def load_files_to_mart(wh: Warehouse, feed_lines: DataFrame, start=None, end=None, raise_on_gate: bool = True) -> DataFrame:
+    """From landed lines to the checked mart in one run; returns the check results.
+
+    Lines that break a rule are set aside in ``rejected_lines``; the others
+    replace staging.  The mart days from ``start`` to ``end`` (the whole
+    staged range without them) are then replaced.  Check and profile results
+    are stored before the gate, which raises listing every non-zero check.
+    """
+    classified = materialize(csv_feed.classified_lines(feed_lines))
+    wh.replace("rejected_lines", csv_feed.rejected(classified))
+    _stage_valid_lines(wh, feed_lines, classified)
+    jobs.refresh_mart(wh, start, end)
+    checks = jobs.stored_checks(wh)
+    jobs.profile(wh)
+    if raise_on_gate:
+        quality.assert_checks(checks)
+    return checks
+
+
+def landed_files_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored mart after one run from the landed files, whatever the checks found."""
+    wh = fresh_warehouse(spark, "landed_files_to_mart")
+    jobs.seed_mart(wh, tables.mart_prior(spark, data_dir))
+    load_files_to_mart(wh, tables.feed_lines(spark, data_dir), raise_on_gate=False)
+    return wh.mart()
+
+
 def load_staging_from_feed(wh: Warehouse, feed_lines: DataFrame, fail: bool = True) -> DataFrame:
     """Reload staging from the landed files of both feeds, all or nothing.
 
@@ -45,19 +86,11 @@ def load_staging_from_feed(wh: Warehouse, feed_lines: DataFrame, fail: bool = Tr
     numbered in file order); otherwise staging is left untouched and, with
     ``fail``, the job raises after producing its report.
     """
-    classified = csv_feed.classified_lines(feed_lines)
+    classified = materialize(csv_feed.classified_lines(feed_lines))
     report = csv_feed.load_report(classified).orderBy("feed")
     rows = report.collect()
     if all(r["loaded"] for r in rows):
-        ops = csv_feed.typed_transactions(classified).drop("file_name", "line_no")
-        ops = ops.withColumn("batch_id", F.lit(None).cast("bigint")).withColumn(
-            "loaded_at", F.lit(None).cast("timestamp_ntz")
-        )
-        rates = csv_feed.typed_rates(feed_lines, classified).withColumn(
-            "source_file", F.lit(None).cast("string")
-        )
-        jobs.stage_operations(wh, ops)
-        jobs.stage_rates(wh, rates)
+        _stage_valid_lines(wh, feed_lines, classified)
     elif fail:
         detail = ", ".join(f"{r['feed']}: {r['rejected_lines']} rejected" for r in rows)
         raise StagingLoadError(f"Staging load refused ({detail}); staging left unchanged")
@@ -182,6 +215,12 @@ per_feed as (
 select feed, data_lines, rejected_lines, sum(rejected_lines) over () = 0 as loaded from per_feed
 """
 
+LANDED_FILES_TO_MART_SQL = (
+    f"with current_ops as ({CSV_TRANSACTIONS_TYPED_SQL}), rate_versions as ({CSV_RATES_TYPED_SQL}),"
+    + ",".join([CURRENT_RATES_SQL, DAILY_MART_SQL_BODY, FULL_BUILD_SQL_BODY])
+    + " select * from mart"
+)
+
 CSV_EXTRACT_COUNTS_SQL = """
 select file_name, max(feed) as feed, max(line) filter (where line_no = 1) as header,
        cast(max(len(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)))

@@ -16,13 +16,33 @@ from pyspark.sql import functions as F
 from fxledger.functions.columns import calendar_day, is_blank
 from fxledger.operators import quality
 from fxledger.operators.mart import daily_mart
-from fxledger.operators.sizing import materialize
 from fxledger.operators.versions import current_operations, latest_rates
 from fxledger.plans.schedule import resolve_windows
 from fxledger.schemas import DELIVERY_COLUMNS
 from fxledger.sources.warehouse import Warehouse
 
 
+# -- days whose mart rows are out of date ------------------------------------
+def on_days(column: str, days: Iterable[date | None]) -> Column:
+    """Whether a date column has one of the given days; ``None`` stands for no date."""
+    days = set(days)
+    found = F.col(column).isin([d for d in days if d is not None])
+    return F.coalesce(found, F.lit(None in days))
+
+
+def days_to_refresh(wh: Warehouse) -> set[date | None]:
+    """Days changed by merges since their mart rows were computed (bounded by the calendar)."""
+    return {r.day for r in wh.table("days_to_refresh").distinct().collect()}
+
+
+def _note_days(wh: Warehouse, days: Iterable[date | None]) -> None:
+    wh.append("days_to_refresh", wh.spark.createDataFrame([(d,) for d in days], "day date"))
+
+
+def _settle_days(wh: Warehouse, settled: Column) -> None:
+    wh.replace("days_to_refresh", wh.table("days_to_refresh").where(~F.coalesce(settled, F.lit(False))).distinct())
+
+
 # -- staging -----------------------------------------------------------------
 def _with_partition(ops: DataFrame) -> DataFrame:
     return ops.withColumn("transaction_date", calendar_day("transaction_dt"))
@@ -75,7 +95,11 @@ def merge_batches(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
     Later ``loaded_at`` replaces earlier for the same non-blank id; rows
     without an id are inserted as new rows.  Only the touched day partitions
     are rewritten (copy-on-write at day granularity), and merging the same
-    batch again changes nothing.  The batches are then recorded as processed.
+    batch again changes nothing.
+
+    The touched days are noted for the mart's next refresh before anything
+    changes, and the batches are recorded as processed last, so a merge that
+    stops anywhere is completed by merging the same rows again.
     """
     batch_rows = batch_rows.select(*DELIVERY_COLUMNS)
     if not wh.spark.sql(f"SHOW PARTITIONS {wh.name('staging_transactions')}").take(1):
@@ -83,15 +107,13 @@ def merge_batches(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
         # written directly.
         merged = current_operations(batch_rows)
         wh.replace_days("staging_transactions", _with_partition(merged), [], check=False)
+        days = sorted(wh.stored_partitions("staging_transactions"), key=lambda d: (d is None, d or date.min))
+        _note_days(wh, days)
         wh.append("processed_batches", batch_rows.select("batch_id", "loaded_at").distinct())
-        return sorted(wh.stored_partitions("staging_transactions"), key=lambda d: (d is None, d or date.min))
+        return days
     days = touched_days(wh, batch_rows)
-    known = [d for d in days if d is not None]
-    staged = wh.table("staging_transactions")
-    in_days = F.col("transaction_date").isin(known) if known else F.lit(False)
-    if None in days:
-        in_days = in_days | F.col("transaction_date").isNull()
-    affected = staged.where(in_days).select(*DELIVERY_COLUMNS)
+    _note_days(wh, days)
+    affected = wh.table("staging_transactions").where(on_days("transaction_date", days)).select(*DELIVERY_COLUMNS)
     # Rows without an id that an interrupted merge of these batches has staged already are not added again.
     blank = is_blank("operation_id")
     others = affected.where(blank).exceptAll(batch_rows.where(blank))
@@ -120,17 +142,19 @@ def pending_batches(wh: Warehouse, deliveries: DataFrame) -> list[tuple[int, obj
 def merge_pending(wh: Warehouse, deliveries: DataFrame, batches_per_step: int | None = None) -> set:
     """Merge every batch not yet processed, oldest first; resumable.
 
+    Returns the days whose mart rows are out of date, also through merges of
+    earlier runs that stopped before their refresh.
+
     With ``batches_per_step`` the batches are merged in groups, each group
     recorded when done, so a stopped run resumes at the first batch not yet
     merged.  Merging in one step or batch by batch gives the same table.
     """
     pending = pending_batches(wh, deliveries)
     step = batches_per_step or max(len(pending), 1)
-    touched: set = set()
     for i in range(0, len(pending), step):
         ids = [b for b, _ in pending[i : i + step]]
-        touched |= set(merge_batches(wh, deliveries.where(F.col("batch_id").isin(ids))))
-    return touched
+        merge_batches(wh, deliveries.where(F.col("batch_id").isin(ids)))
+    return days_to_refresh(wh)
 
 
 # -- refresh window ----------------------------------------------------------
@@ -173,14 +197,27 @@ def mart_rows_for(wh: Warehouse, days_filter: Column) -> DataFrame:
     return daily_mart(ops, _rates_for_join(wh))
 
 
-def refresh_days(wh: Warehouse, days: Iterable[date]) -> None:
+def refresh_days(wh: Warehouse, days: Iterable[date | None]) -> None:
     """Replace the given mart days with freshly computed rows; days without
-    operations are emptied."""
-    days = sorted(set(d for d in days if d is not None))
-    if not days:
-        return
-    rows = mart_rows_for(wh, F.col("transaction_date").isin(days))
-    wh.replace_days("dwh_global_metrics", rows, days)
+    operations are emptied, and none of the days is due any more."""
+    days = set(days)
+    known = sorted(d for d in days if d is not None)
+    if known:
+        wh.replace_days("dwh_global_metrics", mart_rows_for(wh, F.col("transaction_date").isin(known)), known)
+    if days:
+        _settle_days(wh, on_days("day", days))
+
+
+def refresh_touched(wh: Warehouse) -> dict:
+    """Refresh only the days that merges have changed; reports as :func:`refresh_mart` does.
+
+    Days that only a new rate version affects are not among them.
+    """
+    rebuild_current_rates(wh)
+    days = days_to_refresh(wh)
+    refresh_days(wh, days)
+    known = sorted(d for d in days if d is not None) or [None]
+    return refresh_summary(wh, known[0], known[-1])
 
 
 def refresh_mart(wh: Warehouse, start=None, end=None, rebuild_rates: bool = True) -> dict:
@@ -194,10 +231,11 @@ def refresh_mart(wh: Warehouse, start=None, end=None, rebuild_rates: bool = True
     first, last = refresh_window(wh, start, end)
     rows = mart_rows_for(wh, F.col("transaction_date").between(F.lit(first), F.lit(last)))
     wh.replace_days("dwh_global_metrics", rows, days_between(first, last))
+    _settle_days(wh, F.col("day").between(F.lit(first), F.lit(last)))
     return refresh_summary(wh, first, last)
 
 
-def refresh_summary(wh: Warehouse, first: date, last: date) -> dict:
+def refresh_summary(wh: Warehouse, first: date | None, last: date | None) -> dict:
     mart = wh.mart()
     counts = mart.agg(
         F.count_if(F.col("date_update").between(F.lit(first), F.lit(last))).alias("in_window"),
@@ -239,38 +277,50 @@ def quality_suite(wh: Warehouse) -> DataFrame:
     )
 
 
-def gated_build(wh: Warehouse) -> DataFrame:
-    """Build the mart, then check it; fail listing every non-zero check.
+def stored_checks(wh: Warehouse) -> DataFrame:
+    """Run the checks and store their results, which stay readable when a gate fails on them."""
+    wh.replace("quality_checks", quality_suite(wh))
+    return wh.table("quality_checks").orderBy("check_name")
+
+
+def gated_build(wh: Warehouse, start=None, end=None) -> DataFrame:
+    """Build the mart, or an inclusive window of it, then check it; fail listing every non-zero check.
 
-    The mart stays written when the gate fails (the gate follows the write).
+    The mart and the results stay written when the gate fails (the gate
+    follows the writes).
     """
-    build_mart(wh)
-    checks = materialize(quality_suite(wh))
+    refresh_mart(wh, start, end)
+    checks = stored_checks(wh)
     quality.assert_checks(checks)
     return checks
 
 
 def profile(wh: Warehouse) -> DataFrame:
-    return quality.profile_report(
+    """Profile the staged tables and store the metrics."""
+    report = quality.profile_report(
         wh.staged_operations(),
         wh.table("staging_currencies"),
         wh.table("staging_currency_rates_current"),
     )
+    wh.replace("data_profile", report)
+    return wh.table("data_profile").orderBy("metric_name")
 
 
-def run_daily(wh: Warehouse, deliveries: DataFrame, raw_rates: DataFrame,
-              raise_on_gate: bool = True) -> dict:
+def run_daily(wh: Warehouse, deliveries: DataFrame, raw_rates: DataFrame, start=None, end=None,
+              touched_only: bool = False, raise_on_gate: bool = True) -> dict:
     """The whole daily job: stage, refresh, check, gate, profile.
 
-    Returns the load and refresh counts, the number of failed checks, the
+    The refresh covers the inclusive window of ``start`` and ``end``, the
+    whole staged range without them, or with ``touched_only`` just the days
+    that the merged batches changed.  Returns the load and refresh counts, the number of failed checks, the
     checks and (only when the gate passes) the profile.  With
     ``raise_on_gate`` a failing gate raises after the mart is written.
     """
     merge_pending(wh, deliveries)
     transactions_rows = wh.staged_operations().count()
     currencies_rows = stage_rates(wh, raw_rates)
-    summary = build_mart(wh)
-    checks = materialize(quality_suite(wh))
+    summary = refresh_touched(wh) if touched_only else refresh_mart(wh, start, end)
+    checks = stored_checks(wh)
     failed = checks.where(F.col("failure_count") != 0).count()
     result = {
         "transactions_rows": transactions_rows,

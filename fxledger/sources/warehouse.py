@@ -9,7 +9,11 @@ catalog under one database:
 * ``staging_currency_rates_current`` -- the current rate per grain;
 * ``dwh_global_metrics`` -- the daily mart, partitioned by month of
   ``date_update``;
-* ``processed_batches`` -- the delivery batches already merged into staging.
+* ``processed_batches`` -- the delivery batches already merged into staging;
+* ``days_to_refresh`` -- days whose staged rows changed since their mart rows
+  were computed;
+* ``rejected_lines`` -- landed lines that the last load set aside, with reasons;
+* ``quality_checks`` and ``data_profile`` -- results of the last run, by name.
 
 Any session can attach the same folder (``Warehouse(spark, root)``), so a
 load job and a build job may run in different processes.  Parquet tables have
@@ -55,6 +59,10 @@ _DDL = {
         "month",
     ),
     "processed_batches": ("batch_id BIGINT, loaded_at TIMESTAMP_NTZ", None),
+    "days_to_refresh": ("day DATE", None),
+    "rejected_lines": ("feed STRING, file_name STRING, line_no BIGINT, reason STRING", None),
+    "quality_checks": ("check_name STRING, failure_count BIGINT", None),
+    "data_profile": ("metric_name STRING, metric_value STRING", None),
 }
 
 # Day column of each partitioned table and how days map to partitions.  The

@@ -5,12 +5,13 @@ idempotent warehouse steps as the batch jobs:
 
 1. merge the rows into staged transactions -- a later delivery of an id
    replaces the earlier one instead of adding to it;
-2. refresh exactly the mart days the rows touch, including the days of the
-   rows they replace, so late rows update days already emitted;
-3. recount the quality checks of those days in a small per-day table.
+2. recount the quality checks of the days the rows touch, including the days
+   of the rows they replace, in a small per-day table;
+3. refresh exactly those mart days, so late rows update days already emitted.
 
-The stream's checkpoint records processed files, and each step is an upsert,
-so a restart neither loses nor double counts a batch.
+The stream's checkpoint records processed files, each step is an upsert, and
+the warehouse remembers the touched days until step 3 is done, so a restart
+neither loses nor double counts a batch.
 """
 
 from __future__ import annotations
@@ -53,25 +54,23 @@ def stored_day_checks(wh: Warehouse) -> DataFrame:
         )
 
 
-def refresh_day_checks(wh: Warehouse, days: list[date | None]) -> None:
+def refresh_day_checks(wh: Warehouse, days: set[date | None]) -> None:
     """Recount the checks of the touched days; other days keep their counts."""
-    known = [d for d in days if d is not None]
-    picked = F.col("transaction_date").isin(known) if known else F.lit(False)
-    if None in days:
-        picked = picked | F.col("transaction_date").isNull()
+    picked = jobs.on_days("transaction_date", days)
     fresh = day_check_counts(wh.table("staging_transactions").where(picked))
-    kept = stored_day_checks(wh).where(~F.coalesce(picked, F.lit(False)))
+    kept = stored_day_checks(wh).where(~picked)
     table = materialize(kept.unionByName(fresh).coalesce(1))
     table.write.mode("overwrite").parquet(_checks_path(wh))
 
 
 def process_deliveries(wh: Warehouse, batch: DataFrame) -> None:
-    """One micro-batch: merge, refresh touched mart days, recount their checks."""
+    """One micro-batch: merge, recount the checks of touched days, refresh their mart rows."""
     if not batch.take(1):
         return
-    touched = jobs.merge_batches(wh, batch)
-    jobs.refresh_days(wh, touched)
+    jobs.merge_batches(wh, batch)
+    touched = jobs.days_to_refresh(wh)
     refresh_day_checks(wh, touched)
+    jobs.refresh_days(wh, touched)
 
 
 def running_checks(wh: Warehouse) -> DataFrame:

@@ -75,6 +75,71 @@ def test_merging_a_batch_again_adds_no_rows_without_id(spark):
         assert wh.staged_operations().where("operation_id is null").count() == 3
 
 
+def test_a_run_stopped_after_any_write_is_completed_by_the_next(spark, monkeypatch):
+    ops, rates = weeks_of_operations()
+    ops = ops[:4]
+    later = [correction("id1-1", "9.5", datetime(2024, 2, 9, 1)), correction(None, "1", datetime(2024, 2, 1, 1))]
+    everything = ops_df(spark, ops + later)
+
+    def run(wh):
+        jobs.merge_pending(wh, everything)
+        jobs.refresh_days(wh, jobs.days_to_refresh(wh))
+        return sorted(map(repr, wh.staged_operations().collect())), mart_set(wh), jobs.days_to_refresh(wh)
+
+    def started():
+        wh = staged(spark, ops, rates)
+        jobs.build_mart(wh)
+        return wh
+
+    whole = run(started())
+    assert len(whole[0]) == 5 and whole[2] == set()
+    stops = 0
+    while True:
+        wh, writes = started(), []
+
+        def stopping(write):
+            def stop_after(*args, **kwargs):
+                write(*args, **kwargs)
+                writes.append(write)
+                if len(writes) > stops:
+                    raise InterruptedError
+            return stop_after
+
+        with monkeypatch.context() as patch:
+            for name in ("append", "replace", "replace_days"):
+                patch.setattr(Warehouse, name, stopping(getattr(Warehouse, name)))
+            try:
+                run(wh)
+                break
+            except InterruptedError:
+                stops += 1
+        assert run(wh) == whole
+    assert stops == 5
+
+
+def test_daily_job_within_bounds_or_touched_days(spark):
+    ops, rates = weeks_of_operations()
+    ops = ops[:15]
+    wh = new_warehouse(spark)
+    daily = lambda rows, **how: jobs.run_daily(wh, ops_df(spark, rows), rates_df(spark, rates), raise_on_gate=False, **how)
+    daily(ops, start="2024-02-02", end="2024-02-03")
+    assert {r[0].day for r in mart_set(wh)} == {2, 3}
+    daily([*ops, correction("id3-1", "9.5", datetime(2024, 2, 4, 1))], start="2024-02-03")
+    assert {r[0].day for r in mart_set(wh)} == {2, 3}
+    summary = daily(ops, touched_only=True)
+    assert summary["refresh_end"] == date(2024, 2, 4)
+    assert {r[0].day for r in mart_set(wh)} == {1, 2, 3, 4}
+
+
+def test_check_results_outlive_a_failed_gate(spark):
+    ops, rates = weeks_of_operations()
+    wh = staged(spark, ops[:5], rates[2:])
+    with pytest.raises(QualityGateError, match="missing_exchange_rates"):
+        jobs.gated_build(wh)
+    stored = {r.check_name: r.failure_count for r in wh.table("quality_checks").collect()}
+    assert len(stored) == 6 and stored["missing_exchange_rates"] > 0
+
+
 def test_a_correction_gives_an_undated_operation_its_day(spark):
     ops, rates = weeks_of_operations()
     wh = staged(spark, ops, rates)
