@@ -85,12 +85,16 @@ def _anchors(text: bytes, offset: int) -> tuple[np.ndarray, ...]:
     for w in (1, 2, 4, 8, _SPAN - 16):
         least = np.minimum(least[:-w], least[w:])
     place = (least & low).astype(np.int64)
-    first = np.flatnonzero(np.diff(place, prepend=-1))
-    last = np.append(first[1:], len(place)) - 1
+    last = np.append(np.flatnonzero(place[1:] != place[:-1]), len(place) - 1)
+    first = np.append(0, last[:-1] + 1)
     at = place[first]
     return at + offset, seeds[at].view(np.int64), first + offset, last + offset
 
 
+_SEEDS = "task long, seeds binary, ids binary"
+_SEEDS_ARROW = pa.schema([("task", pa.int64()), ("seeds", pa.binary()), ("ids", pa.binary())])
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
     """Distinct seeds of each document, packed by the task that compares them."""
     for batch in (whole.slice(i, _TOGETHER) for whole in batches for i in range(0, whole.num_rows, _TOGETHER)):
@@ -101,11 +105,16 @@ def _seeds(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordB
         order = np.argsort(to, kind="stable")
         bounds = np.searchsorted(to[order], np.arange(tasks + 1))
         rows = [(t, short(seeds[o]).tobytes(), pa.compress(_by_weight(ids[o]), "zstd", asbytes=True)) for t in range(tasks) if len(o := order[bounds[t] : bounds[t + 1]])]
-        yield from pa.Table.from_pylist([dict(zip(("task", "seeds", "ids"), r)) for r in rows], pa.schema([("task", pa.int64()), ("seeds", pa.binary()), ("ids", pa.binary())])).to_batches()
+        yield from pa.Table.from_pylist([dict(zip(("task", "seeds", "ids"), r)) for r in rows], _SEEDS_ARROW).to_batches()
+
 
+def _task_of(ids: np.ndarray, tasks: int) -> np.ndarray:
+    """The task that gathers what was found for a document."""
+    return ((ids.view(np.uint64) * np.uint64(_BASE) >> np.uint64(32)) % np.uint64(tasks)).astype(np.int64)
 
-def _common_seeds(rows: pa.Table) -> pa.Table:
-    """Per document, the packed seeds that another document has too."""
+
+def _common_seeds(rows: pa.Table, tasks: int) -> pa.Table:
+    """The seeds that several documents have, with each of their documents, packed by the task that gathers the document's."""
     packed = rows["seeds"].to_pylist()
     seeds = np.frombuffer(b"".join(packed), np.uint32)
     ids = np.concatenate([_longs(unpacked(i, 2 * len(s))) for s, i in zip(packed, rows["ids"].to_pylist())])
@@ -115,9 +124,22 @@ def _common_seeds(rows: pa.Table) -> pa.Table:
     sizes = np.diff(np.append(first, len(seeds)))
     common = np.repeat(ids[first] != ids[first + sizes - 1], sizes)
     seeds, ids = seeds[common], ids[common]
+    to = _task_of(ids, tasks)
+    order = np.lexsort((ids, to))
+    own, at = np.unique(to[order], return_index=True)
+    parts = np.split(order, at[1:])[: len(own)]
+    return pa.Table.from_pylist([{"task": t, "seeds": seeds[o].tobytes(), "ids": pa.compress(_by_weight(ids[o]), "zstd", asbytes=True)} for t, o in zip(own.tolist(), parts)], _SEEDS_ARROW)
+
+
+def _by_document(rows: pa.Table) -> pa.Table:
+    """One row per document with its packed common seeds."""
+    packed = rows["seeds"].to_pylist()
+    seeds = np.frombuffer(b"".join(packed), np.uint32)
+    ids = np.concatenate([_longs(unpacked(i, 2 * len(s))) for s, i in zip(packed, rows["ids"].to_pylist())])
     order = np.argsort(ids, kind="stable")
     own, at = np.unique(ids[order], return_index=True)
-    return pa.table({"id": pa.array(own, pa.int64()), "seeds": pa.array([s.tobytes() for s in np.split(seeds[order], at[1:])][: len(own)], pa.binary())})
+    data, ends = seeds[order].tobytes(), np.append(at, len(ids)) * 4
+    return pa.table({"id": pa.array(own, pa.int64()), "seeds": pa.array([data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())})
 
 
 def front_coded(suffixes: list[tuple[bytes, bytes, int, int]]) -> dict[str, int | bytes]:
@@ -188,7 +210,7 @@ def _runs(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBa
         for doc, base, size, text, packed in zip(*(batch[c].to_pylist() for c in ("id", "base", "size", "text", "seeds"))):
             text = unpacked(text, size)
             at, seeds, first, last = anchors(text)
-            kept = np.isin(short(seeds), np.frombuffer(b"".join(packed), np.uint32))
+            kept = np.isin(short(seeds), np.frombuffer(packed, np.uint32))
             to = seeds[kept].view(np.uint64) % np.uint64(tasks)
             for task, a, lo, hi in zip(to.tolist(), at[kept].tolist(), first[kept].tolist(), last[kept].tolist()):
                 found[task].append((text[a : hi + LENGTH], text[lo:a], doc, base + lo))
@@ -253,6 +275,8 @@ def merged(runs: Iterable[Iterator[Suffix]]) -> Iterator[Suffix]:
 
 def _earlier(group: list[Suffix], removed: dict[int, list[tuple[int, int]]]) -> None:
     """Add the spans of strings that a smaller document has, for suffixes with a common seed."""
+    if len(group) == 1:
+        return
     whole: dict[tuple[bytes, bytes], int] = {}
     for _, suffix, left, doc, _ in group:
         whole[suffix, left] = min(doc, whole.get((suffix, left), doc))
@@ -268,9 +292,12 @@ def _earlier(group: list[Suffix], removed: dict[int, list[tuple[int, int]]]) ->
         if whole[suffix, left] < doc:
             removed[doc].append((start, start + len(text)))
         elif strings:
-            own = np.array([strings[text[i : i + LENGTH]] < doc for i in range(len(text) - LENGTH + 1)])
-            edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
-            removed[doc] += [(start + a, start + b - 1 + LENGTH) for a, b in zip(edges[::2], edges[1::2])]
+            own = bytes([strings[text[i : i + LENGTH]] < doc for i in range(len(text) - LENGTH + 1)] + [False])
+            a = own.find(1)
+            while a >= 0:
+                b = own.find(0, a)
+                removed[doc].append((start + a, start + b - 1 + LENGTH))
+                a = own.find(1, b)
 
 
 _SPANS = "task long, size long, run binary"
@@ -292,7 +319,7 @@ def _merge(rows: pa.Table, tasks: int) -> pa.Table:
     found = [_spans(run) for run in runs if not run["suffixes"]]
     found.append(np.array([(doc, a, b) for doc, spans in removed.items() for a, b in spans], np.int64).reshape(-1, 3))
     spans = np.concatenate(found)
-    to = spans[:, 0] % tasks
+    to = _task_of(np.ascontiguousarray(spans[:, 0]), tasks)
     order = np.argsort(to, kind="stable")
     own, first = np.unique(to[order], return_index=True)
     parts = np.split(spans[order], first[1:])[: len(own)]
@@ -339,8 +366,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(id, spans) of the documents of ``docs(id, base, size, text)`` that hold strings of smaller ones."""
     tasks = 1 + int((docs.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK)
-    seeds = docs.select("id", "text").mapInArrow(lambda b: _seeds(b, tasks), "task long, seeds binary, ids binary")
-    common = seeds.groupBy("task").applyInArrow(_common_seeds, "id long, seeds binary").groupBy("id").agg(F.collect_list("seeds").alias("seeds"))
+    seeds = docs.select("id", "text").mapInArrow(lambda b: _seeds(b, tasks), _SEEDS)
+    shared = seeds.groupBy("task").applyInArrow(lambda rows: _common_seeds(rows, tasks), _SEEDS)
+    common = shared.groupBy("task").applyInArrow(_by_document, "id long, seeds binary")
     runs = with_packed_text(docs).join(common, "id").mapInArrow(lambda b: _runs(b, tasks), _RUNS)
     spans = runs.groupBy("task").applyInArrow(lambda rows: _merge(rows, tasks), _SPANS)
     return materialize(spans.groupBy("task").applyInArrow(_gather, "id long, spans binary"))
