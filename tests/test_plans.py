@@ -47,10 +47,10 @@ def test_window_refresh_reads_only_its_partitions(spark):
     jobs.merge_pending(wh, ops_df(spark))
     jobs.stage_rates(wh, rates_df(spark))
     jobs.rebuild_current_rates(wh)
-    rows = jobs.mart_rows_for(wh, F.col("transaction_date").between(F.lit(date(2024, 1, 2)), F.lit(date(2024, 1, 2))))
+    rows = jobs.mart_rows_for(wh, F.col("transaction_date").between(F.lit(date(2024, 4, 1)), F.lit(date(2024, 4, 1))))
     text = plan(rows)
     assert "PartitionFilters: [isnotnull(transaction_date" in text
     scan = next(line for line in text.splitlines() if "staging_transactions" in line)
     read = scan[scan.index("ReadSchema: struct<"):].split(">")[0]
     assert read == "ReadSchema: struct<currency_code:int,amount:decimal(18,4),transaction_dt:timestamp_ntz"
-    assert "2024-01-02" in text or "19724" in text
+    assert "2024-04-01" in text or "19814" in text

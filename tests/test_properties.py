@@ -45,7 +45,7 @@ def test_independent_of_time_zone_and_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
 
 
-START = datetime(2024, 1, 1)
+START = datetime(2024, 3, 31)
 
 delivery = st.tuples(
     st.sampled_from(["op_a", "op_b", "op_c", "", None, " "]),

@@ -18,12 +18,12 @@ from fxledger.streaming.deliveries import run_delivery_stream, running_checks
 from fxledger.streaming.rates import run_current_rates_stream
 from fxledger.streaming.volume import run_hourly_volume_stream
 
-LATER = datetime(2024, 1, 9)
+LATER = datetime(2024, 4, 9)
 SECOND_WAVE = [
-    # a correction of op_002, a late row for day 1 and a row without an id
-    op("op_002", "acc_1002", 978, "DE", "done", "payment", "-5.00", datetime(2024, 1, 1, 11, 45), 2, LATER),
-    op("op_010", "acc_7", 840, "DE", "done", "payment", "7.00", datetime(2024, 1, 1, 20), 2, LATER),
-    op(None, "acc_8", 840, "DE", "done", "payment", "1.00", datetime(2024, 1, 2, 1), 2, LATER),
+    # a correction of pay-18, a late row for day 1 and a row without an id
+    op("pay-18", "clearing", 826, "GB", "done", "payment", "-5.00", datetime(2024, 3, 31, 11, 45), 2, LATER),
+    op("op_010", "acc_7", 840, "DE", "done", "payment", "7.00", datetime(2024, 3, 31, 20), 2, LATER),
+    op(None, "acc_8", 840, "DE", "done", "payment", "1.00", datetime(2024, 4, 1, 1), 2, LATER),
 ]
 
 
@@ -56,8 +56,8 @@ def test_rate_stream_keeps_the_best_version(spark):
     wh = Warehouse(spark, os.path.join(root, "wh"))
     landing, ckpt = os.path.join(root, "landing"), os.path.join(root, "ckpt")
     late = [
-        rate(9, 978, 840, date(2024, 1, 1), "2.00", datetime(2024, 1, 1, 0, 1)),
-        rate(3, 978, 840, date(2024, 1, 1), "1.09", datetime(2024, 1, 1, 0, 6)),
+        rate(9, 826, 840, date(2024, 3, 31), "2.00", datetime(2024, 3, 31, 0, 1)),
+        GOLDEN_RATES[2],
     ]
     rates_df(spark, GOLDEN_RATES[2:]).coalesce(1).write.mode("append").parquet(landing)
     run_current_rates_stream(spark, landing, wh, ckpt)
@@ -71,12 +71,12 @@ def test_rate_stream_keeps_the_best_version(spark):
 def test_hourly_volume_drops_rows_behind_the_watermark(spark):
     root = scratch(spark)
     landing, ckpt, out = (os.path.join(root, n) for n in ("landing", "ckpt", "out"))
-    first = [op(f"a{i}", "x", 840, "DE", "done", "p", "1.00", datetime(2024, 1, 1, 10, i)) for i in range(3)]
-    ahead = [op("b", "x", 840, "DE", "done", "p", "1.00", datetime(2024, 1, 2, 10), 2, LATER)]
-    behind = [op("c", "x", 840, "DE", "done", "p", "5.00", datetime(2024, 1, 1, 10, 30), 3, LATER)]
+    first = [op(f"a{i}", "x", 840, "DE", "done", "p", "1.00", datetime(2024, 3, 31, 10, i)) for i in range(3)]
+    ahead = [op("b", "x", 840, "DE", "done", "p", "1.00", datetime(2024, 4, 1, 10), 2, LATER)]
+    behind = [op("c", "x", 840, "DE", "done", "p", "5.00", datetime(2024, 3, 31, 10, 30), 3, LATER)]
     rates = latest_rates(rates_df(spark))
     for rows in (first, ahead, behind):
         ops_df(spark, rows).coalesce(1).write.mode("append").parquet(landing)
         run_hourly_volume_stream(spark, landing, rates, out, ckpt, lateness="1 hour")
     windows = {(r.window_start, r.currency_code): (r.operations, r.amount_usd) for r in spark.read.parquet(out).collect()}
-    assert windows == {(datetime(2024, 1, 1, 10), 840): (3, 3)}
+    assert windows == {(datetime(2024, 3, 31, 10), 840): (3, 3)}

@@ -16,7 +16,7 @@ from fxledger.operators.quality import QualityGateError
 from fxledger.plans import jobs
 from fxledger.sources.warehouse import RATE_VERSION_COLUMNS, Warehouse, add_missing_columns
 
-D1, D2 = date(2024, 1, 1), date(2024, 1, 2)
+D1, D2 = date(2024, 3, 31), date(2024, 4, 1)
 
 
 def new_warehouse(spark):
@@ -51,7 +51,7 @@ def weeks_of_operations():
 
 
 def correction(op_id, amount, when, batch=2):
-    return op(op_id, "acc1", 978, "FR", "done", "payment", amount, when, batch=batch, loaded=datetime(2024, 3, 1))
+    return op(op_id, "acc1", 978, "FR", "done", "payment", amount, when, batch=batch, loaded=datetime(2024, 5, 1))
 
 
 def test_refreshing_part_of_the_mart_leaves_the_rest(spark):
@@ -160,7 +160,7 @@ def test_a_failing_row_leaves_the_table_as_it_was(spark):
 
 
 def test_range_equals_days_in_any_order(spark):
-    ops = GOLDEN_OPS + [op("op_9", "a", 978, "DE", "done", "p", "3", datetime(2024, 1, 2, 3))]
+    ops = GOLDEN_OPS + [op("op_9", "a", 978, "DE", "done", "p", "3", datetime(2024, 4, 1, 3))]
     one = staged(spark, ops)
     jobs.backfill(one, D1, D2)
     other = staged(spark, ops)
@@ -172,7 +172,7 @@ def test_range_equals_days_in_any_order(spark):
 def test_inverted_range_and_bad_dates(spark):
     wh = staged(spark)
     with pytest.raises(ValueError):
-        jobs.refresh_mart(wh, "2024-01-02", "2024-01-01")
+        jobs.refresh_mart(wh, "2024-04-01", "2024-03-31")
     with pytest.raises(ValueError):
         jobs.refresh_mart(wh, "2024-13-01")
 
@@ -190,14 +190,14 @@ def test_nothing_staged_fails_even_with_bounds(spark):
     wh = new_warehouse(spark)
     jobs.stage_rates(wh, rates_df(spark))
     with pytest.raises(RuntimeError, match="No transactions are staged"):
-        jobs.refresh_mart(wh, "2024-01-01", "2024-01-02")
+        jobs.refresh_mart(wh, "2024-03-31", "2024-04-01")
 
 
 def test_removed_operation_empties_its_day(spark):
     wh = staged(spark)
     jobs.build_mart(wh)
     jobs.stage_operations(wh, ops_df(spark, GOLDEN_OPS[:2]))
-    jobs.refresh_mart(wh, "2024-01-01", "2024-01-02")
+    jobs.refresh_mart(wh, "2024-03-31", "2024-04-01")
     assert {r.date_update for r in wh.mart().collect()} == {D1}
 
 
@@ -211,7 +211,7 @@ def test_unbounded_refresh_keeps_days_outside_staged_range(spark):
 
 
 def test_gate_fails_after_writing(spark):
-    ops = GOLDEN_OPS + [op("op_4", "a", 978, "DE", "done", "p", "1", datetime(2024, 1, 2, 1))]
+    ops = GOLDEN_OPS + [op("op_4", "a", 978, "DE", "done", "p", "1", datetime(2024, 4, 1, 1))]
     wh = staged(spark, ops)
     with pytest.raises(QualityGateError, match="missing_exchange_rates=1"):
         jobs.gated_build(wh)
@@ -220,17 +220,17 @@ def test_gate_fails_after_writing(spark):
 
 def test_unknown_table_name_is_refused(spark):
     wh = staged(spark)
-    assert wh.row_count("staging_currencies") == 4
+    assert wh.row_count("staging_currencies") == 5
     with pytest.raises(ValueError):
         wh.row_count("sqlite_master")
 
 
 def test_merging_batch_by_batch_equals_all_at_once(spark):
-    later = datetime(2024, 1, 6)
+    later = datetime(2024, 4, 6)
     deliveries = GOLDEN_OPS + [
-        # a correction of op_001 that moves it to another day, in a later batch
-        op("op_001", "acc_1001", 840, "DE", "done", "transfer", "121.00", datetime(2024, 1, 2, 7), 2, later),
-        op(None, "acc_5", 840, "DE", "done", "p", "4", datetime(2024, 1, 2, 8), 2, later),
+        # a correction of pay-17 that moves it to another day, in a later batch
+        op("pay-17", "clearing", 840, "US", "done", "transfer", "121.00", datetime(2024, 4, 1, 7), 2, later),
+        op(None, "acc_5", 840, "DE", "done", "p", "4", datetime(2024, 4, 1, 8), 2, later),
     ]
     at_once = new_warehouse(spark)
     jobs.merge_pending(at_once, ops_df(spark, deliveries))
@@ -242,16 +242,16 @@ def test_merging_batch_by_batch_equals_all_at_once(spark):
         return sorted(map(repr, wh.staged_operations().collect()))
 
     assert rows(at_once) == rows(stepwise)
-    assert len(rows(at_once)) == 4
+    assert len(rows(at_once)) == 6
     assert jobs.pending_batches(stepwise, ops_df(spark, deliveries)) == []
 
 
 def test_incremental_refresh_matches_full_rebuild(spark):
-    later = datetime(2024, 1, 6)
+    later = datetime(2024, 4, 6)
     first = ops_df(spark)
     update = ops_df(
         spark,
-        [op("op_002", "acc_1002", 978, "DE", "done", "payment", "10.00", datetime(2024, 1, 2, 11), 2, later)],
+        [op("pay-18", "clearing", 826, "GB", "done", "payment", "10.00", datetime(2024, 4, 1, 11), 2, later)],
     )
     wh = staged(spark)
     jobs.build_mart(wh)
@@ -275,13 +275,13 @@ def test_schema_migration_is_additive_and_idempotent(spark):
     assert add_missing_columns(spark, "migr.rates", RATE_VERSION_COLUMNS) == list(RATE_VERSION_COLUMNS)
     assert add_missing_columns(spark, "migr.rates", RATE_VERSION_COLUMNS) == []
     rows = spark.table("migr.rates").collect()
-    assert len(rows) == 4
+    assert len(rows) == 5
     assert all(r.source_row_number is None and r.rate_updated_at is None for r in rows)
     assert spark.table("migr.rates").columns[-2:] == ["source_row_number", "rate_updated_at"]
 
 
 def test_daily_job_fails_after_writing_and_skips_the_profile(spark):
-    ops = GOLDEN_OPS + [op("op_4", "a", 978, "DE", "done", "p", "1", datetime(2024, 1, 2, 1))]
+    ops = GOLDEN_OPS + [op("op_4", "a", 978, "DE", "done", "p", "1", datetime(2024, 4, 1, 1))]
     wh = new_warehouse(spark)
     with pytest.raises(QualityGateError, match="missing_exchange_rates=1"):
         jobs.run_daily(wh, ops_df(spark, ops), rates_df(spark))
@@ -292,10 +292,10 @@ def test_daily_job_fails_after_writing_and_skips_the_profile(spark):
 
 
 def test_merge_resumes_after_a_stop(spark):
-    later = datetime(2024, 1, 6)
+    later = datetime(2024, 4, 6)
     deliveries = ops_df(spark, GOLDEN_OPS + [
-        op("op_002", "acc_1002", 978, "DE", "done", "payment", "90.00", datetime(2024, 1, 1, 11, 45), 2, later),
-        op("op_005", "acc_5", 840, "DE", "done", "p", "4", datetime(2024, 1, 2, 8), 3, later + timedelta(days=1)),
+        op("pay-18", "clearing", 826, "GB", "done", "payment", "90.00", datetime(2024, 3, 31, 11, 45), 2, later),
+        op("op_005", "acc_5", 840, "DE", "done", "p", "4", datetime(2024, 4, 1, 8), 3, later + timedelta(days=1)),
     ])
     stopped = new_warehouse(spark)
     first = jobs.pending_batches(stopped, deliveries)[0][0]
