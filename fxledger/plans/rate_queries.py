@@ -200,7 +200,11 @@ from rate_versions
 
 def point_in_time_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and currency, USD totals at the rate version already issued when
-    each operation happened (an as-of join on issue time)."""
+    each operation happened (an as-of join on issue time).
+
+    ``without_rate`` counts operations before any version was issued; one
+    whose version has no value adds nothing to the total but is not counted.
+    """
     ops = operations(spark, data_dir, ["currency_code", "amount", "transaction_dt"]).where(
         F.col("transaction_dt").isNotNull()
     )
@@ -231,14 +235,14 @@ def point_in_time_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         event_time="transaction_dt",
         version_time="rate_updated_at",
         rank=["source_row_number", "currency_with_div"],
-        payload=["currency_with_div"],
+        payload=["currency_with_div", "rate_updated_at"],
         bucket_source=delivered,
     )
     usd = F.col("amount") * F.col("asof_currency_with_div")
     return matched.groupBy("day", "currency_code").agg(
         F.count(F.lit(1)).alias("operations"),
         round_money(F.sum(usd), 38).alias("amount_usd_total"),
-        F.count_if(F.col("asof_currency_with_div").isNull()).alias("without_rate"),
+        F.count_if(F.col("asof_rate_updated_at").isNull()).alias("without_rate"),
     )
 
 
@@ -247,7 +251,7 @@ ops as (select row_number() over () as rid, currency_code, amount, transaction_d
                cast(transaction_dt as date) as day
         from current_ops where transaction_dt is not null),
 cand as (
-    select o.rid, v.currency_with_div,
+    select o.rid, v.currency_with_div, v.rate_updated_at,
            row_number() over (partition by o.rid order by v.rate_updated_at desc,
                               v.source_row_number desc nulls last,
                               v.currency_with_div desc nulls last) as rn
@@ -256,11 +260,11 @@ cand as (
      and v.date_update = o.day and v.rate_updated_at is not null
      and v.rate_updated_at <= o.transaction_dt
 ),
-won as (select o.*, c.currency_with_div as rate
+won as (select o.*, c.currency_with_div as rate, c.rate_updated_at as issued
         from ops o left join (select * from cand where rn = 1) c using (rid))
 select day, currency_code, cast(count(*) as bigint) as operations,
        cast(sum(cast(amount as decimal(28,4)) * rate) as decimal(38,4)) as amount_usd_total,
-       cast(count(*) filter (where rate is null) as bigint) as without_rate
+       cast(count(*) filter (where issued is null) as bigint) as without_rate
 from won group by 1, 2
 """
 
