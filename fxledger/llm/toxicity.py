@@ -44,6 +44,11 @@ class ToxicityModel:
     pairs: dict[tuple[bytes, bytes], float] = field(default_factory=dict)
     weights: np.ndarray = field(default_factory=lambda: np.zeros(4))
 
+    @property
+    def fitted(self) -> bool:
+        """Whether the labels gave any evidence; without it, every score is 0.5."""
+        return bool(self.weights.any())
+
     def features(self, text: bytes | None) -> list[float]:
         """Mean difference over the text, its greatest value for a word, and for a passage; and one."""
         words = bare_words(text)
@@ -132,7 +137,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     """Fit on ``labelled(text, toxic)``, which the caller keeps to a bounded number of rows.
 
     Rows are split by a hash of the text, so copies are on the same side.
-    With labels of one class only, or none, every score is 0.5.
+    Unless both sides have texts of both classes, every score is 0.5.
     """
     rows = materialize(labelled.select(F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic")))
     half = F.pmod(F.xxhash64("text"), F.lit(2))
@@ -144,7 +149,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch["toxic"]], names=["x", "toxic"])
 
     seen = rows.where(half == 1).mapInArrow(features, "x array<double>, toxic int").collect()
-    if model.words and seen:
+    if model.words and len({r.toxic for r in seen}) == 2:
         model.weights = _weigh(np.array([r.x for r in seen]), np.array([r.toxic for r in seen], float))
     return model
 
@@ -180,6 +185,8 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of ``docs`` whose texts score below the threshold, columns unchanged."""
+    """The rows of ``docs`` whose texts score below the threshold, columns unchanged; all rows if the model was not fitted."""
+    if not model.fitted:
+        return docs
     scored = docs.select(F.struct(*docs.columns).alias("document"), toxicity(F.col("text"), model).alias("score"))
     return scored.where(F.col("score") < THRESHOLD).select("document.*")

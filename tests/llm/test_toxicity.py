@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from fxledger.llm.toxicity import fit, scored_documents, without_toxic
 
 INSULTS = ["blockhead", "nitwit", "dunderhead"]
@@ -46,3 +48,19 @@ def test_toxic_documents_go(spark, corpus):
 def test_without_labels_nothing_is_decided(spark, corpus):
     path = corpus([(1, "text")], labels=([], "doc_id long, toxic int"))
     assert [r.score for r in scored_documents(spark, path).collect()] == [0.5]
+
+
+@pytest.mark.parametrize("toxic", [None, 0, 1])
+def test_without_both_classes_no_document_goes(spark, corpus, toxic):
+    rows = [(i, f"{t} nitwit") for i, t, _ in made_up(60, 3)]
+    labelled = [(t, toxic) for _, t in rows if toxic is not None]
+    docs = spark.read.parquet(corpus([*rows, (100, None), (101, "")]) + "/documents.parquet")
+    left = without_toxic(docs, fit(spark.createDataFrame(labelled, "text string, toxic int")))
+    assert left.columns == docs.columns and left.count() == 62
+
+
+def test_one_class_among_the_texts_for_the_weights_drops_nothing(spark, corpus):
+    rows = made_up(300, 4)
+    labelled = spark.createDataFrame([r[1:] for r in rows], "text string, toxic int").where("toxic = 1 or pmod(xxhash64(cast(text as binary)), 2) = 0")
+    docs = spark.read.parquet(corpus([r[:2] for r in rows]) + "/documents.parquet")
+    assert without_toxic(docs, fit(labelled)).count() == 300
