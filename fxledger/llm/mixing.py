@@ -111,7 +111,7 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
-    """``docs`` with a ``mix_rate`` column; documents that the mixture does not use are left out."""
+    """Every row of ``docs`` with its ``mix_rate``, which is 0 where the mixture does not use the document."""
     members, names = memberships(docs, labelled)
     rated = with_rates(materialize(members), names, targets)
-    return rated.where("rate > 0").select("document.*", F.col("rate").alias("mix_rate"))
+    return rated.select("document.*", F.col("rate").alias("mix_rate"))

@@ -39,6 +39,15 @@ def test_unlabelled_documents_get_shares_and_rates(spark, corpus):
     assert {r.doc_id: r.n_tokens for r in got if r.doc_id >= 900} == {900: 0, 901: 0, 902: 100000}
 
 
+def test_documents_that_the_mixture_does_not_use_stay(spark, corpus):
+    rows = labelled_rows()
+    docs = spark.read.parquet(corpus([r[:2] for r in rows]) + "/documents.parquet")
+    labelled = spark.createDataFrame([(i, ("poor", "good", "toxic")[k]) for i, _, k in rows], "doc_id long, domain string")
+    got = mixture(docs, labelled, {"good": 1.0}).collect()
+    assert sorted(r.doc_id for r in got) == [i for i, *_ in rows]
+    assert {r.mix_rate > 0 for r in got} == {True, False}
+
+
 @pytest.mark.parametrize("domain", [[], [(1, "good")]])
 def test_too_few_domains(spark, corpus, domain):
     docs = spark.read.parquet(corpus([(1, "a b"), (2, None)]) + "/documents.parquet")
