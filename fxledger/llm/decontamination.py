@@ -34,6 +34,9 @@ _HITS_ARROW = pa.struct(
         ("items", pa.list_(pa.string())),
     ]
 )
+# Runs of words in a text, end exclusive.
+_RUNS = "array<struct<first:int,end:int>>"
+_RUNS_ARROW = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
 
 
 class PassageIndex:
@@ -183,14 +186,36 @@ def benchmark_hits(text: Column, index: PassageIndex) -> Column:
     return per_text(find, _HITS, _HITS_ARROW)(text)
 
 
-def _cut(text: Column, index: PassageIndex, max_coverage: float) -> Column:
-    """The text without its hit runs; NULL if they cover more than ``max_coverage`` of its words."""
+def _joined(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs of words in order, those that overlap or touch made one."""
+    joined: list[tuple[int, int]] = []
+    for a, b in sorted(runs):
+        if joined and a <= joined[-1][1]:
+            a, b = joined[-1][0], max(b, joined.pop()[1])
+        joined.append((a, b))
+    return joined
 
-    def cut(texts: list[bytes | None]) -> list:
+
+def _with_runs(text: Column, found: Column, index: PassageIndex) -> Column:
+    """The runs ``found`` in a text so far, joined with those of another index."""
+
+    def add(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        words = map(bare_words, texts.to_pylist())
+        joined = [_joined([*map(_ends, before), *index.hits(w)[0]]) for w, before in zip(words, runs.to_pylist(), strict=True)]
+        return pa.array([[{"first": a, "end": b} for a, b in j] for j in joined], _RUNS_ARROW)
+
+    add.__annotations__ = {"texts": pa.Array, "runs": pa.Array, "return": pa.Array}
+    return F.arrow_udf(add, _RUNS)(text.cast("binary"), found)
+
+
+def _cut(text: Column, found: Column, index: PassageIndex, max_coverage: float) -> Column:
+    """The text without the runs ``found`` and those of ``index``; NULL if they cover more than ``max_coverage`` of its words."""
+
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         left = []
-        for data in texts:
+        for data, before in zip(texts.to_pylist(), runs.to_pylist(), strict=True):
             words = bare_words(data)
-            spans, _ = index.hits(words)
+            spans = _joined([*map(_ends, before), *index.hits(words)[0]])
             if sum(b - a for a, b in spans) > max_coverage * len(words):
                 left.append(None)
                 continue
@@ -199,9 +224,14 @@ def _cut(text: Column, index: PassageIndex, max_coverage: float) -> Column:
                 parts.append(data[at:a])
                 at = b
             left.append(b"".join([*parts, (data or b"")[at:]]).decode())
-        return left
+        return pa.array(left, pa.string())
+
+    cut.__annotations__ = {"texts": pa.Array, "runs": pa.Array, "return": pa.Array}
+    return F.arrow_udf(cut, "string")(text.cast("binary"), found)
+
 
-    return per_text(cut, "string", pa.string())(text)
+def _ends(run: dict[str, int]) -> tuple[int, int]:
+    return run["first"], run["end"]
 
 
 def without_benchmark_passages(
@@ -212,15 +242,19 @@ def without_benchmark_passages(
     Runs of ``window`` words or more of an item, and whole shorter items, are
     cut; a document of which they cover more than ``max_coverage`` is left
     out.  Columns stay as they are, and so do all other documents, those with
-    NULL or empty texts included.
+    NULL or empty texts included.  Texts are cut once, when the runs of all
+    blocks of items are known, so the size of a block changes nothing.
     """
     columns = docs.columns
-    for i, block in enumerate(_blocks(items, block_words)):
-        docs = materialize(docs) if i else docs
-        cut = docs.select(F.struct(*columns).alias("document"), _cut(F.col("text"), PassageIndex(block, window), max_coverage).alias("left"))
-        cut = cut.where("left is not null")
-        docs = cut.select(*(F.when(F.col("document.text").isNotNull(), F.col("left")).alias(c) if c == "text" else F.col(f"document.{c}") for c in columns))
-    return docs
+    rows = docs.select(F.struct(*columns).alias("document"), F.array().cast(_RUNS).alias("runs"))
+    text, runs = F.col("document.text"), F.col("runs")
+    blocks = _blocks(items, block_words)
+    index = PassageIndex(next(blocks), window)
+    for block in blocks:
+        rows = materialize(rows.select("document", _with_runs(text, runs, index).alias("runs")))
+        index = PassageIndex(block, window)
+    cut = rows.select("document", _cut(text, runs, index, max_coverage).alias("left")).where("left is not null")
+    return cut.select(*(F.when(F.col("document.text").isNotNull(), F.col("left")).alias(c) if c == "text" else F.col(f"document.{c}") for c in columns))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str, block_words: int = BLOCK_WORDS) -> DataFrame:

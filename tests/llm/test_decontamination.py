@@ -74,6 +74,19 @@ def test_passages_are_cut(spark, corpus):
     assert {r.doc_id: r.text for r in left.collect()} == {1: f"É {clean} ! {clean}", 3: None, 4: "", 5: clean}
 
 
+def test_passages_are_cut_alike_for_any_block_size(spark, corpus):
+    w = [f"w{i}" for i in range(100)]
+    text = lambda a, b: " ".join(w[a:b])
+    items = [(1, text(10, 22)), (2, text(17, 29)), (3, text(40, 70)), (4, text(70, 95)), (5, "x y z")]
+    rows = [(1, text(0, 40)), (2, text(30, 100) + " end" * 30), (3, text(30, 100)), (4, f"{text(0, 9)} X, y z; {text(10, 22)}. {text(0, 9)}"), (5, None), (6, "")]
+    path = corpus(rows, benchmark=(items, "item_id long, text string"))
+    docs, benchmark = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("documents", "benchmark"))
+    want = {1: f"{text(0, 10)}  {text(29, 40)}", 4: f"{text(0, 9)} . {text(0, 9)}", 5: None, 6: ""}
+    for block_words in (1_000_000, 12, 1):
+        left = without_benchmark_passages(docs, benchmark.coalesce(1), block_words=block_words)
+        assert {r.doc_id: r.text for r in left.collect()} == want, block_words
+
+
 def test_empty_tables(spark, corpus):
     path = corpus([(1, "text")], benchmark=([], "item_id long, text string"))
     assert [r.n_hit for r in contaminated_documents(spark, path).collect()] == [0]
