@@ -3,9 +3,10 @@
 Generators propose spans: e-mail and IP addresses, payment cards and
 international phone numbers, which simple checks confirm, and all other
 numbers with as many digits as a phone number.  Which of the latter are phone
-numbers too is decided by boosted trees over their format and context.  The
-trees learn from the confirmed spans of the same texts with the leading plus
-hidden, and become one SQL expression.
+numbers too is decided by boosted trees over their format.  The trees learn from the
+numbers of the same texts that are known to be phone numbers, by a leading
+plus or a cue word before them, with both hidden.  Other numbers may be phone
+numbers or not.  The trees become one SQL expression.
 """
 
 from __future__ import annotations
@@ -44,16 +45,24 @@ def _luhn(digits: str) -> str:
     return f"if(length({digits}) between 2 and 19, aggregate({doubled}, 0, (a, b) -> a + b) % 10 = 0, false)"
 
 
-# What the trees see of a number ``s``: SQL over its value, its digits and what stands before it.
+# The number without a country code, so that it looks the same as when written at home.
+_HOME = "regexp_replace(s.value, '^[0-9]{1,2}[ ()./-]+', '')"
+# What the trees see of a number ``s``: SQL over its value and its digits.
 FEATURES = {
-    "digits": "length(s.digits)",
-    "groups": "least(size(split(trim(BOTH ' ()./-' FROM s.value), '[^0-9]+')), 8)",
-    "longest": "least(array_max(transform(split(s.value, '[^0-9]+'), g -> length(g))), 16)",
+    "digits": f"length(regexp_replace({_HOME}, '[^0-9]', ''))",
+    "groups": f"least(size(split(trim(BOTH ' ()./-' FROM {_HOME}), '[^0-9]+')), 8)",
+    "longest": f"least(array_max(transform(split({_HOME}, '[^0-9]+'), g -> length(g))), 16)",
     "dots": "least(length(s.value) - length(replace(s.value, '.', '')), 4)",
     "brackets": "int(contains(s.value, ')'))",
     "check_digit": f"int({_luhn('s.digits')})",
-    "cue": "int(s.before rlike '(?i)(?:tel|phone|fono|call|fax|mobile?)[^A-Za-z0-9]{0,4}$')",
 }
+# What makes a number ``s`` known to be a phone number.
+EVIDENCE = {
+    "plus": "right(s.before, 1) = '+' and length(s.digits) between 9 and 15",
+    "cue": "s.before rlike '(?i)(?:tel|phone|fono|call|fax|mobile?)[^A-Za-z0-9]{0,4}$' and length(s.digits) <= 15",
+}
+# Phone numbers with a plus that need a cue word before the share of cue words is relied on.
+_ENOUGH = 10
 
 
 def candidates(docs: DataFrame, text: str, *keep: str) -> DataFrame:
@@ -88,7 +97,7 @@ def candidates(docs: DataFrame, text: str, *keep: str) -> DataFrame:
 
 
 def _confirmed(kind: str) -> Column:
-    """Spans of a kind that pass its check; numbers get their features and whether they are known phone numbers."""
+    """Spans of a kind that pass its check; numbers get their features and the evidence that they are phone numbers."""
     if kind == "email":
         return F.col(kind)
     if kind == "ip":
@@ -99,9 +108,8 @@ def _confirmed(kind: str) -> Column:
     if kind == "phone":
         return F.expr(f"filter({digits}, s -> length(s.digits) between 9 and 15)").alias(kind)
     right_size = f"filter({digits}, s -> length(s.digits) between 7 and 19)"
-    told = [f"{expression} as {name}" for name, expression in FEATURES.items()]
-    known = "right(s.before, 1) = '+' and length(s.digits) between 9 and 15"
-    return F.expr(f"transform({right_size}, s -> struct(s.start as start, s.end as end, {', '.join(told)}, {known} as known))").alias(kind)
+    told = [f"{expression} as {name}" for name, expression in (FEATURES | EVIDENCE).items()]
+    return F.expr(f"transform({right_size}, s -> struct(s.start as start, s.end as end, {', '.join(told)}))").alias(kind)
 
 
 class PhoneModel(NamedTuple):
@@ -137,6 +145,17 @@ def _tree(rows: list[tuple], slopes: list[float], depth: int) -> tuple[str, list
     return f"if(s.{name} <= {cut}, {sides[0]}, {sides[1]})", values
 
 
+def _share_known(groups: list[tuple[int, int]], plus: int, cued: int) -> float:
+    """How many of all phone numbers are known to be some, from (known, all) numbers by score.
+
+    Cue words stand as often before phone numbers without a plus as before
+    the ``plus`` ones with it, of which ``cued`` have one.  The share is also
+    no more than that among numbers written like the known ones.
+    """
+    alike = sum(k * k / n for k, n in groups) / max(1, sum(k for k, _ in groups))
+    return min(alike, (cued - math.sqrt(cued)) / plus) if cued >= _ENOUGH else alike
+
+
 def fit_phone_model(found: DataFrame) -> PhoneModel:
     """Boosted trees that tell phone numbers from other numbers.
 
@@ -144,10 +163,12 @@ def fit_phone_model(found: DataFrame) -> PhoneModel:
     their features, of which there are a bounded number of combinations.  Half
     of the texts give the trees and the other half the threshold, the least
     score from which the share of phone numbers is at least ``PRECISION``.
+    As only some phone numbers are known, their number is estimated: the known
+    ones, give or take chance, divided by the share that is known.
     """
     numbers = found.select(F.pmod(F.xxhash64("found.number.start", "found.number.end"), F.lit(2)).alias("half"), F.explode("found.number").alias("s"))
-    cells = numbers.groupBy("half", *(F.col(f"s.{n}").alias(n) for n in FEATURES), F.col("s.known").cast("int").alias("known")).count().collect()
-    rows = [(*(r[n] for n in FEATURES), r["known"], r["count"], r["half"]) for r in cells]
+    cells = numbers.groupBy("half", *(F.col(f"s.{n}").alias(n) for n in (*FEATURES, *EVIDENCE))).agg(F.count("*").alias("n")).collect()
+    rows = [(*(r[n] for n in FEATURES), int(r.plus or r.cue), r.n, r.half) for r in cells]
     learn = [r[:-1] for r in rows if r[-1] == 0]
     trees, scores, held = [], [0.0] * len(learn), [r[:-1] for r in rows if r[-1] == 1]
     for _ in range(ROUNDS if len({r[-2] for r in learn}) == 2 and held else 0):
@@ -156,11 +177,22 @@ def fit_phone_model(found: DataFrame) -> PhoneModel:
         trees.append(sql)
         scores = [s + v for s, v in zip(scores, values)]
     by_features = {r[: len(FEATURES)]: s for r, s in zip(learn, scores)}
-    ranked = sorted(((by_features[r[: len(FEATURES)]], r[-2], r[-1]) for r in held if r[: len(FEATURES)] in by_features), reverse=True)
-    threshold, good, n = math.inf, 0, 0
-    for i, (score, known, count) in enumerate(ranked):
-        good, n = good + known * count, n + count
-        if good >= PRECISION * n and (i + 1 == len(ranked) or ranked[i + 1][0] < score):
+    groups: dict[float, tuple[int, int]] = {}
+    for *features, known, count in held:
+        if (score := by_features.get(tuple(features))) is not None:
+            k, n = groups.get(score, (0, 0))
+            groups[score] = k + known * count, n + count
+    pools: list[tuple[int, int, float]] = []  # groups with neighbours joined until the share of known numbers falls with the score
+    for score, (known, n) in sorted(groups.items(), reverse=True):
+        while pools and known * pools[-1][1] >= pools[-1][0] * n:
+            k, m, _ = pools.pop()
+            known, n = known + k, n + m
+        pools.append((known, n, score))
+    share = _share_known([p[:2] for p in pools], sum(r.n for r in cells if r.plus), sum(r.n for r in cells if r.plus and r.cue))
+    threshold, good, total = math.inf, 0.0, 0
+    for known, n, score in pools:
+        good, total = good + (min(n, (known + 2 * math.sqrt(known)) / share) if known else 0), total + n
+        if good >= PRECISION * total:
             threshold = score - 1e-4
     return PhoneModel(" + ".join(trees) or "0D", threshold)
 
@@ -168,16 +200,14 @@ def fit_phone_model(found: DataFrame) -> PhoneModel:
 def selected_spans(model: PhoneModel) -> Column:
     """All spans to redact, from the ``found`` column: (kind, start, end) by start and then in the order of kinds.
 
-    Numbers that the model takes for phone numbers are added where no
-    confirmed span overlaps them.
+    Numbers after a cue word, and those that the model takes for phone numbers,
+    are added where no confirmed span overlaps them.
     """
     base = [f"transform(found.{k}, s -> struct(s.start as start, {i} as place, s.end as end, '{k}' as kind))" for i, k in enumerate(BASE_KINDS)]
-    if math.isinf(model.threshold):
-        spans = f"concat({', '.join(base)})"
-    else:
-        apart = " and ".join(f"not exists(found.{k}, b -> b.start < s.end and s.start < b.end)" for k in BASE_KINDS)
-        more = f"filter(found.number, s -> {model.score} >= {model.threshold:.6f}D and {apart})"
-        spans = f"concat({', '.join(base)}, transform({more}, s -> struct(s.start as start, {len(base)} as place, s.end as end, 'number' as kind)))"
+    apart = " and ".join(f"not exists(found.{k}, b -> b.start < s.end and s.start < b.end)" for k in BASE_KINDS)
+    phone = "s.cue" if math.isinf(model.threshold) else f"(s.cue or {model.score} >= {model.threshold:.6f}D)"
+    more = f"filter(found.number, s -> {phone} and {apart})"
+    spans = f"concat({', '.join(base)}, transform({more}, s -> struct(s.start as start, {len(base)} as place, s.end as end, 'number' as kind)))"
     return F.expr(f"transform(array_sort({spans}), s -> struct(s.kind as kind, s.start as start, s.end as end))")
 
 

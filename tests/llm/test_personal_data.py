@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from fxledger.llm.personal_data import documents_with_personal_data, without_personal_data
 
 
@@ -55,6 +57,17 @@ def test_numbers_written_like_phone_numbers_are_added(spark, corpus):
     assert spans[900] == "number:13:29" and spans[901] == ""
 
 
+@pytest.mark.parametrize("cues", [["word", "us at", "or"], ["call", "word", "at", "or"]])
+def test_most_phone_numbers_have_no_plus(spark, corpus, cues):
+    rng = random.Random(7)
+    n = lambda k: "".join(rng.choice("0123456789") for _ in range(k))
+    rows = [(i, f"{rng.choice(cues)} {'' if i % 10 else '+1 '}({n(3)}) {n(3)}-{n(4)} or order {n(8)} of {n(4)}-{n(6)}") for i in range(1000)]
+    rows += [(2000, "write to me: (467) 555-9874 soon"), (2001, "order 12345678 was sent, 1234-567890 was not")]
+    spans = {r.doc_id: r.spans for r in documents_with_personal_data(spark, corpus(rows)).collect()}
+    assert spans[2000] == "number:13:27" and spans[2001] == ""
+    assert all(len(spans[i].split(",")) == 1 and spans[i] for i in range(1000))
+
+
 def test_texts_are_redacted(spark, corpus):
     docs = spark.read.parquet(corpus([(1, "É a.b@c.de, +1 (467) 555-9874."), (2, None), (3, ""), (4, "clean"), (5, "1.2.3.4")]) + "/documents.parquet")
     clean = without_personal_data(docs)
