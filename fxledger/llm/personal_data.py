@@ -211,14 +211,35 @@ def selected_spans(model: PhoneModel) -> Column:
     return F.expr(f"transform(array_sort({spans}), s -> struct(s.kind as kind, s.start as start, s.end as end))")
 
 
-def redacted(text: str, spans: str) -> Column:
-    """The text with each run of overlapping spans replaced by the kind of its first, as in ``[email]``."""
-    pieces = (
-        f"transform({spans}, (s, i) -> if(i > 0 and s.start < array_max(transform(slice({spans}, 1, i), p -> p.end)), '', "
-        f"concat(substring({text}, coalesce(array_max(transform(slice({spans}, 1, i), p -> p.end)), 0) + 1, s.start - coalesce(array_max(transform(slice({spans}, 1, i), p -> p.end)), 0)), '[', s.kind, ']')))"
-    )
-    rest = f"substring({text}, coalesce(array_max(transform({spans}, s -> s.end)), 0) + 1)"
-    return F.expr(f"if(size({spans}) = 0, {text}, concat(array_join({pieces}, ''), {rest}))")
+def _furthest_before(spans: str) -> str:
+    """SQL: for each span and for the end of the text, the greatest end of all spans before it, or zero.
+
+    Only the ends in the same block and the greatest of each earlier block are
+    compared, so a text with many spans takes little more than linear time.
+    """
+    ends = f"transform({spans}, s -> s.end)"
+    blocks = f"transform(sequence(0, int(size({spans}) / {_BLOCK})), b -> coalesce(array_max(slice(ends, b * {_BLOCK} + 1, {_BLOCK})), 0))"
+    before = f"greatest(coalesce(array_max(slice(blocks, 1, int(i / {_BLOCK}))), 0), coalesce(array_max(slice(ends, i - i % {_BLOCK} + 1, i % {_BLOCK})), 0))"
+    # One-element arrays name what the inner steps use again, so that it is computed once.
+    named = f"transform(array({ends}), ends -> transform(array({blocks}), blocks -> transform(sequence(0, size(ends)), i -> {before})))"
+    return f"{named}[0][0]"
+
+
+def without_spans(docs: DataFrame, text: str, spans: str, clean: str) -> DataFrame:
+    """``docs`` with a column ``clean``: the text, each run of overlapping spans replaced by the kind of its first, as in ``[email]``.
+
+    Texts are cut from their blocks of characters, as Spark counts characters
+    from the start of a string each time.
+    """
+    ready = docs.withColumns({"_before": F.expr(_furthest_before(spans)), "_blocks": F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))})
+
+    def cut(start: str, end: str) -> str:
+        first = f"int({start} / {_BLOCK})"
+        return f"substring(array_join(slice(_blocks, {first} + 1, int({end} / {_BLOCK}) - {first} + 1), ''), {start} % {_BLOCK} + 1, {end} - {start})"
+
+    pieces = f"transform({spans}, (s, i) -> if(s.start < _before[i], '', concat({cut('_before[i]', 's.start')}, '[', s.kind, ']')))"
+    rest = cut(f"_before[size({spans})]", f"length({text})")
+    return ready.withColumn(clean, F.expr(f"if(size({spans}) = 0, {text}, concat(array_join({pieces}, ''), {rest}))")).drop("_before", "_blocks")
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
@@ -226,7 +247,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     columns: Sequence[str] = docs.columns
     found = materialize(candidates(docs.select(F.struct(*columns).alias("document")), "document.text", "document"))
     spans = found.select("document", F.col("document.text").alias("text"), selected_spans(fit_phone_model(found)).alias("spans"))
-    clean = spans.select("document", redacted("text", "spans").alias("clean"))
+    clean = without_spans(spans, "text", "spans", "clean")
     return clean.select(*(F.col("clean").alias(c) if c == "text" else F.col(f"document.{c}") for c in columns))
 
 

@@ -15,6 +15,10 @@ LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.
 # Lower case, with a space for all ASCII characters but digits and letters.
 BARE = LOWER.translate(bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)))
 
+BATCH_BYTES = "4m"
+# Texts that one call converts to Python objects together.
+_TOGETHER = 500
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -30,11 +34,21 @@ def bare_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(BARE).split()
 
 
+def limit_batches(spark: SparkSession, size: str = BATCH_BYTES) -> None:
+    """Hand texts to Python in batches of at most ``size``, for the rest of the session.
+
+    Spark's own limit of 64 MB is held several times over, in the JVM and in
+    each Python worker, while a batch is converted.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def per_text(fn: Callable[[Iterable[bytes | None]], list], returns: str, arrow_type: pa.DataType) -> Callable[[Column], Column]:
     """A column function that applies ``fn`` to the UTF-8 bytes of a batch of texts."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(fn(texts.to_pylist()), arrow_type)
+        parts = [pa.array(fn(texts.slice(i, _TOGETHER).to_pylist()), arrow_type) for i in range(0, len(texts), _TOGETHER)]
+        return pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     udf = F.arrow_udf(run, returns)

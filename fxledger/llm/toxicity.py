@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.llm.texts import bare_words, documents, per_text
+from fxledger.llm.texts import bare_words, documents, limit_batches, per_text
 from fxledger.operators.sizing import materialize
 from fxledger.sources.tables import read_table
 
@@ -139,6 +139,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     Rows are split by a hash of the text, so copies are on the same side.
     Unless both sides have texts of both classes, every score is 0.5.
     """
+    limit_batches(labelled.sparkSession)
     rows = materialize(labelled.select(F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic")))
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     model = _count_models(rows.where(half == 0))

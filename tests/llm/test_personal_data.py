@@ -75,5 +75,14 @@ def test_texts_are_redacted(spark, corpus):
     assert {r.doc_id: r.text for r in clean.collect()} == {1: "É [email], [phone].", 2: None, 3: "", 4: "clean", 5: "[ip]"}
 
 
+def test_text_with_very_many_spans_is_redacted(spark, corpus):
+    """One text of 40,000 addresses, among overlapping spans and characters beyond the basic plane; all made up."""
+    many = "a@b.c é\U0001f600 " * 40_000
+    docs = spark.read.parquet(corpus([(1, many), (2, "x 4111 1111 1111 1111@b.c y" * 300)]) + "/documents.parquet")
+    clean = {r.doc_id: r.text for r in without_personal_data(docs).collect()}
+    assert clean[1] == "[email] é\U0001f600 " * 40_000
+    assert clean[2] == "x [card] y" * 300
+
+
 def test_no_documents(spark, corpus):
     assert documents_with_personal_data(spark, corpus([])).count() == 0
