@@ -16,7 +16,6 @@ looks up its own pieces in it.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -39,21 +38,24 @@ VOCABULARY = "word_bpe_49k.json"
 # Lengths that patterns take as their second piece, besides the exact complement.
 _PARTNERS = 6
 _STEPS = 200
-# Words whose ids a task remembers; more would only take memory.
-_REMEMBERED = 150_000
+# Words given to the tokenizer at once.
+_TOGETHER = 1000
+# How the vocabulary marks the last token of a part.
+_WORD_END = "</w>"
 
-# Words of these characters are split here by the vocabulary's own rules; all others, and those with a special token, by the tokenizer.
-_COMMON = re.compile(rb"(?:[\x21-\x7e]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])*")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+# Empty words, words of other characters and those with a special token are left to the tokenizer; all others here, by the vocabulary's own rules.
+_RARE = r"^$|[^\x21-\x7eÀ-ÖØ-öø-ÿ]|<\|"
+_PARTS = r"('s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+)"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
 
 class WordIds:
-    """Token ids of texts, as little-endian 32-bit numbers.
+    """Token ids of texts.
 
-    The vocabulary never joins what white space separates, so ids are found
-    once for each word and then for each of its parts.
+    The vocabulary never joins what white space separates, nor letters with
+    other characters, so ids are found once for each part of the words in an
+    array of texts.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -61,40 +63,50 @@ class WordIds:
         self.bare = Tokenizer.from_str(vocabulary)
         self.bare.normalizer = None
         self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.parts: dict[str, bytes] = {}
-        self.words: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        split = {w: _PARTS.findall(w.decode().lower()) for w in words if _COMMON.fullmatch(w) and b"<|" not in w}
-        new = list({p for parts in split.values() for p in parts} - self.parts.keys())
-        if len(self.parts) + len(new) > _REMEMBERED:
-            self.parts.clear()
-            new = list({p for parts in split.values() for p in parts})
-        self.parts.update(zip(new, _ids(self.bare, new), strict=True))
-        self.words.update((w, b"".join([self.parts[p] for p in parts])) for w, parts in split.items())
-        rare = [w for w in words if w not in split]
-        self.words.update(zip(rare, _ids(self.whole, [w.decode(errors="replace") for w in rare]), strict=True))
+        known = self.bare.get_vocab()
+        self.ends_part = np.zeros(max(known.values()) + 1, bool)
+        self.ends_part[[i for token, i in known.items() if token.endswith(_WORD_END)]] = True
+
+    def _of_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Ids of distinct words, those of common characters first."""
+        parts = _split(pc.replace_substring_regex(pc.utf8_lower(words), _PARTS, r"\1 "))
+        coded = parts.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        chunks = [distinct[i : i + _TOGETHER] for i in range(0, len(distinct), _TOGETHER)]
+        found = self.bare.encode_batch_fast(chunks, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([np.array([], np.uint32), *(np.array(e.ids, np.uint32) for e in found)])
+        sizes = np.diff(np.flatnonzero(self.ends_part[ids]), prepend=-1)
+        return _joined(_lists(ids, sizes).take(coded.indices), parts)
 
     def of(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text of an array of strings; none for a missing one."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        split = _split(pc.fill_null(texts, ""))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.cast(pa.binary()).to_pylist()
-        if len(self.words) > _REMEMBERED:
-            self.words.clear()
-        self._learn([w for w in words if w not in self.words])
-        found = [self.words[w] for w in words]
-        ends = np.concatenate(([0], np.cumsum([len(f) // 4 for f in found], dtype=np.int64)))
-        each = pa.LargeListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(found), "<u4")))
-        picked = each.take(coded.indices)
-        ids = picked.flatten().to_numpy()
-        lengths = np.concatenate(([0], np.cumsum(picked.value_lengths().to_numpy(zero_copy_only=False))))
-        bounds = lengths[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-
-
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        rare = pc.match_substring_regex(coded.dictionary, _RARE)
+        others = [np.array(e.ids, np.uint32) for e in self.whole.encode_batch_fast(coded.dictionary.filter(rare).to_pylist(), add_special_tokens=False)]
+        ids = pa.concat_arrays([
+            self._of_words(coded.dictionary.filter(pc.invert(rare))),
+            _lists(np.concatenate([np.array([], np.uint32), *others]), np.array([len(o) for o in others], np.int64)),
+        ])
+        place = np.argsort(np.argsort(rare.to_numpy(zero_copy_only=False), kind="stable"))
+        found = _joined(ids.take(pa.array(place[coded.indices.to_numpy()])), split)
+        whole, ends = found.values.to_numpy(), found.offsets.to_numpy()
+        return [whole[a:b] for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _split(texts: pa.Array) -> pa.ListArray:
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))), pa.array(values))
+
+
+def _joined(ids: pa.LargeListArray, outer: pa.ListArray) -> pa.LargeListArray:
+    """The ids of all elements of each list of ``outer``, given those of its elements in order."""
+    ends = np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)))
+    inner = outer.offsets.to_numpy()
+    return pa.LargeListArray.from_arrays(ends[inner - inner[0]], ids.flatten())
 
 
 def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end: int = END, keep_ids: bool = False) -> DataFrame:
