@@ -13,6 +13,7 @@ INPUT_TABLES = (
     "payment_ops",
     "rate_versions",
     "feed_lines",
+    "statement_lines",
     "mart_prior",
     "build_runs",
     "currency_ref",
@@ -42,6 +43,11 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines")
 
 
+def statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A partner bank's CSV statement files, one row per physical line."""
+    return read_table(spark, data_dir, "statement_lines")
+
+
 def mart_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily mart before the current run."""
     return read_table(spark, data_dir, "mart_prior").select(

@@ -13,6 +13,8 @@ catalog under one database:
 * ``days_to_refresh`` -- days whose staged rows changed since their mart rows
   were computed;
 * ``rejected_lines`` -- landed lines that the last load set aside, with reasons;
+* ``statement_reconciliation`` -- the partner bank's bookings against staged
+  card purchases, and ``rejected_statements``, the records left out of it;
 * ``quality_checks`` and ``data_profile`` -- results of the last run, by name.
 
 Any session can attach the same folder (``Warehouse(spark, root)``), so a
@@ -61,6 +63,12 @@ _DDL = {
     "processed_batches": ("batch_id BIGINT, loaded_at TIMESTAMP_NTZ", None),
     "days_to_refresh": ("day DATE", None),
     "rejected_lines": ("feed STRING, file_name STRING, line_no BIGINT, reason STRING", None),
+    "rejected_statements": ("file_name STRING, line_no BIGINT, reason STRING", None),
+    "statement_reconciliation": (
+        "operation_id STRING, currency_code INT, bookings BIGINT, bank_amount DECIMAL(38,4), "
+        "warehouse_amount DECIMAL(18,4), outcome STRING",
+        None,
+    ),
     "quality_checks": ("check_name STRING, failure_count BIGINT", None),
     "data_profile": ("metric_name STRING, metric_value STRING", None),
 }
