@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions.columns import calendar_day, round_money
-from fxledger.schemas import MART_COLUMNS
+from fxledger.schemas import MART_COLUMNS, MART_GRAIN
 
 
 def mart_measures() -> list[Column]:
@@ -86,6 +86,29 @@ def mart_from_sums(sums: DataFrame, rates: DataFrame) -> DataFrame:
     return out.select(*MART_COLUMNS[:2], *extra, *MART_COLUMNS[2:])
 
 
+def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Grains whose row differs between two states of the mart, with the values of both.
+
+    Both sides are added up by grain, so NULL currencies meet without a
+    NULL-safe join.  A row that only one side repeats counts as changed.
+    """
+    measures = MART_COLUMNS[2:]
+    sides = before.select(*MART_COLUMNS, F.lit(True).alias("old")).union(after.select(*MART_COLUMNS, F.lit(False)))
+    row = F.struct(*measures)
+    met = sides.groupBy(*MART_GRAIN).agg(
+        F.max(F.when(F.col("old"), row)).alias("was"),
+        F.max(F.when(~F.col("old"), row)).alias("now"),
+        (F.count_if("old") == F.count_if(~F.col("old"))).alias("as_often"),
+    )
+    change = F.when(F.col("was").isNull(), "added").when(F.col("now").isNull(), "removed").otherwise("changed")
+    return met.where(~(F.col("was").eqNullSafe(F.col("now")) & F.col("as_often"))).select(
+        *MART_GRAIN,
+        change.alias("change"),
+        *(F.col(f"was.{c}").alias(f"{c}_before") for c in measures),
+        *(F.col(f"now.{c}").alias(c) for c in measures),
+    )
+
+
 def monthly_rollup(mart: DataFrame) -> DataFrame:
     """Month x currency rows, month subtotals and a grand total.
 

@@ -24,6 +24,11 @@ def csv_extract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_feed.extract_counts(tables.feed_lines(spark, data_dir))
 
 
+def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column types of every landed file, inferred from its values: shows layout changes and dirty columns before a load."""
+    return csv_feed.inferred_columns(tables.feed_lines(spark, data_dir))
+
+
 def csv_load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed data line the staging load must reject, with its first broken rule."""
     return csv_feed.load_violations(tables.feed_lines(spark, data_dir))
@@ -228,3 +233,26 @@ select file_name, max(feed) as feed, max(line) filter (where line_no = 1) as hea
        cast(count(*) filter (where line_no > 1) as bigint) as data_lines
 from feed_lines group by 1
 """
+
+CSV_INFERRED_SCHEMA_SQL = _CLASSIFIED_SQL + f""",
+cells as (
+    select l.file_name, unnest(range(1, len(h.names) + 1)) as position, unnest(l.fields) as v
+    from lines l join heads h using (file_name) where l.line_no > 1 and len(l.fields) = len(h.names)
+),
+known as (
+    select file_name, position, regexp_full_match(v, '-?[0-9]+') as i, regexp_full_match(v, '-?[0-9]+(\\.[0-9]+)?') as n,
+           regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') and try_cast(v as date) is not null as d,
+           regexp_matches(v, '{_TS}') and try_cast(regexp_extract(v, '{_TS}', 1) || ' ' || regexp_extract(v, '{_TS}', 2) as timestamp) is not null as t
+    from cells where v <> ''
+),
+found as (
+    select file_name, position, count(*) as filled, count(*) filter (where not n and not d and not t) as text_values,
+           case when bool_and(i) then 'integer' when bool_and(n) then 'decimal' when bool_and(d) then 'date'
+                when bool_and(d or t) then 'timestamp' else 'text' end as inferred_type
+    from known group by 1, 2
+),
+titles as (select file_name, unnest(range(1, len(names) + 1)) as position, unnest(names) as column_name from heads)
+select file_name, position, column_name, coalesce(inferred_type, 'empty') as inferred_type,
+       coalesce(filled, 0) as filled, coalesce(text_values, 0) as text_values
+from titles left join found using (file_name, position)
+"""

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.columns import calendar_day, is_blank
 from fxledger.operators import quality
-from fxledger.operators.mart import daily_mart
+from fxledger.operators.mart import daily_mart, mart_changes
+from fxledger.operators.sizing import materialize
 from fxledger.operators.versions import current_operations, latest_rates
 from fxledger.plans.schedule import resolve_windows
-from fxledger.schemas import DELIVERY_COLUMNS
+from fxledger.schemas import DELIVERY_COLUMNS, RATE_GRAIN
 from fxledger.sources.warehouse import Warehouse
 
 
@@ -64,11 +65,33 @@ def stage_rates(wh: Warehouse, raw_rates: DataFrame) -> int:
 
 
 def rebuild_current_rates(wh: Warehouse) -> int:
-    """Replace the whole current-rates table from the raw versions."""
-    wh.replace("staging_currency_rates_current", latest_rates(wh.table("staging_currencies")))
+    """Replace the whole current-rates table from the raw versions.
+
+    Staged days whose rates change are noted for the mart's next refresh
+    before the table is replaced.
+    """
+    rates = materialize(latest_rates(wh.table("staging_currencies")))
+    days = changed_rate_days(wh.table("staging_currency_rates_current"), rates) & set(wh.partition_days("staging_transactions"))
+    if days:
+        _note_days(wh, days)
+    wh.replace("staging_currency_rates_current", rates)
     return wh.table("staging_currency_rates_current").count()
 
 
+def changed_rate_days(stored: DataFrame, rates: DataFrame) -> set[date]:
+    """Days on which any current rate is new, gone or has another value (bounded by the calendar).
+
+    A newer version with the same rate is no change.
+    """
+    sides = stored.select(*RATE_GRAIN, F.col("currency_with_div").alias("rate"), F.lit(-1).alias("side")).union(
+        rates.select(*RATE_GRAIN, "currency_with_div", F.lit(1))
+    )
+    by_side = [F.max(F.when(F.col("side") == side, F.col("rate"))) for side in (-1, 1)]
+    same = (F.sum("side") == 0) & by_side[0].eqNullSafe(by_side[1])
+    changed = sides.groupBy(*RATE_GRAIN).agg(same.alias("same")).where("not same")
+    return {r.date_update for r in changed.select("date_update").distinct().collect()}
+
+
 def touched_days(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
     """Days a set of new rows affects: their own days and the days of staged
     rows they replace (same non-blank operation id).
@@ -209,10 +232,7 @@ def refresh_days(wh: Warehouse, days: Iterable[date | None]) -> None:
 
 
 def refresh_touched(wh: Warehouse) -> dict:
-    """Refresh only the days that merges have changed; reports as :func:`refresh_mart` does.
-
-    Days that only a new rate version affects are not among them.
-    """
+    """Refresh only the days that merges or new rates have changed; reports as :func:`refresh_mart` does."""
     rebuild_current_rates(wh)
     days = days_to_refresh(wh)
     refresh_days(wh, days)
@@ -220,6 +240,15 @@ def refresh_touched(wh: Warehouse) -> dict:
     return refresh_summary(wh, known[0], known[-1])
 
 
+def refresh_and_list_changes(wh: Warehouse) -> DataFrame:
+    """Refresh as :func:`refresh_touched` does, and list every mart row that this adds, removes or changes."""
+    rebuild_current_rates(wh)
+    days = days_to_refresh(wh)
+    before = materialize(wh.mart().where(on_days("date_update", days)))
+    refresh_days(wh, days)
+    return mart_changes(before, wh.mart().where(on_days("date_update", days)))
+
+
 def refresh_mart(wh: Warehouse, start=None, end=None, rebuild_rates: bool = True) -> dict:
     """Idempotent refresh of an inclusive window of the mart.
 
@@ -312,7 +341,7 @@ def run_daily(wh: Warehouse, deliveries: DataFrame, raw_rates: DataFrame, start=
 
     The refresh covers the inclusive window of ``start`` and ``end``, the
     whole staged range without them, or with ``touched_only`` just the days
-    that the merged batches changed.  Returns the load and refresh counts, the number of failed checks, the
+    that merged batches or new rates changed.  Returns the load and refresh counts, the number of failed checks, the
     checks and (only when the gate passes) the profile.  With
     ``raise_on_gate`` a failing gate raises after the mart is written.
     """

@@ -218,3 +218,39 @@ select (select cast(count(*) as bigint) from current_ops) as transactions_rows,
        (select cast(count(*) as bigint) from mart) as mart_rows,
        (select cast(count(*) as bigint) from suite where failure_count <> 0) as failed_checks
 """
+
+
+def mart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mart row that the rates and batches arriving from 2024-03-01 on change."""
+    wh = fresh_warehouse(spark, "mart_change_feed")
+    ops, rates = tables.payment_ops(spark, data_dir), tables.rate_versions(spark, data_dir)
+    early = F.col("loaded_at") < F.lit(INCREMENTAL_CUTOFF)
+    jobs.merge_batches(wh, ops.where(early))
+    jobs.stage_rates(wh, rates.where(F.coalesce(F.col("rate_updated_at") < F.lit(INCREMENTAL_CUTOFF), F.lit(True))))
+    jobs.refresh_touched(wh)
+    jobs.merge_batches(wh, ops.where(~early))
+    jobs.stage_rates(wh, rates)
+    return jobs.refresh_and_list_changes(wh)
+
+
+def _mart_from_sql(prefix: str, ops: str, rates: str) -> str:
+    """The mart's SQL over other inputs, its parts named with a prefix."""
+    body = ",".join([CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL, DAILY_MART_SQL_BODY])
+    for old, new in (("payment_ops", ops), ("rate_versions", rates), ("current_ops", f"{prefix}_ops"), ("current_rates", f"{prefix}_rates"), ("daily as", f"{prefix}_mart as")):
+        body = body.replace(old, new)
+    return body
+
+
+MART_CHANGE_FEED_SQL = f"""
+with seen_ops as (select * from payment_ops where loaded_at < timestamp '{INCREMENTAL_CUTOFF}'),
+seen_rates as (select * from rate_versions where coalesce(rate_updated_at < timestamp '{INCREMENTAL_CUTOFF}', true)),
+{_mart_from_sql("early", "seen_ops", "seen_rates")},
+{_mart_from_sql("whole", "payment_ops", "rate_versions")}
+select coalesce(a.date_update, b.date_update) as date_update, coalesce(a.currency_from, b.currency_from) as currency_from,
+       case when b.date_update is null then 'added' when a.date_update is null then 'removed' else 'changed' end as change,
+       b.amount_total, b.amount_usd_total, b.transaction_count, a.amount_total, a.amount_usd_total, a.transaction_count
+from whole_mart a full join early_mart b
+  on a.date_update = b.date_update and a.currency_from is not distinct from b.currency_from
+where a.date_update is null or b.date_update is null
+   or (a.amount_total, a.amount_usd_total, a.transaction_count) is distinct from (b.amount_total, b.amount_usd_total, b.transaction_count)
+"""

@@ -13,11 +13,13 @@ validator and loader in :mod:`fxledger.sources.csv_feed` applies unchanged.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxledger.operators.sizing import materialize
+from fxledger.sources.csv_records import records
 
 
 def _file_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
@@ -51,3 +53,16 @@ def landed_lines(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     return indexed.join(offsets, ["_path", "_block"]).select(
         "feed", "file_name", (F.col("_off") + F.col("_i")).cast("bigint").alias("line_no"), "line"
     )
+
+
+def landed_records(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+    """As :func:`landed_lines`, with a row for each CSV record.
+
+    A quoted field may hold line breaks, wherever Spark splits the file.
+    ``line_no`` then counts records, and blank lines between them are skipped.
+    """
+    parts = []
+    for feed, path in files.items():
+        found = records(landed_lines(spark, {feed: path}))
+        parts.append(found.select(F.lit(feed).alias("feed"), "file_name", F.col("record_no").alias("line_no"), F.col("record").alias("line")))
+    return reduce(DataFrame.unionByName, parts)

@@ -16,7 +16,7 @@ from data_folders import data_dir, data_root
 from fxledger.config import new_run_dir
 from fxledger.plans import feed_queries
 from fxledger.sources import csv_feed
-from fxledger.sources.csv_files import landed_lines
+from fxledger.sources.csv_files import landed_lines, landed_records
 from fxledger.sources.warehouse import Warehouse
 
 TX_HEADER = "operation_id,account_number_from,currency_code,country,status,transaction_type,amount,transaction_dt"
@@ -234,3 +234,30 @@ def test_long_quoted_fields_are_split(spark):
     line = f'a,"{long}","{'""' * 20_000}",b'
     fields = csv_feed.split_fields(F.col("line"))
     assert spark.createDataFrame([(line,)], "line string").select(fields.alias("f")).first().f == ["a", long, '"' * 20_000, "b"]
+
+
+def test_records_with_line_breaks_load_from_split_files(spark, tmp_path):
+    """Made-up operations whose country fields hold line breaks, some of them longer than a split of the file."""
+    rows = [[f"op_{i}", "acc", "840", f"line {i}\n" * (i % 5) + "op_x,acc,840,DE,done,fee,1.00,2024-01-01 00:00:00\n" * (900 if i == 40 else 0), "done", "fee", f"{i}.50", "2024-01-01 10:15:00"] for i in range(400)]
+    with open(tmp_path / "tx.csv", "w", newline="") as handle:
+        csv.writer(handle, lineterminator="\n").writerows([TX_HEADER.split(","), *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = landed_records(spark, {"transactions": str(tmp_path)})
+        fields = {r.line_no: r.f for r in got.select("line_no", csv_feed.split_fields(F.col("line")).alias("f")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert fields == dict(enumerate([TX_HEADER.split(","), *rows], 1))
+
+
+def test_inferred_types_are_the_narrowest(spark):
+    columns = {
+        "integer": ["1", "-20", ""], "decimal": ["1", "2.50", "-3"], "date": ["2024-02-29", "", "2024-01-01"], "timestamp": ["2024-02-29", "2024-01-01T00:00:00+02:00", ""],
+        "text": ["1", "2024-01-01", "2"], "text ": ["2024-02-30", "1,5", " 1"], "empty": ["", "", ""],
+    }
+    quoted = lambda row: ",".join(f'"{v}"' for v in row)
+    lines = [quoted(columns), *(quoted(r) for r in zip(*columns.values())), "short"]
+    got = csv_feed.inferred_columns(feed(spark, [("x", "f", i, line) for i, line in enumerate(lines, 1)] + [("x", "g", 1, "a,b")]))
+    rows = sorted(map(tuple, got.collect()))
+    filled = {n: sum(v != "" for v in vs) for n, vs in columns.items()}
+    assert rows == [("f", i, n, n.strip(), filled[n], 3 * (n == "text ")) for i, n in enumerate(columns, 1)] + [("g", i, n, "empty", 0, 0) for i, n in ((1, "a"), (2, "b"))]

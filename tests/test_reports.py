@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 from data_folders import data_dir
+from fixtures import ops_df, rates_df
 
 from fxledger.operators.quality import FanoutError
 from fxledger.plans import checks, reports, schedule
@@ -82,5 +83,17 @@ def test_window_resolution_rules(spark):
 def test_source_date_range_fails_without_timed_operations(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([], PAYMENT_OPS).write.parquet(tables.table_path(folder, "payment_ops"))
-    with pytest.raises(Exception, match="without staged transactions"):
+    with pytest.raises(Exception, match="No transactions are staged"):
         checks.source_date_range(spark, folder).collect()
+
+
+def test_preview_without_fanout_is_the_mart(spark, tmp_path):
+    folder = str(tmp_path)
+    ops_df(spark).write.parquet(tables.table_path(folder, "payment_ops"))
+    rates_df(spark).write.parquet(tables.table_path(folder, "rate_versions"))
+    rows = reports.mart_preview(spark, folder).orderBy("date_update", "currency_from").collect()
+    assert [(str(r[0]), r[1], *map(float, r[2:])) for r in rows] == [
+        ("2024-03-31", 826, 20.0, 25.0, 2.0),
+        ("2024-03-31", 840, 40.25, 40.25, 1.0),
+        ("2024-04-01", 840, 10.0, 10.0, 2.0),
+    ]

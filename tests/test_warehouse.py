@@ -131,6 +131,27 @@ def test_daily_job_within_bounds_or_touched_days(spark):
     assert {r[0].day for r in mart_set(wh)} == {1, 2, 3, 4}
 
 
+def test_late_rates_refresh_their_days(spark):
+    """A late rate changes an old day without new operations; the same rate issued again and one for a day without operations do not."""
+    ops, rates = weeks_of_operations()
+    late = [
+        rate(900, 978, 840, date(2024, 2, 3), "2.5", datetime(2024, 3, 9)),
+        rate(901, 978, 840, date(2024, 2, 4), "1.4", datetime(2024, 3, 9)),
+        rate(902, 978, 840, date(2024, 2, 5), "2.5", datetime(2024, 3, 9)),
+        rate(903, 978, 826, date(2024, 2, 6), None, datetime(2024, 3, 9)),
+    ]
+    wh = new_warehouse(spark)
+    jobs.run_daily(wh, ops_df(spark, ops), rates_df(spark, rates), raise_on_gate=False)
+    jobs.stage_rates(wh, rates_df(spark, rates + late))
+    changes = jobs.refresh_and_list_changes(wh).collect()
+    assert sorted((r.date_update.day, r.currency_from, r.change) for r in changes) == [(3, 978, "changed"), (6, 978, "changed")]
+    assert {r.date_update.day: r.transaction_count / r.transaction_count_before for r in changes} == {3: 1, 6: 2}
+    whole = staged(spark, ops, rates + late)
+    jobs.build_mart(whole)
+    assert mart_set(wh) == mart_set(whole)
+    assert jobs.refresh_and_list_changes(wh).count() == 0 and jobs.days_to_refresh(wh) == set()
+
+
 def test_check_results_outlive_a_failed_gate(spark):
     ops, rates = weeks_of_operations()
     wh = staged(spark, ops[:5], rates[2:])
