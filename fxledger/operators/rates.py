@@ -11,11 +11,11 @@ from fxledger.operators.versions import latest_rates
 
 
 def prepared_rates(rate_versions: DataFrame) -> DataFrame:
-    """Current rates, materialised once and broadcast-hinted when small.
+    """Current rates, materialised once, so that Spark knows their size when it joins them.
 
     The current-rates table has one row per currency, quote currency and day,
     so its size follows the calendar and the currency list, not the volume of
-    operations.  It is still counted before it is broadcast.
+    operations.
     """
     return materialize(latest_rates(rate_versions))
 

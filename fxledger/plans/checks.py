@@ -123,9 +123,11 @@ def _operation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_missing_operation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current operations whose id is NULL or blank (one check row)."""
-    ops = operations(spark, data_dir, ["operation_id"])
-    row = ops.agg(F.count_if(is_blank("operation_id")).alias("missing_operation_ids"))
+    """Current operations whose id is NULL or blank (one check row).
+
+    Merging deliveries keeps all of these, so they are counted as delivered.
+    """
+    row = tables.payment_ops(spark, data_dir).agg(F.count_if(is_blank("operation_id")).alias("missing_operation_ids"))
     return _one_check(row, "missing_operation_ids")
 
 
