@@ -52,8 +52,7 @@ def _stage_valid_lines(wh: Warehouse, feed_lines: DataFrame, classified: DataFra
         "loaded_at", F.lit(None).cast("timestamp_ntz")
     )
     rates = csv_feed.typed_rates(feed_lines, classified).withColumn("source_file", F.lit(None).cast("string"))
-    jobs.stage_operations(wh, ops)
-    jobs.stage_rates(wh, rates)
+    jobs.stage_feeds(wh, ops, rates)
 
 
 def load_files_to_mart(wh: Warehouse, feed_lines: DataFrame, start=None, end=None, raise_on_gate: bool = True) -> DataFrame:
@@ -87,7 +86,7 @@ def load_staging_from_feed(wh: Warehouse, feed_lines: DataFrame, fail: bool = Tr
     """Reload staging from the landed files of both feeds, all or nothing.
 
     Every line of both feeds is validated before any write.  When all are
-    valid, staged transactions and raw rates are both replaced (rates
+    valid, staged transactions and raw rates are replaced in one step (rates
     numbered in file order); otherwise staging is left untouched and, with
     ``fail``, the job raises after producing its report.
     """

@@ -49,12 +49,17 @@ def _with_partition(ops: DataFrame) -> DataFrame:
     return ops.withColumn("transaction_date", calendar_day("transaction_dt"))
 
 
+def _merged_deliveries(deliveries: DataFrame) -> dict[str, DataFrame]:
+    """Contents of the tables that a full reload of the transactions replaces."""
+    return {
+        "staging_transactions": _with_partition(current_operations(deliveries.select(*DELIVERY_COLUMNS))),
+        "processed_batches": deliveries.select("batch_id", "loaded_at").distinct(),
+    }
+
+
 def stage_operations(wh: Warehouse, deliveries: DataFrame) -> int:
     """Replace staged transactions with the merge of all given deliveries."""
-    current = current_operations(deliveries.select(*DELIVERY_COLUMNS))
-    wh.replace_partitioned("staging_transactions", _with_partition(current))
-    batches = deliveries.select("batch_id", "loaded_at").distinct()
-    wh.replace("processed_batches", batches)
+    wh.replace_together(_merged_deliveries(deliveries))
     return wh.staged_operations().count()
 
 
@@ -64,6 +69,11 @@ def stage_rates(wh: Warehouse, raw_rates: DataFrame) -> int:
     return wh.table("staging_currencies").count()
 
 
+def stage_feeds(wh: Warehouse, deliveries: DataFrame, raw_rates: DataFrame) -> None:
+    """Replace staged transactions and raw rates in one step: readers see both old or both new."""
+    wh.replace_together({**_merged_deliveries(deliveries), "staging_currencies": raw_rates})
+
+
 def rebuild_current_rates(wh: Warehouse) -> int:
     """Replace the whole current-rates table from the raw versions.
 
@@ -295,7 +305,7 @@ def backfill(wh: Warehouse, start, end) -> dict:
 
 def seed_mart(wh: Warehouse, prior: DataFrame) -> None:
     """Store a given mart as the warehouse's mart (all its days)."""
-    wh.replace_partitioned("dwh_global_metrics", prior)
+    wh.replace("dwh_global_metrics", prior)
 
 
 # -- checks ------------------------------------------------------------------

@@ -15,14 +15,19 @@ catalog under one database:
 * ``rejected_lines`` -- landed lines that the last load set aside, with reasons;
 * ``statement_reconciliation`` -- the partner bank's bookings against staged
   card purchases, and ``rejected_statements``, the records left out of it;
+* ``day_checks`` -- check counts per staged day, kept by the delivery stream;
 * ``quality_checks`` and ``data_profile`` -- results of the last run, by name.
 
 Any session can attach the same folder (``Warehouse(spark, root)``), so a
-load job and a build job may run in different processes.  Parquet tables have
-no transactions: every replacement goes through Spark's file commit protocol
-(a failed task or lost executor is retried and leaves the table as it was),
-and a crash *between* two writes is repaired by running the job again, since
-every write here is idempotent.
+load job and a build job may run in different processes.
+
+A table that is replaced wholly is written to a new folder, and one record
+then switches it, together with the other tables replaced in the same step
+(:mod:`~fxledger.sources.table_versions`).  A stop at any point leaves all old
+tables or all new ones.  Replaced days are written in place through Spark's
+file commit protocol; running the job again completes them.  Folders replaced
+by the run that wrote them go when it ends; those of earlier runs stay, since
+other sessions may still read them.
 """
 
 from __future__ import annotations
@@ -35,6 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.operators.sizing import materialize
+from fxledger.sources.table_versions import TableVersions
 
 _DDL = {
     "staging_transactions": (
@@ -69,6 +75,7 @@ _DDL = {
         "warehouse_amount DECIMAL(18,4), outcome STRING",
         None,
     ),
+    "day_checks": ("transaction_date DATE, missing_operation_ids BIGINT, negative_amounts BIGINT", None),
     "quality_checks": ("check_name STRING, failure_count BIGINT", None),
     "data_profile": ("metric_name STRING, metric_value STRING", None),
 }
@@ -88,6 +95,10 @@ TABLE_NAMES = (
 )
 
 
+# An appended table with more files than this is written anew, in files of Spark's advisory partition size.
+MOST_APPENDED_FILES = 50
+
+
 class Warehouse:
     """The warehouse tables stored under ``root``."""
 
@@ -95,6 +106,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = "fxl_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        self.versions = TableVersions(spark, self.root)
+        self._number, self._folders = self.versions.current()
+        self._new_folders: set[str] = set()
         self._ensure_schema()
 
     # -- layout -----------------------------------------------------------
@@ -103,15 +117,45 @@ class Warehouse:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'"
         )
-        for name, (columns, partition) in _DDL.items():
-            options = "OPTIONS (partitionOverwriteMode 'dynamic') " if partition else ""
-            partitioned = f"PARTITIONED BY ({partition}) " if partition else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({columns}) USING parquet "
-                f"{options}{partitioned}LOCATION '{self.root}/{name}'"
-            )
-            if partition:
-                self._recover_partitions(name)
+        for name, (columns, _) in _DDL.items():
+            self._create(name, columns)
+            if name in self._folders:
+                self._point(name)
+
+    def _folder(self, table: str) -> str:
+        return self._folders.get(table, f"{self.root}/{table}")
+
+    def _create(self, table: str, columns: str) -> None:
+        _, partition = _DDL[table]
+        options = "OPTIONS (partitionOverwriteMode 'dynamic') " if partition else ""
+        partitioned = f"PARTITIONED BY ({partition}) " if partition else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet "
+            f"{options}{partitioned}LOCATION '{self._folder(table)}'"
+        )
+        if partition:
+            self._recover_partitions(table)
+
+    def _point(self, table: str) -> None:
+        """Let the catalog's table read the folder that the valid record names."""
+        _, partition = _DDL[table]
+        if partition:
+            # Registered partitions keep their old folders, so the external table is registered anew.
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.table(table).schema.fields)
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
+            self._create(table, columns)
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{self._folder(table)}'")
+            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+
+    def _follow(self) -> None:
+        """Turn to tables that another session has replaced since, before writing to them."""
+        number, folders = self.versions.current()
+        if number != self._number:
+            moved = [t for t in folders if folders[t] != self._folders.get(t)]
+            self._number, self._folders = number, folders
+            for table in moved:
+                self._point(table)
 
     def _recover_partitions(self, table: str) -> None:
         """Register partitions already on storage (a new table has none yet)."""
@@ -164,15 +208,40 @@ class Warehouse:
 
     # -- writes -----------------------------------------------------------
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace an unpartitioned table wholly.
+        """Replace a table wholly; ``rows`` may be derived from it."""
+        self.replace_together({table: rows})
+
+    def replace_together(self, contents: dict[str, DataFrame]) -> None:
+        """Replace several tables wholly, all in one step.
 
-        The rows are computed before anything is overwritten, so a failing row leaves the table as it was.
+        Every table is written to a new folder before any is switched, so a
+        failing row or a stop leaves them all as they were.
         """
-        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-        materialize(rows.select(*self.columns(table))).write.insertInto(self.name(table), overwrite=True)
+        self._follow()
+        folders = {}
+        for table, rows in contents.items():
+            _, partition = _DDL[table]
+            if partition:
+                rows = self.with_partition_column(table, rows).hint("rebalance", partition)
+            typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.table(table).schema.fields]
+            folders[table] = self.versions.new_folder(table)
+            writer = rows.select(*typed).write
+            (writer.partitionBy(partition) if partition else writer).parquet(folders[table])
+        replaced = {self._folder(table) for table in contents}
+        self._number, self._folders = self.versions.switch(folders)
+        for table in contents:
+            self._point(table)
+        for folder in replaced & self._new_folders:
+            self.versions.remove_at_end(folder)
+        self._new_folders = self._new_folders - replaced | set(folders.values())
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=False)
+        """Add rows to an unpartitioned table, whose number of files stays bounded however often this is done."""
+        self._follow()
+        if len(self.table(table).inputFiles()) >= MOST_APPENDED_FILES:
+            self.replace(table, self.table(table).unionByName(rows.select(*self.columns(table))).hint("rebalance"))
+        else:
+            rows.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=False)
 
     def clear_day(self, table: str, day: date | None) -> None:
         """Empty one partition, that of rows without a day included (an empty static-partition overwrite)."""
@@ -215,6 +284,7 @@ class Warehouse:
         gives the same table.  The new content is materialised first, which
         also allows it to be derived from the table it replaces.
         """
+        self._follow()
         _, partition = _DDL[table]
         day_col = _DAY_COLUMN[table]
         days = set(days)
@@ -245,18 +315,6 @@ class Warehouse:
             self.clear_day(table, part)
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
-    def replace_partitioned(self, table: str, rows: DataFrame) -> None:
-        """Replace a day-partitioned or monthly table wholly."""
-        _, partition = _DDL[table]
-        content = materialize(
-            self.with_partition_column(table, rows).select(*self.columns(table)).hint("rebalance", partition)
-        )
-        filled = {r[0] for r in content.select(partition).distinct().collect()}
-        content.write.insertInto(self.name(table), overwrite=True)
-        for part in self.stored_partitions(table) - filled:
-            self.clear_day(table, part)
-        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-
     def add_columns(self, table: str, columns: dict[str, str]) -> list[str]:
         return add_missing_columns(self.spark, self.name(table), columns)
 

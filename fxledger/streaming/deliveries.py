@@ -22,14 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.functions.columns import is_blank
-from fxledger.operators.sizing import materialize
 from fxledger.plans import jobs
 from fxledger.schemas import PAYMENT_OPS
 from fxledger.sources.warehouse import Warehouse
 
-CHECKS_TABLE = "day_checks"
-
-
 def day_check_counts(staged: DataFrame) -> DataFrame:
     """Missing ids and negative amounts per staged day."""
     return staged.groupBy("transaction_date").agg(
@@ -38,29 +34,12 @@ def day_check_counts(staged: DataFrame) -> DataFrame:
     )
 
 
-def _checks_path(wh: Warehouse) -> str:
-    return f"{wh.root}/{CHECKS_TABLE}"
-
-
-def stored_day_checks(wh: Warehouse) -> DataFrame:
-    spark = wh.spark
-    try:
-        return spark.read.parquet(_checks_path(wh))
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
-            raise
-        return spark.createDataFrame(
-            [], "transaction_date date, missing_operation_ids bigint, negative_amounts bigint"
-        )
-
-
 def refresh_day_checks(wh: Warehouse, days: set[date | None]) -> None:
     """Recount the checks of the touched days; other days keep their counts."""
     picked = jobs.on_days("transaction_date", days)
     fresh = day_check_counts(wh.table("staging_transactions").where(picked))
-    kept = stored_day_checks(wh).where(~picked)
-    table = materialize(kept.unionByName(fresh).coalesce(1))
-    table.write.mode("overwrite").parquet(_checks_path(wh))
+    kept = wh.table("day_checks").where(~picked)
+    wh.replace("day_checks", kept.unionByName(fresh).coalesce(1))
 
 
 def process_deliveries(wh: Warehouse, batch: DataFrame) -> None:
@@ -75,7 +54,7 @@ def process_deliveries(wh: Warehouse, batch: DataFrame) -> None:
 
 def running_checks(wh: Warehouse) -> DataFrame:
     """The two transaction checks over everything merged so far."""
-    totals = stored_day_checks(wh).agg(
+    totals = wh.table("day_checks").agg(
         F.coalesce(F.sum("missing_operation_ids"), F.lit(0)).alias("missing_operation_ids"),
         F.coalesce(F.sum("negative_amounts"), F.lit(0)).alias("negative_amounts"),
     )

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.operators.sizing import materialize
 from fxledger.schemas import RATE_COLUMNS, RATE_GRAIN, RATE_VERSIONS
 from fxledger.sources.warehouse import Warehouse
 
@@ -33,7 +32,7 @@ def upsert_current_rates(wh: Warehouse, updates: DataFrame) -> None:
     """Replace the stored rows of the updated grains (an idempotent upsert)."""
     stored = wh.table("staging_currency_rates_current")
     kept = stored.join(updates.select(*RATE_GRAIN), RATE_GRAIN, "left_anti")
-    wh.replace("staging_currency_rates_current", materialize(kept.unionByName(updates.select(*RATE_COLUMNS))))
+    wh.replace("staging_currency_rates_current", kept.unionByName(updates.select(*RATE_COLUMNS)))
 
 
 def run_current_rates_stream(

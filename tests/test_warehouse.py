@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fxledger.config import shared_dir
 from fxledger.operators.quality import QualityGateError
 from fxledger.plans import jobs
+from fxledger.sources import warehouse
+from fxledger.sources.table_versions import TableVersions
 from fxledger.sources.warehouse import RATE_VERSION_COLUMNS, Warehouse, add_missing_columns
 
 D1, D2 = date(2024, 3, 31), date(2024, 4, 1)
@@ -328,3 +330,63 @@ def test_merge_resumes_after_a_stop(spark):
     assert sorted(map(repr, stopped.staged_operations().collect())) == sorted(
         map(repr, whole.staged_operations().collect())
     )
+
+
+def test_a_reload_stopped_anywhere_leaves_both_old_or_both_new_tables(spark, monkeypatch):
+    def contents(wh):
+        return [sorted(map(repr, wh.table(t).collect())) for t in ("staging_transactions", "staging_currencies")]
+
+    new = ops_df(spark, [correction("id9-9", "3", datetime(2024, 2, 9)), correction(None, "4", None)]), rates_df(spark).limit(2)
+    finished = new_warehouse(spark)
+    jobs.stage_feeds(finished, *new)
+    seen = []
+    for name in ("new_folder", "switch"):
+        for stop_at in range(1, 4 if name == "new_folder" else 2):
+            for after in (False, True):
+                wh = staged(spark)
+                old, calls, whole = contents(wh), [], getattr(TableVersions, name)
+
+                def stopping(*args):
+                    calls.append(name)
+                    if len(calls) == stop_at and not after:
+                        raise InterruptedError
+                    result = whole(*args)
+                    if len(calls) == stop_at:
+                        raise InterruptedError
+                    return result
+
+                with monkeypatch.context() as patch:
+                    patch.setattr(TableVersions, name, stopping)
+                    with pytest.raises(InterruptedError):
+                        jobs.stage_feeds(wh, *new)
+                switched = name == "switch" and after
+                seen.append(switched)
+                assert contents(Warehouse(spark, wh.root)) == (contents(finished) if switched else old)
+    assert seen.count(True) == 1
+
+
+def test_an_incomplete_record_is_passed_over(spark):
+    wh = staged(spark)
+    number, folders = wh.versions.current()
+    with open(os.path.join(wh.root, "versions", "records", f"{number + 1:012d}.json"), "w") as record:
+        record.write('{"staging_curr')
+    assert wh.versions.current() == (number, folders)
+    jobs.stage_rates(wh, rates_df(spark).limit(1))
+    assert Warehouse(spark, wh.root).table("staging_currencies").count() == 1
+
+
+def test_appended_tables_keep_few_files(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_APPENDED_FILES", 4)
+    wh = new_warehouse(spark)
+    for day in range(1, 13):
+        wh.append("days_to_refresh", spark.createDataFrame([(date(2024, 3, day),)], "day date").coalesce(1))
+        assert len(wh.table("days_to_refresh").inputFiles()) <= 4
+    assert len(jobs.days_to_refresh(wh)) == 12
+
+
+def test_a_session_follows_tables_that_another_replaced(spark):
+    first = staged(spark, *weeks_of_operations())
+    second = Warehouse(spark, first.root)
+    jobs.stage_operations(second, ops_df(spark))
+    jobs.merge_batches(first, ops_df(spark, [correction("id7-1", "9.5", datetime(2024, 2, 9, 1))]))
+    assert Warehouse(spark, first.root).staged_operations().count() == len(GOLDEN_OPS) + 1
