@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions.columns import calendar_day, round_money
-from fxledger.schemas import MART_COLUMNS, MART_GRAIN
+from fxledger.schemas import MART_COLUMNS, MART_GRAIN, USD
 
 
 def mart_measures() -> list[Column]:
@@ -86,6 +86,30 @@ def mart_from_sums(sums: DataFrame, rates: DataFrame) -> DataFrame:
     return out.select(*MART_COLUMNS[:2], *extra, *MART_COLUMNS[2:])
 
 
+def mart_at_last_rates(sums: DataFrame, rates: DataFrame) -> DataFrame:
+    """Mart rows that take the dollar rate of their day or, without one, of the last day before.
+
+    Sums and rates both have one row per currency and day, so a window over
+    one currency is bounded by the calendar.  Group sums are converted as in
+    :func:`daily_mart`, and a group takes one rate, so nothing counts twice.
+    """
+    quoted = rates.where(
+        (F.col("currency_code_with") == USD) & F.col("currency_with_div").isNotNull() & F.col("currency_code").isNotNull()
+    ).select(
+        "date_update", F.col("currency_code").alias("currency_from"), F.struct("date_update", "currency_with_div").alias("rate")
+    )
+    until_day = Window.partitionBy("currency_from").orderBy("date_update").rangeBetween(Window.unboundedPreceding, 0)
+    priced = sums.unionByName(quoted, allowMissingColumns=True).withColumn("rate", F.max("rate").over(until_day))
+    return priced.where("_rows is not null").select(
+        "date_update",
+        "currency_from",
+        round_money("_amount", 28).alias("amount_total"),
+        round_money(F.col("_amount").cast("decimal(19,4)") * F.col("rate.currency_with_div"), 38).alias("amount_usd_total"),
+        F.col("_rows").alias("transaction_count"),
+        F.col("rate.date_update").alias("rate_date"),
+    )
+
+
 def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Grains whose row differs between two states of the mart, with the values of both.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions.columns import calendar_day, is_blank
@@ -322,6 +322,41 @@ def stored_checks(wh: Warehouse) -> DataFrame:
     return wh.table("quality_checks").orderBy("check_name")
 
 
+def run_day(wh: Warehouse, day: date, operation_stats: DataFrame) -> None:
+    """One scheduled run: refresh its own day, then store the checks of the whole mart as it stands.
+
+    ``operation_stats`` are the staged operations' key statistics.  A run
+    with a non-zero check is stored as failed, and its mart day stays
+    written.  Running a day again replaces its results.
+    """
+    summary = refresh_mart(wh, day, day, rebuild_rates=False)
+    suite = quality.suite_from_stats(operation_stats, wh.table("staging_currency_rates_current"), wh.mart())
+    results = suite.select(
+        F.lit(day).alias("logical_date"),
+        "check_name",
+        "failure_count",
+        F.lit(summary["refreshed_rows"]).cast("bigint").alias("refreshed_rows"),
+        F.lit(summary["mart_rows"]).cast("bigint").alias("mart_rows"),
+        (F.max("failure_count").over(Window.partitionBy()) > 0).alias("run_failed"),
+    )
+    wh.replace("run_checks", wh.table("run_checks").where(F.col("logical_date") != F.lit(day)).unionByName(results))
+
+
+def run_owed_days(wh: Warehouse, days: Iterable[date]) -> DataFrame:
+    """Run the daily job for each day without stored results, in date order, and return all results.
+
+    A failed run doesn't hold up the next day, and after a stop the first
+    day not yet run comes next.  Staging is the same for all runs, so its
+    statistics are taken once and each run reads only its own day.
+    """
+    rebuild_current_rates(wh)
+    stats = materialize(quality.operation_key_stats(wh.staged_operations()))
+    done = {r.logical_date for r in wh.table("run_checks").select("logical_date").distinct().collect()}
+    for day in sorted(set(days) - done):
+        run_day(wh, day, stats)
+    return wh.table("run_checks")
+
+
 def gated_build(wh: Warehouse, start=None, end=None) -> DataFrame:
     """Build the mart, or an inclusive window of it, then check it; fail listing every non-zero check.
 

@@ -327,3 +327,25 @@ select 'unexpected_mart_rows' as check_name, cast(count(*) as bigint) as actual_
        cast(case when count(*) <> 2184 then 1 else 0 end as bigint) as failure_count
 from daily
 """
+
+
+def gap_filled_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart without rate gaps: a day without a dollar rate takes the last earlier one, named in ``rate_date``."""
+    sums = mart_ops.day_currency_sums(operations(spark, data_dir, MART_INPUT))
+    return mart_ops.mart_at_last_rates(sums, current_rates(spark, data_dir))
+
+
+GAP_FILLED_MART_SQL = with_clause(CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL) + """,
+dollar as (select * from current_rates where currency_code_with = 840 and currency_with_div is not null),
+dated as (
+    select o.*, cast(o.transaction_dt as date) as day,
+           (select max(r.date_update) from dollar r
+            where r.currency_code = o.currency_code and r.date_update <= cast(o.transaction_dt as date)) as rate_date
+    from current_ops o where o.transaction_dt is not null
+)
+select d.day as date_update, d.currency_code as currency_from, cast(sum(d.amount) as decimal(28,4)) as amount_total,
+       cast(sum(cast(d.amount as decimal(28,4)) * r.currency_with_div) as decimal(38,4)) as amount_usd_total,
+       cast(count(*) as bigint) as transaction_count, any_value(d.rate_date) as rate_date
+from dated d left join dollar r on r.currency_code = d.currency_code and r.date_update = d.rate_date
+group by 1, 2
+"""

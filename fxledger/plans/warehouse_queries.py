@@ -22,6 +22,7 @@ from fxledger.plans.common import (
     DAILY_MART_SQL_BODY,
     with_clause,
 )
+from fxledger.plans.schedule import CATCHUP_RESUME_DAYS_SQL, catchup_resume_days
 from fxledger.schemas import DELIVERY_COLUMNS
 from fxledger.sources import tables
 from fxledger.sources.warehouse import TABLE_NAMES, Warehouse
@@ -254,3 +255,39 @@ from whole_mart a full join early_mart b
 where a.date_update is null or b.date_update is null
    or (a.amount_total, a.amount_usd_total, a.transaction_count) is distinct from (b.amount_total, b.amount_usd_total, b.transaction_count)
 """
+
+
+def scheduled_catchup_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job for each day that the stopped schedule still owes, and return every run's check results."""
+    wh = staged_warehouse(spark, data_dir, "scheduled_catchup_run")
+    owed = [r.logical_date for r in catchup_resume_days(spark, data_dir).select("logical_date").collect()]
+    return jobs.run_owed_days(wh, owed).drop("run_failed")
+
+
+SCHEDULED_CATCHUP_RUN_SQL = with_clause(CURRENT_OPERATIONS_SQL, CURRENT_RATES_SQL, DAILY_MART_SQL_BODY) + f""",
+owed as (select logical_date from ({CATCHUP_RESUME_DAYS_SQL})),
+mart as (select null as date_update, null as currency_from, null as amount_usd_total where false),
+{SUITE_SQL_BODY},
+marts as (
+    select o.logical_date, m.date_update, m.currency_from, m.amount_usd_total from owed o, mart_prior m
+    where not exists (select 1 from owed e where e.logical_date = m.date_update and e.logical_date <= o.logical_date)
+    union all
+    select o.logical_date, d.date_update, d.currency_from, d.amount_usd_total
+    from owed o join owed e on e.logical_date <= o.logical_date join daily d on d.date_update = e.logical_date
+),
+sizes as (
+    select logical_date, count(*) as mart_rows, count(*) filter (date_update = logical_date) as refreshed_rows,
+           count(*) filter (amount_usd_total is null) as missing
+    from marts group by 1
+),
+repeated as (
+    select logical_date, count(*) as repeats
+    from (select logical_date from marts group by logical_date, date_update, currency_from having count(*) > 1) group by 1
+)
+select s.logical_date, c.check_name,
+       cast(case c.check_name when 'missing_exchange_rates' then s.missing
+                              when 'duplicate_mart_grain' then coalesce(r.repeats, 0)
+                              else c.failure_count end as bigint) as failure_count,
+       s.refreshed_rows, s.mart_rows
+from sizes s left join repeated r using (logical_date), suite c
+"""

@@ -16,6 +16,8 @@ catalog under one database:
 * ``statement_reconciliation`` -- the partner bank's bookings against staged
   card purchases, and ``rejected_statements``, the records left out of it;
 * ``day_checks`` -- check counts per staged day, kept by the delivery stream;
+* ``closing_ledger`` -- what each month-end closing booked;
+* ``run_checks`` -- check results of each scheduled day's run;
 * ``quality_checks`` and ``data_profile`` -- results of the last run, by name.
 
 Any session can attach the same folder (``Warehouse(spark, root)``), so a
@@ -76,6 +78,15 @@ _DDL = {
         None,
     ),
     "day_checks": ("transaction_date DATE, missing_operation_ids BIGINT, negative_amounts BIGINT", None),
+    "closing_ledger": (
+        "posting_month DATE, operation_month DATE, currency_code INT, operations BIGINT, "
+        "amount_total DECIMAL(38,4), amount_usd_total DECIMAL(38,4)",
+        None,
+    ),
+    "run_checks": (
+        "logical_date DATE, check_name STRING, failure_count BIGINT, refreshed_rows BIGINT, mart_rows BIGINT, run_failed BOOLEAN",
+        None,
+    ),
     "quality_checks": ("check_name STRING, failure_count BIGINT", None),
     "data_profile": ("metric_name STRING, metric_value STRING", None),
 }

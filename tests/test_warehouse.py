@@ -390,3 +390,25 @@ def test_a_session_follows_tables_that_another_replaced(spark):
     jobs.stage_operations(second, ops_df(spark))
     jobs.merge_batches(first, ops_df(spark, [correction("id7-1", "9.5", datetime(2024, 2, 9, 1))]))
     assert Warehouse(spark, first.root).staged_operations().count() == len(GOLDEN_OPS) + 1
+
+
+def test_owed_days_run_one_by_one_and_resume_after_a_stop(spark, monkeypatch):
+    ops, rates = weeks_of_operations()
+    days = [date(2024, 2, day) for day in (3, 1, 2)]
+    wh, run_day, run = staged(spark, ops[:15], rates[:4]), jobs.run_day, []
+
+    def stopping(warehouse, day, stats):
+        if len(run) == 2:
+            raise InterruptedError
+        run.append(day)
+        run_day(warehouse, day, stats)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "run_day", stopping)
+        with pytest.raises(InterruptedError):
+            jobs.run_owed_days(wh, days)
+    assert run == sorted(days)[:2]
+    rows = jobs.run_owed_days(wh, days).where("check_name = 'missing_exchange_rates'").orderBy("logical_date").collect()
+    assert [(r.logical_date.day, r.failure_count, r.mart_rows, r.run_failed) for r in rows] == [
+        (1, 0, 2, False), (2, 0, 4, False), (3, 2, 6, True)
+    ]
