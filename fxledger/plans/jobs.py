@@ -294,13 +294,25 @@ def build_mart(wh: Warehouse) -> dict:
 
 
 def backfill(wh: Warehouse, start, end) -> dict:
-    """Bring every day of a range up to date in one run.
+    """Bring every day of a range up to date, one month after the other.
 
-    Staging is read once for the whole range and every day of it is
-    replaced; the result equals refreshing the days one by one, in any order,
-    and a rerun after a stop gives the same table.
+    The result equals refreshing the days one by one, in any order.  Each
+    finished month is recorded, so after a stop the same backfill goes on at
+    the first open month.  A recorded month is open again when merges or new
+    rates have changed one of its days since.
     """
-    return refresh_mart(wh, start, end)
+    rebuild_current_rates(wh)
+    first, last = refresh_window(wh, start, end)
+    this_range = (F.col("first_day") == F.lit(first)) & (F.col("last_day") == F.lit(last))
+    recorded = {r.month for r in wh.table("backfilled_months").where(this_range).collect()}
+    changed = {day.replace(day=1) for day in days_to_refresh(wh) if day and first <= day <= last}
+    days = days_between(first, last)
+    for month in sorted({day.replace(day=1) for day in days} - (recorded - changed)):
+        of_month = [day for day in days if day.replace(day=1) == month]
+        refresh_mart(wh, of_month[0], of_month[-1], rebuild_rates=False)
+        wh.append("backfilled_months", wh.spark.createDataFrame([(first, last, month)], "first_day date, last_day date, month date"))
+    wh.replace("backfilled_months", wh.table("backfilled_months").where(~this_range))
+    return refresh_summary(wh, first, last)
 
 
 def seed_mart(wh: Warehouse, prior: DataFrame) -> None:

@@ -25,6 +25,7 @@ from fxledger.plans.common import (
 from fxledger.plans.schedule import CATCHUP_RESUME_DAYS_SQL, catchup_resume_days
 from fxledger.schemas import DELIVERY_COLUMNS
 from fxledger.sources import tables
+from fxledger.sources.load_files import write_load_files
 from fxledger.sources.warehouse import TABLE_NAMES, Warehouse
 
 REFRESH_WINDOW = (date(2024, 3, 25), date(2024, 4, 5))
@@ -291,3 +292,44 @@ select s.logical_date, c.check_name,
        s.refreshed_rows, s.mart_rows
 from sizes s left join repeated r using (logical_date), suite c
 """
+
+
+def warehouse_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write staging and mart as CSV files for another warehouse's bulk load, and return their records."""
+    wh = staged_warehouse(spark, data_dir, "warehouse_load_files")
+    jobs.build_mart(wh)
+    return write_load_files(wh)
+
+
+def _record_sql(table: str, columns: str, source: str) -> str:
+    """Select ``columns``, written as name:kind, of ``source`` as CSV records."""
+    fields = []
+    for name, kind in (column.split(":") for column in columns.split()):
+        text = {
+            "text": f"case when {name} = '' or regexp_matches({name}, '[,\"\\r\\n]') "
+                    f"then '\"' || replace({name}, '\"', '\"\"') || '\"' else {name} end",
+            "time": f"strftime({name}, '%Y-%m-%d %H:%M:%S.%f')",
+            "plain": f"cast({name} as varchar)",
+        }[kind]
+        fields.append(f"coalesce({text}, '')")
+    return f"select '{table}' as table_name, {" || ',' || ".join(fields)} as record from {source}"
+
+
+_RATE_FIELDS = "source_row_number:plain currency_code:plain currency_code_with:plain date_update:plain currency_with_div:plain rate_updated_at:time"
+WAREHOUSE_LOAD_FILES_SQL = FULL_SQL + " " + " union all ".join([
+    _record_sql(
+        "staging.transactions",
+        "operation_id:text account_number_from:text currency_code:plain country:text status:text "
+        "transaction_type:text amount:plain transaction_dt:time",
+        """current_ops where trim(operation_id, ' ') <> '' and length(operation_id) <= 64
+           and coalesce(length(account_number_from), 0) <= 64 and coalesce(length(country), 0) <= 64
+           and coalesce(length(status), 0) <= 32 and coalesce(length(transaction_type), 0) <= 64""",
+    ),
+    _record_sql("staging.currencies", _RATE_FIELDS, "rate_versions"),
+    _record_sql("staging.currency_rates_current", _RATE_FIELDS, "current_rates"),
+    _record_sql(
+        "dwh.global_metrics",
+        "date_update:plain currency_from:plain amount_total:plain amount_usd_total:plain transaction_count:plain",
+        "mart",
+    ),
+])

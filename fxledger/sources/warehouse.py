@@ -18,6 +18,7 @@ catalog under one database:
 * ``day_checks`` -- check counts per staged day, kept by the delivery stream;
 * ``closing_ledger`` -- what each month-end closing booked;
 * ``run_checks`` -- check results of each scheduled day's run;
+* ``backfilled_months`` -- months that an unfinished backfill has done;
 * ``quality_checks`` and ``data_profile`` -- results of the last run, by name.
 
 Any session can attach the same folder (``Warehouse(spark, root)``), so a
@@ -87,6 +88,7 @@ _DDL = {
         "logical_date DATE, check_name STRING, failure_count BIGINT, refreshed_rows BIGINT, mart_rows BIGINT, run_failed BOOLEAN",
         None,
     ),
+    "backfilled_months": ("first_day DATE, last_day DATE, month DATE", None),
     "quality_checks": ("check_name STRING, failure_count BIGINT", None),
     "data_profile": ("metric_name STRING, metric_value STRING", None),
 }
@@ -163,7 +165,7 @@ class Warehouse:
         """Turn to tables that another session has replaced since, before writing to them."""
         number, folders = self.versions.current()
         if number != self._number:
-            moved = [t for t in folders if folders[t] != self._folders.get(t)]
+            moved = [t for t in _DDL if t in folders and folders[t] != self._folders.get(t)]
             self._number, self._folders = number, folders
             for table in moved:
                 self._point(table)

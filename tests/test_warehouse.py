@@ -412,3 +412,26 @@ def test_owed_days_run_one_by_one_and_resume_after_a_stop(spark, monkeypatch):
     assert [(r.logical_date.day, r.failure_count, r.mart_rows, r.run_failed) for r in rows] == [
         (1, 0, 2, False), (2, 0, 4, False), (3, 2, 6, True)
     ]
+
+
+def test_a_stopped_backfill_goes_on_at_the_first_open_month(spark, monkeypatch):
+    times = [datetime(2024, month, 15) for month in (1, 2, 3)]
+    ops = [op(f"id{t.month}", "acc1", 978, "FR", "done", "payment", t.month, t) for t in times]
+    wh, refresh, months = staged(spark, ops), jobs.refresh_mart, []
+
+    def counted(warehouse, start, end, **how):
+        if len(months) == 2:
+            raise InterruptedError
+        months.append(start.month)
+        return refresh(warehouse, start, end, **how)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "refresh_mart", counted)
+        with pytest.raises(InterruptedError):
+            jobs.backfill(wh, "2024-01-10", "2024-03-20")
+        jobs.merge_batches(wh, ops_df(spark, [correction("id1", "9", times[0])]))
+        done, months = months, []
+        jobs.backfill(wh, "2024-01-10", "2024-03-20")
+    assert (done, months) == ([1, 2], [1, 3])
+    assert [r[2] for r in mart_set(wh)] == [9, 2, 3]
+    assert wh.table("backfilled_months").count() == 0
