@@ -32,7 +32,9 @@ ROWS_PER_TASK = 1 << 33  # how far apart monotonically_increasing_id numbers the
 def csv_field(field: T.StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, T.TimestampNTZType):
-        text = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        # As text, a wall-clock time drops trailing zeros of its fraction; date_format would shift it by time zone.
+        plain = value.cast("string")
+        text = F.rpad(F.when(plain.contains("."), plain).otherwise(F.concat(plain, F.lit("."))), 26, "0")
     elif isinstance(field.dataType, T.StringType):
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         text = F.when((value == "") | value.rlike('[,"\\r\\n]'), quoted).otherwise(value)
