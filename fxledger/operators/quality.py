@@ -207,12 +207,30 @@ def assert_checks(checks: DataFrame) -> None:
 def transaction_profile(ops: DataFrame) -> DataFrame:
     """Row count, distinct ids, first and last day of current operations, as text."""
     day = calendar_day("transaction_dt")
-    row = ops.agg(
-        F.count(F.lit(1)).alias("n"),
-        distinct_current_ids(ops).alias("ids"),
-        F.min(day).alias("lo"),
-        F.max(day).alias("hi"),
+    return _transaction_metrics(
+        ops.agg(
+            F.count(F.lit(1)).alias("n"),
+            distinct_current_ids(ops).alias("ids"),
+            F.min(day).alias("lo"),
+            F.max(day).alias("hi"),
+        )
+    )
+
+
+def transaction_profile_from_stats(stats: DataFrame) -> DataFrame:
+    """The same metrics from key statistics (see :func:`operation_key_stats`)."""
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    return _transaction_metrics(
+        stats.agg(
+            total("rows").alias("n"),
+            (total("keyed_ids") + F.count_distinct("blank_id")).alias("ids"),
+            F.min("day").alias("lo"),
+            F.max("day").alias("hi"),
+        )
     )
+
+
+def _transaction_metrics(row: DataFrame) -> DataFrame:
     return named_rows(
         row,
         [
@@ -245,3 +263,8 @@ def rate_version_profile(raw: DataFrame, rates: DataFrame) -> DataFrame:
 def profile_report(ops: DataFrame, raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Transaction and rate-version metrics together, ordered by name."""
     return transaction_profile(ops).unionByName(rate_version_profile(raw, rates)).orderBy("metric_name")
+
+
+def profile_from_stats(stats: DataFrame, raw: DataFrame, rates: DataFrame) -> DataFrame:
+    """The same report from key statistics."""
+    return transaction_profile_from_stats(stats).unionByName(rate_version_profile(raw, rates)).orderBy("metric_name")

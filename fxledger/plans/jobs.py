@@ -23,12 +23,16 @@ from fxledger.schemas import DELIVERY_COLUMNS, RATE_GRAIN
 from fxledger.sources.warehouse import Warehouse
 
 
+# Memory that the ids of a merge may take on every executor, each id counted with 40 bytes for its row.
+MOST_SENT_BYTES = 200_000_000
+
+
 # -- days whose mart rows are out of date ------------------------------------
 def on_days(column: str, days: Iterable[date | None]) -> Column:
     """Whether a date column has one of the given days; ``None`` stands for no date."""
     days = set(days)
-    found = F.col(column).isin([d for d in days if d is not None])
-    return F.coalesce(found, F.lit(None in days))
+    found, undated = F.col(column).isin([d for d in days if d is not None]), F.col(column).isNull()
+    return undated | found if None in days else ~undated & found
 
 
 def days_to_refresh(wh: Warehouse) -> set[date | None]:
@@ -107,19 +111,25 @@ def touched_days(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
     rows they replace (same non-blank operation id).
 
     The result is bounded by the calendar; it is collected to drive the
-    partition replacement.  Only two columns of the staged table are read,
-    and on a large staged table Spark's runtime Bloom filter (built from the
-    batch's ids) prunes staged rows before the semi-join's shuffle.
+    partition replacement.
     """
     own = batch_rows.select(calendar_day("transaction_dt").alias("d"))
-    ids = batch_rows.where(~is_blank("operation_id")).select("operation_id").distinct()
-    replaced = (
-        wh.staged_operations()
-        .select("operation_id", "transaction_dt")
-        .join(ids, "operation_id", "left_semi")
-        .select(calendar_day("transaction_dt").alias("d"))
-    )
-    return [r[0] for r in own.union(replaced).distinct().collect()]
+    ids = materialize(batch_rows.where(~is_blank("operation_id")).select("operation_id").distinct())
+    return [r[0] for r in own.union(days_of_ids(wh, ids)).distinct().collect()]
+
+
+def days_of_ids(wh: Warehouse, ids: DataFrame) -> DataFrame:
+    """Days of the staged rows that have one of the distinct ``ids(operation_id)``.
+
+    Ids of up to ``MOST_SENT_BYTES`` go to the staged rows, which are then
+    read in place: two columns, no shuffle.  More ids than that are joined by
+    a shuffle, before which Spark's runtime Bloom filter prunes staged rows.
+    """
+    size = ids.agg(F.coalesce(F.sum(F.octet_length("operation_id") + 40), F.lit(0))).first()[0]
+    if size <= MOST_SENT_BYTES:
+        ids = F.broadcast(ids)
+    staged = wh.table("staging_transactions").select("operation_id", F.col("transaction_date").alias("d"))
+    return staged.join(ids, "operation_id", "left_semi").select("d")
 
 
 def merge_batches(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
@@ -321,11 +331,28 @@ def seed_mart(wh: Warehouse, prior: DataFrame) -> None:
 
 
 # -- checks ------------------------------------------------------------------
+def operation_stats(wh: Warehouse) -> DataFrame:
+    """Key statistics of all staged operations, of which only days written since the last call are read.
+
+    The stored statistics name the version of the day they were taken from,
+    so they follow every job that writes staged days, stopped ones included.
+    """
+    versions = wh.partition_versions("staging_transactions")
+    taken = {r.day: r.version for r in wh.table("operation_stats").select("day", "version").distinct().collect()}
+    changed = {day for day in versions.keys() | taken.keys() if versions.get(day) != taken.get(day)}
+    if changed:
+        fresh = quality.operation_key_stats(wh.table("staging_transactions").where(on_days("transaction_date", changed)))
+        # An emptied day keeps one row without operations, which records its version.
+        of_day = wh.spark.createDataFrame([(d, v) for d, v in versions.items() if d in changed], "of_day date, version string")
+        fresh = of_day.join(fresh, F.col("day").eqNullSafe(F.col("of_day")), "left").withColumn("day", F.col("of_day")).drop("of_day")
+        kept = wh.table("operation_stats").where(~on_days("day", changed))
+        wh.replace("operation_stats", kept.unionByName(fresh).hint("rebalance"))
+    return wh.table("operation_stats").where("rows > 0").drop("version")
+
+
 def quality_suite(wh: Warehouse) -> DataFrame:
     """The six checks over the stored tables."""
-    return quality.quality_suite(
-        wh.staged_operations(), wh.table("staging_currency_rates_current"), wh.mart()
-    )
+    return quality.suite_from_stats(operation_stats(wh), wh.table("staging_currency_rates_current"), wh.mart())
 
 
 def stored_checks(wh: Warehouse) -> DataFrame:
@@ -362,7 +389,7 @@ def run_owed_days(wh: Warehouse, days: Iterable[date]) -> DataFrame:
     statistics are taken once and each run reads only its own day.
     """
     rebuild_current_rates(wh)
-    stats = materialize(quality.operation_key_stats(wh.staged_operations()))
+    stats = operation_stats(wh)
     done = {r.logical_date for r in wh.table("run_checks").select("logical_date").distinct().collect()}
     for day in sorted(set(days) - done):
         run_day(wh, day, stats)
@@ -383,8 +410,8 @@ def gated_build(wh: Warehouse, start=None, end=None) -> DataFrame:
 
 def profile(wh: Warehouse) -> DataFrame:
     """Profile the staged tables and store the metrics."""
-    report = quality.profile_report(
-        wh.staged_operations(),
+    report = quality.profile_from_stats(
+        operation_stats(wh),
         wh.table("staging_currencies"),
         wh.table("staging_currency_rates_current"),
     )

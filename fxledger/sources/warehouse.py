@@ -16,6 +16,8 @@ catalog under one database:
 * ``statement_reconciliation`` -- the partner bank's bookings against staged
   card purchases, and ``rejected_statements``, the records left out of it;
 * ``day_checks`` -- check counts per staged day, kept by the delivery stream;
+* ``operation_stats`` -- what the checks and the profile need of each staged
+  day, with the version of the day that it was taken from;
 * ``closing_ledger`` -- what each month-end closing booked;
 * ``run_checks`` -- check results of each scheduled day's run;
 * ``backfilled_months`` -- months that an unfinished backfill has done;
@@ -79,6 +81,11 @@ _DDL = {
         None,
     ),
     "day_checks": ("transaction_date DATE, missing_operation_ids BIGINT, negative_amounts BIGINT", None),
+    "operation_stats": (
+        "currency_code INT, day DATE, blank_id STRING, rows BIGINT, amount DECIMAL(28,4), "
+        "missing_ids BIGINT, keyed_ids BIGINT, negative BIGINT, version STRING",
+        None,
+    ),
     "closing_ledger": (
         "posting_month DATE, operation_month DATE, currency_code INT, operations BIGINT, "
         "amount_total DECIMAL(38,4), amount_usd_total DECIMAL(38,4)",
@@ -213,6 +220,22 @@ class Warehouse:
                 days.append(date.fromisoformat(value))
         return days
 
+    def partition_versions(self, table: str) -> dict[date | None, str]:
+        """A digest of the file names of each stored partition, which changes whenever the partition is written.
+
+        File names are never used twice, so it tells changed days from others
+        whichever job wrote them.  The names are those that planning any scan
+        of the table lists.
+        """
+        names: dict[str, list[str]] = {}
+        for path in self.table(table).inputFiles():
+            folder, name = path.rsplit("/", 2)[1:]
+            names.setdefault(folder.split("=", 1)[1], []).append(name)
+        return {
+            None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value): hashlib.sha1("/".join(sorted(files)).encode()).hexdigest()
+            for value, files in names.items()
+        }
+
     def row_count(self, table: str) -> int:
         """Rows of one of the four warehouse tables; other names are refused."""
         if table not in TABLE_NAMES:

@@ -15,6 +15,7 @@ from fxledger.config import RECOMMENDED_CONF
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="fxledger-tests-")
+    os.mkdir(os.path.join(scratch, "shared"))
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("fxledger-tests")

@@ -54,3 +54,17 @@ def test_window_refresh_reads_only_its_partitions(spark):
     read = scan[scan.index("ReadSchema: struct<"):].split(">")[0]
     assert read == "ReadSchema: struct<currency_code:int,amount:decimal(18,4),transaction_dt:timestamp_ntz"
     assert "2024-04-01" in text or "19814" in text
+
+
+def test_merges_find_replaced_rows_without_shuffling_staged_ids(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="plan-", dir=shared_dir(spark)))
+    jobs.merge_pending(wh, ops_df(spark))
+    ids = wh.staged_operations().where("transaction_dt < '2024-04-01'").select("operation_id").distinct()
+    found = jobs.days_of_ids(wh, jobs.materialize(ids))
+    text = plan(found)
+    assert "hashpartitioning" not in text and "BroadcastHashJoin" in text
+    assert "ReadSchema: struct<operation_id:string>" in text
+    days = {r.d for r in found.collect()}
+    assert days == {date(2024, 3, 31)}
+    monkeypatch.setattr(jobs, "MOST_SENT_BYTES", 0)
+    assert {r.d for r in jobs.days_of_ids(wh, ids).collect()} == days

@@ -4,6 +4,7 @@ backfill, emptied days, batch merging and schema migration."""
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 from datetime import date, datetime, timedelta
 
@@ -12,6 +13,7 @@ from fixtures import GOLDEN_OPS, op, ops_df, rate, rates_df
 from pyspark.sql import functions as F
 
 from fxledger.config import shared_dir
+from fxledger.operators import quality
 from fxledger.operators.quality import QualityGateError
 from fxledger.plans import jobs
 from fxledger.sources import warehouse
@@ -77,6 +79,12 @@ def test_merging_a_batch_again_adds_no_rows_without_id(spark):
         assert wh.staged_operations().where("operation_id is null").count() == 3
 
 
+def test_merging_only_undated_rows_keeps_the_staged_ones(spark):
+    wh = staged(spark, *weeks_of_operations())
+    assert jobs.merge_batches(wh, ops_df(spark, [correction("late", "1", None)])) == [None]
+    assert {r.operation_id for r in wh.staged_operations().where("transaction_dt is null").collect()} == {"undated", "late"}
+
+
 def test_a_run_stopped_after_any_write_is_completed_by_the_next(spark, monkeypatch):
     ops, rates = weeks_of_operations()
     ops = ops[:4]
@@ -435,3 +443,28 @@ def test_a_stopped_backfill_goes_on_at_the_first_open_month(spark, monkeypatch):
     assert (done, months) == ([1, 2], [1, 3])
     assert [r[2] for r in mart_set(wh)] == [9, 2, 3]
     assert wh.table("backfilled_months").count() == 0
+
+
+def test_stored_statistics_follow_random_merges(spark, monkeypatch):
+    """Checks and profile from stored days equal those of a full run, and only written days are read again."""
+    rng = random.Random(3)
+    wh = staged(spark, *weeks_of_operations())
+    jobs.build_mart(wh)
+    read = []
+    taken = quality.operation_key_stats
+    for batch in range(2, 7):
+        rows = [
+            correction(rng.choice(["id7-1", "id8-2", "new", None, "", "  "]), str(rng.randint(-3, 9)), rng.choice([None, datetime(2024, 2, rng.randint(1, 25))]), batch)
+            for _ in range(rng.randint(1, 4))
+        ]
+        jobs.operation_stats(wh)
+        days = set(jobs.merge_batches(wh, ops_df(spark, rows)))
+        with monkeypatch.context() as patch:
+            patch.setattr(quality, "operation_key_stats", lambda ops: read.append({r[0] for r in ops.select("transaction_date").distinct().collect()}) or taken(ops))
+            checks, profile = jobs.quality_suite(wh).collect(), jobs.profile(wh).collect()
+        assert len(read) == batch - 1 and read[-1] <= days
+        ops, rates = wh.staged_operations(), wh.table("staging_currency_rates_current")
+        assert checks == quality.quality_suite(ops, rates, wh.mart()).collect()
+        assert profile == quality.profile_report(ops, wh.table("staging_currencies"), rates).collect()
+    jobs.stage_operations(wh, ops_df(spark, []))
+    assert dict(map(tuple, jobs.profile(wh).collect()))["transactions.row_count"] == "0"
