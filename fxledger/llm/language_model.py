@@ -1,12 +1,14 @@
 """Log-probabilities of texts under a maximum-entropy language model.
 
 A token's probability is that of its class given the two tokens before it,
-times that of the token within its class.  Classes are predicted by a softmax
-over hashed features: the token before, the pair before, and the one before
-that alone (a skip).  Every task learns from its own texts by gradient steps,
-and the weights are averaged by how often each task saw a feature.  Within a
-class, tokens have the maximum-entropy solution without context, their
-relative frequency.
+times that of the token within its class given the same.  Both factors use the
+same hashed features: the token before, the pair before, and the one before
+that alone (a skip).  Classes are predicted by a softmax.  A class is then
+halved by frequency until one word is left, and each choice between two halves
+is a softmax of its own, so a word costs a few weights and not one for every
+word of its class.  Without evidence from its context a word has its relative
+frequency.  Every task learns from its own texts by gradient steps, and the
+weights are averaged by how often each task saw a feature.
 
 Frequent words are few enough to be known to every task.  The counts of all
 others, which grow with the corpus, stay in a table and are joined to the
@@ -33,6 +35,8 @@ HEAD = 1 << 16
 ALONE, BY_ENDING = 15, 16
 CLASSES = ALONE + BY_ENDING + 1
 FEATURES = 1 << 15
+# Weights of choices within classes: one for every few training tokens, as many as a worker can hold at most.
+FEWEST_CHOICES, MOST_CHOICES, TOKENS_PER_CHOICE = 1 << 16, 1 << 21, 8
 RATE = 0.5
 _TOGETHER = 1 << 14
 _DISTINCT = 200_000
@@ -55,31 +59,101 @@ class Vocabulary:
         by_ending = [ALONE + zlib.crc32(w[-2:]) % BY_ENDING if i >= ALONE else i for w, i in self.ranks.items()]
         self.classes = np.array([*by_ending, CLASSES - 1, CLASSES - 1], np.int64)
         totals = np.bincount(self.classes[:n], self.counts, CLASSES)
-        self.within = np.zeros(n + 2)
-        self.within[:n] = np.log10(self.counts / totals[self.classes[:n]])
+        self._halve_classes(n)
         self.logs = np.append(np.log10(self.counts + 1.0), [0.0, 0.0])
         totals[-1] = self.rare_tokens
-        self.bias = np.log((totals + 1) / (totals + 1).sum()).astype(np.float32)
+        totals = np.where((totals > 0) | (np.arange(CLASSES) == CLASSES - 1), totals + 1, 1e-30)  # no chance for classes without words
+        self.bias = np.log(totals / totals.sum()).astype(np.float32)
+
+    def _halve_classes(self, n: int) -> None:
+        """Each word's choices on the way from its class to itself.
+
+        A choice is named by the place where it splits the words, which are
+        sorted by class and frequency.
+        """
+        order = np.argsort(self.classes[:n], kind="stable")
+        ends = np.cumsum(np.bincount(self.classes[:n], minlength=CLASSES))
+        place, total = np.arange(n), np.concatenate(([0.0], np.cumsum(self.counts[order])))
+        high = ends[self.classes[order]]
+        low = np.concatenate(([0], ends))[self.classes[order]]
+        self.odds = np.zeros(n + 1, np.float32)
+        words, choices, sides = [], [], []
+        while len(place := place[high - low > 1]):
+            low, high = (x[high - low > 1] for x in (low, high))
+            split = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
+            self.odds[split] = np.log((total[high] - total[split]) / (total[split] - total[low]))
+            right = place >= split
+            words.append(order[place])
+            choices.append(split)
+            sides.append(right)
+            low, high = np.where(right, split, low), np.where(right, high, split)
+        of_word = np.concatenate([*words, np.zeros(0, np.int64)])
+        by_word = np.argsort(of_word, kind="stable")
+        self.choices = np.concatenate([*choices, np.zeros(0, np.int64)])[by_word].astype(np.uint64)
+        self.sides = np.concatenate([*sides, np.zeros(0, bool)])[by_word].astype(np.float32)
+        self.steps = np.bincount(of_word, minlength=n + 2)
+        self.first = np.cumsum(self.steps) - self.steps
+
+    def path(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All choices that lead to ``tokens``: index of the token, the choice, and its side (1 for the later half)."""
+        steps = self.steps[tokens]
+        token = np.repeat(np.arange(len(tokens)), steps)
+        at = np.arange(len(token)) + np.repeat(self.first[tokens] - np.cumsum(steps) + steps, steps)
+        return token, self.choices[at], self.sides[at]
 
     def tokens(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Ranks of all words and ends, two start marks before each text; rare words have the rank after the last."""
+        """Ranks of all words and ends, two start marks before each text.
+
+        Rare words have numbers of their own beyond those: they are predicted
+        as one class, but tell contexts apart.
+        """
         rare = len(self.ranks)
-        get = self.ranks.get
+        get, code = self.ranks.get, zlib.crc32
         found: list[int] = []
         for words in texts:
             found += (rare + 1, rare + 1)
-            found += [get(w, rare) for w in words]
+            found += [r if (r := get(w)) is not None else rare + 2 + code(w) for w in words]
             found.append(get(END, rare))
         return np.array(found, np.int64)
 
 
-def _features(tokens: np.ndarray) -> np.ndarray:
-    """Hashed features of each token but the first two, a row each."""
+def _contexts(tokens: np.ndarray) -> np.ndarray:
+    """Hashes of the three features of each token but the first two, a row each."""
     before, skipped = tokens[1:-1].astype(np.uint64), tokens[:-2].astype(np.uint64)
     one, two = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = np.stack([(before + np.uint64(1)) * one, (skipped + np.uint64(1)) * two, (before + np.uint64(1)) * two ^ (skipped + np.uint64(7)) * one])
     mixed ^= mixed >> np.uint64(29)
-    return ((mixed * one) >> np.uint64(64 - FEATURES.bit_length() + 1)).astype(np.int64)
+    return mixed * one
+
+
+def _features(contexts: np.ndarray) -> np.ndarray:
+    return (contexts >> np.uint64(64 - FEATURES.bit_length() + 1)).astype(np.int64)
+
+
+def _slots(contexts: np.ndarray, token: np.ndarray, choices: np.ndarray, size: int) -> np.ndarray:
+    """Where the weights of each choice under each feature of its token are, a row a feature."""
+    mixed = (contexts[:, token] ^ (choices + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(64 - size.bit_length() + 1)).astype(np.int64)
+
+
+def _log_within(known: Vocabulary, choices: np.ndarray, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each token within its class."""
+    token, choice, side = known.path(tokens)
+    lean = known.odds[choice.astype(np.int64)] + choices[_slots(contexts, token, choice, len(choices))].sum(0)
+    return np.bincount(token, -np.logaddexp(0, np.where(side > 0, -lean, lean)), len(tokens))
+
+
+def _learn_within(known: Vocabulary, choices: np.ndarray, seen: np.ndarray, contexts: np.ndarray, tokens: np.ndarray) -> None:
+    """One gradient step for the choices on the way to ``tokens``.
+
+    A weight's steps shrink with how often it was seen, so that all of a call together never exceed two.
+    """
+    token, choice, side = known.path(tokens)
+    slots = _slots(contexts, token, choice, len(choices))
+    slope = side - 1 / (1 + np.exp(-known.odds[choice.astype(np.int64)] - choices[slots].sum(0)))
+    for own in slots:
+        np.add.at(seen, own, np.float32(1))
+        np.add.at(choices, own, 2 * slope / (seen[own] + 3))
 
 
 def _log_classes(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -93,13 +167,12 @@ def _log_classes(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) ->
     return logits
 
 
-def _batches(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tokens to predict and their features, without start marks, in bounded pieces."""
-    start = tokens.max(initial=0)
+def _batches(tokens: np.ndarray, rare: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens to predict, rare ones as ``rare``, and the hashes of their features, without start marks, in bounded pieces."""
     for i in range(2, len(tokens), _TOGETHER):
         piece = tokens[i - 2 : i + _TOGETHER]
-        real = piece[2:] != start
-        yield piece[2:][real], _features(piece)[:, real]
+        real = piece[2:] != rare + 1
+        yield np.where(piece[2:] > rare, rare, piece[2:])[real], _contexts(piece)[:, real]
 
 
 def _learn(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, classes: np.ndarray, features: np.ndarray) -> None:
@@ -143,22 +216,27 @@ def most_frequent(counts: DataFrame) -> list[Row]:
     return counts.where(power >= least).orderBy(F.desc("n"), "word").limit(HEAD).collect()
 
 
-def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Class weights learnt from all of ``texts(text)``, averaged over the tasks in groups of bounded size."""
+def fit_weights(texts: DataFrame, vocabulary: Vocabulary, size: int = FEWEST_CHOICES) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of classes and of choices within them, ``size`` of the latter (a power of two).
+
+    They are learnt from all of ``texts(text)`` and averaged over the tasks in groups of bounded size.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, task = shared.value, None
         weights, seen = np.zeros((FEATURES, CLASSES), np.float32), np.zeros(FEATURES, np.float32)
+        choices, chosen = np.zeros((2, size), np.float32)
         for batch in batches:
             for i in range(0, batch.num_rows, 200):
                 piece = batch.slice(i, 200)
                 task = piece["task"][0].as_py()
-                for tokens, features in _batches(known.tokens([lowered_words(t) for t in piece["text"].to_pylist()])):
+                for tokens, contexts in _batches(known.tokens([lowered_words(t) for t in piece["text"].to_pylist()]), len(known.ranks)):
                     if len(tokens):
-                        _learn(weights, seen, known.bias, known.classes[tokens], features)
+                        _learn(weights, seen, known.bias, known.classes[tokens], _features(contexts))
+                        _learn_within(known, choices, chosen, contexts, tokens)
         if task is not None:
-            table = np.column_stack([weights * seen[:, None], seen])
+            table = np.concatenate([(weights * seen[:, None]).ravel(), seen, choices * chosen, chosen])
             parts = [p.tobytes() for p in np.split(table, _PARTS)]
             yield pa.RecordBatch.from_arrays([pa.array([task] * _PARTS), pa.array(range(_PARTS), pa.int32()), pa.array(parts)], names=["task", "part", "weights"])
 
@@ -169,11 +247,11 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     sums = texts.select(F.spark_partition_id().cast("long").alias("task"), F.col("text").cast("binary").alias("text")).mapInArrow(learn, _WEIGHTS)
     for _ in range(3):  # 64 tasks to a group, three times
         sums = sums.withColumn("task", F.floor(F.col("task") / 64)).groupBy("task", "part").applyInArrow(add, _WEIGHTS)
-    table = np.zeros((_PARTS, FEATURES // _PARTS, CLASSES + 1), np.float32)
+    table = np.zeros((_PARTS, (FEATURES * (CLASSES + 1) + 2 * size) // _PARTS), np.float32)
     for r in sums.collect():
-        table[r.part] += np.frombuffer(r.weights, np.float32).reshape(table.shape[1:])
-    table = table.reshape(FEATURES, CLASSES + 1)
-    return table[:, :-1] / np.maximum(table[:, -1:], 1)
+        table[r.part] += np.frombuffer(r.weights, np.float32)
+    weights, seen, choices, chosen = np.split(table.ravel(), np.cumsum([FEATURES * CLASSES, FEATURES, size]))
+    return weights.reshape(FEATURES, CLASSES) / np.maximum(seen, 1)[:, None], choices / np.maximum(chosen, 1)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -191,19 +269,21 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     frequent = np.array([r.n for r in head], float)
     rare_tokens, rare_words = n - int(frequent.sum()), v - len(head)
     vocabulary = Vocabulary({bytes(r.word): i for i, r in enumerate(head)}, frequent, rare_tokens)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, fit_weights(learnt, vocabulary)))
+    size = min(max(1 << (n // TOKENS_PER_CHOICE).bit_length(), FEWEST_CHOICES), MOST_CHOICES)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, *fit_weights(learnt, vocabulary, size)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weights = shared.value
+        known, weights, choices = shared.value
         rare = len(known.ranks)
         for batch in (whole.slice(i, 200) for whole in batches for i in range(0, whole.num_rows, 200)):
             texts = [lowered_words(t) for t in batch["text"].to_pylist()]
             tokens = known.tokens(texts)
             chances = [np.zeros(0)]
-            for predicted, features in _batches(tokens):
-                of_class = _log_classes(weights, known.bias, features)[np.arange(len(predicted)), known.classes[predicted]]
-                chances.append(of_class / math.log(10) + known.within[predicted])
+            for predicted, contexts in _batches(tokens, rare):
+                of_class = _log_classes(weights, known.bias, _features(contexts))[np.arange(len(predicted)), known.classes[predicted]]
+                chances.append((of_class + _log_within(known, choices, contexts, predicted)) / math.log(10))
             real = tokens[tokens != rare + 1]
+            real = np.where(real > rare, rare, real)
             sizes = np.array([len(t) + 1 for t in texts])
             first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
             each = (np.add.reduceat(x, first) for x in ((real < rare).astype(np.int64), known.logs[real], np.concatenate(chances)))

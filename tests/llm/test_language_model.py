@@ -5,10 +5,11 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from fxledger.llm import language_model
-from fxledger.llm.language_model import scored_documents
+from fxledger.llm.language_model import Vocabulary, scored_documents
 
 
 def made_up():
@@ -40,3 +41,38 @@ def test_counts_are_exact_and_the_model_is_better(spark, corpus, monkeypatch, he
 
 def test_no_documents(spark, corpus):
     assert scored_documents(spark, corpus([])).count() == 0
+
+
+def trained(lines, words):
+    """A vocabulary of made-up words and weights learnt from sequences of them."""
+    counts = Counter(w for line in lines for w in (*line, b""))
+    known = Vocabulary({w: i for i, w in enumerate(words)}, np.array([counts[w] for w in words], float), 3)
+    weights, seen = np.zeros((language_model.FEATURES, language_model.CLASSES), np.float32), np.zeros(language_model.FEATURES, np.float32)
+    choices, chosen = np.zeros((2, 1 << 16), np.float32)
+    for _ in range(20):
+        for tokens, contexts in language_model._batches(known.tokens(lines), len(words)):
+            language_model._learn(weights, seen, known.bias, known.classes[tokens], language_model._features(contexts))
+            language_model._learn_within(known, choices, chosen, contexts, tokens)
+    return known, weights, choices
+
+
+def test_chances_sum_to_one_and_context_orders_words_of_one_class():
+    common = [b"", *(b"c%d" % i for i in range(20))]
+    pair = [b"north-xy", b"south-xy", b"east-xy", b"west-xy"]  # one ending, so one class
+    rng = random.Random(1)
+    lines = [[rng.choice(common[1:]) for _ in range(9)] + [b"cold", pair[rng.random() < 0.1], b"warm", pair[rng.random() < 0.9], *pair[2:]] for _ in range(300)]
+    words = [*common, b"cold", b"warm", *pair]
+    known, weights, choices = trained(lines, words)
+    assert len({known.classes[words.index(w)] for w in pair}) == 1
+
+    def chances(before):
+        contexts = np.repeat(language_model._contexts(known.tokens([before])[-3:]), len(words), 1)
+        every = np.arange(len(words))
+        of_class = np.exp(language_model._log_classes(weights, known.bias, language_model._features(contexts)))
+        found = of_class[every, known.classes[every]] * np.exp(language_model._log_within(known, choices, contexts, every))
+        assert found.sum() + of_class[0, -1] == pytest.approx(1, abs=1e-4)
+        return dict(zip(words, found))
+
+    cold, warm = chances([b"c3", b"cold"]), chances([pair[0], b"warm"])
+    assert cold[pair[0]] > 3 * cold[pair[1]] and warm[pair[1]] > 3 * warm[pair[0]]
+    chances([b"never", b"seen"])
