@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions.columns import calendar_day, is_blank
 from fxledger.operators import quality
+from fxledger.operators.history import VERSION_VALUES
 from fxledger.operators.mart import daily_mart, mart_from_sums
 from fxledger.operators.sizing import materialize
 from fxledger.plans.common import (
@@ -394,18 +395,22 @@ from payment_ops
 
 
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids delivered more than once: rows, distinct deliveries, distinct versions."""
+    """Ids delivered more than once: rows, distinct deliveries, distinct versions.
+
+    Rows are first grouped by id and version, with the set of their load
+    times, and then by id.  Two distinct counts in one step would shuffle
+    every row three times.
+    """
     ops = tables.payment_ops(spark, data_dir).where(~is_blank("operation_id"))
-    version = F.struct(
-        "account_number_from", "currency_code", "country", "status",
-        "transaction_type", "amount", "transaction_dt",
+    versions = ops.groupBy("operation_id", *VERSION_VALUES).agg(
+        F.count(F.lit(1)).alias("rows"), F.sort_array(F.collect_set("loaded_at")).alias("times")
     )
     return (
-        ops.groupBy("operation_id")
+        versions.groupBy("operation_id")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("loaded_at").alias("deliveries"),
-            F.count_distinct(version).alias("versions"),
+            F.sum("rows").alias("rows"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("times")))).cast("bigint").alias("deliveries"),
+            F.count(F.lit(1)).alias("versions"),
         )
         .where(F.col("rows") > 1)
     )

@@ -4,15 +4,16 @@ size-checked broadcast of the current rates."""
 from __future__ import annotations
 
 import tempfile
-from datetime import date
+from datetime import date, datetime
 
 from data_folders import data_dir
 from pyspark.sql import functions as F
-from fixtures import ops_df, rates_df
+from fixtures import op, ops_df, rates_df
 
 from fxledger.config import shared_dir
 from fxledger.operators.versions import latest_rates
-from fxledger.plans import jobs, marts
+from fxledger.plans import checks, jobs, marts
+from fxledger.sources import tables
 from fxledger.sources.warehouse import Warehouse
 
 
@@ -68,3 +69,16 @@ def test_merges_find_replaced_rows_without_shuffling_staged_ids(spark, monkeypat
     assert days == {date(2024, 3, 31)}
     monkeypatch.setattr(jobs, "MOST_SENT_BYTES", 0)
     assert {r.d for r in jobs.days_of_ids(wh, ids).collect()} == days
+
+
+def test_repeated_deliveries_are_counted_without_repeating_rows(spark, tmp_path):
+    noon, later = datetime(2024, 3, 31, 12), datetime(2024, 4, 9)
+    row = ("a", None, 840, "DE", "done", "fee")
+    ops = [
+        op(*row, "1", noon), op(*row, "1", noon), op(*row, "2", noon), op(*row, "1", noon, 2, later),
+        op("once", *row[1:], "1", noon), op(" ", *row[1:], "1", noon), op(" ", *row[1:], "1", noon),
+    ]
+    ops_df(spark, ops).write.parquet(tables.table_path(str(tmp_path), "payment_ops"))
+    found = checks.repeated_deliveries(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [("a", 4, 2, 2)]
+    assert "Expand" not in plan(found)
