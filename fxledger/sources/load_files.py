@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxledger.functions.columns import is_blank
-from fxledger.operators.sizing import materialize
 from fxledger.schemas import MART_COLUMNS, OPERATION_COLUMNS, RATE_COLUMNS, TEXT_WIDTHS
 from fxledger.sources.warehouse import Warehouse
 
@@ -55,18 +54,22 @@ def refused() -> Column:
 
 
 def _write(records: DataFrame, header: str, folder: str) -> None:
-    """Every task writes one file, so the first record of a task carries the header."""
-    if records.isEmpty():
-        records = records.sparkSession.createDataFrame([(header,)], "record string").coalesce(1)
-    else:
-        first = F.monotonically_increasing_id() % ROWS_PER_TASK == 0
-        records = records.select(F.when(first, F.concat(F.lit(header + "\n"), "record")).otherwise(F.col("record")))
-    records.write.option("maxRecordsPerFile", 0).text(folder)
+    """Every task writes one file, so the first record of a task carries the header.
+
+    The first task writes the header alone: it is the only one that leaves a
+    file when it has no records.
+    """
+    first = F.monotonically_increasing_id() % ROWS_PER_TASK == 0
+    with_header = records.select(F.when(first, F.concat(F.lit(header + "\n"), "record")).otherwise(F.col("record")))
+    alone = records.sparkSession.range(0, 1, 1, 1).select(F.lit(header))
+    alone.unionAll(with_header).write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def write_load_files(wh: Warehouse) -> DataFrame:
     """Write the load files of staging and mart; returns their records as (table_name, record).
 
+    The records are taken from the warehouse's tables whenever they are read.
+
     All folders are new and replace the earlier ones in one step:
     :func:`load_folders` names those that hold.
     """
@@ -77,7 +80,7 @@ def write_load_files(wh: Warehouse) -> DataFrame:
         if table == "staging_transactions":
             parts = {name: rows.where(~refused()), SET_ASIDE: rows.where(refused())}
         for target, part in parts.items():
-            records = materialize(csv_records(part.select(*columns)))
+            records = csv_records(part.select(*columns))
             folders[f"load_files/{target}"] = folder = wh.versions.new_folder("load_files")
             _write(records, ",".join(columns), folder)
             if target != SET_ASIDE:

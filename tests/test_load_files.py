@@ -32,6 +32,7 @@ def test_files_hold_headers_and_exact_fields(spark):
     refused = [op("  ", "a", 978, "FR", "done", "fee", "1", NOON), op("long", "a", 978, "FR", "s" * 33, "fee", "1", NOON)]
     jobs.stage_feeds(wh, ops_df(spark, ops + refused), rates_df(spark))
     records = write_load_files(wh)
+    assert not any("materialized" in path for path in records.inputFiles())
     assert records.count() == len(odd) + 5 + records.where("table_name = 'staging.currency_rates_current'").count()
     folders = load_folders(wh)
     assert set(folders) == {*PUBLISHED, SET_ASIDE}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fixtures import op, ops_df, rates_df
 
 from fxledger.config import shared_dir
-from fxledger.operators.versions import latest_rates
+from fxledger.operators.versions import current_operations, latest_rates
 from fxledger.plans import checks, jobs, marts
 from fxledger.sources import tables
 from fxledger.sources.warehouse import Warehouse
@@ -71,6 +71,11 @@ def test_merges_find_replaced_rows_without_shuffling_staged_ids(spark, monkeypat
     assert {r.d for r in jobs.days_of_ids(wh, ids).collect()} == days
 
 
+def test_merging_deliveries_shuffles_each_column_once(spark):
+    text = plan(current_operations(ops_df(spark)))
+    assert "partial_max(struct" in text and "max_by" not in text
+
+
 def test_repeated_deliveries_are_counted_without_repeating_rows(spark, tmp_path):
     noon, later = datetime(2024, 3, 31, 12), datetime(2024, 4, 9)
     row = ("a", None, 840, "DE", "done", "fee")
