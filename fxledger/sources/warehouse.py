@@ -44,7 +44,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.operators.sizing import materialize
 from fxledger.sources.table_versions import TableVersions
 
 _DDL = {
@@ -317,8 +316,9 @@ class Warehouse:
         are rewritten by a dynamic partition overwrite: for a monthly table,
         the stored rows of the other days of each touched month are carried
         over.  Touched partitions left without rows are emptied.  Rerunning
-        gives the same table.  The new content is materialised first, which
-        also allows it to be derived from the table it replaces.
+        gives the same table.  The rows may be derived from the table they
+        replace: a dynamic overwrite exchanges partitions only when all of its
+        rows are written, so nothing is copied elsewhere first.
         """
         self._follow()
         _, partition = _DDL[table]
@@ -340,15 +340,18 @@ class Warehouse:
                 ~F.col(day_col).isin([d for d in days if d is not None])
             )
             content = content.unionByName(kept)
-        content = materialize(content.hint("rebalance", partition))
-        present = content.select(day_col, partition).distinct().collect()
-        outside = {r[0] for r in present} - days
-        if check and table not in _MONTHLY and outside:
-            raise ValueError(f"rows fall outside the replaced days: {list(outside)[:5]}")
-        filled = {r[1] for r in present}
-        content.write.insertInto(self.name(table), overwrite=True)
-        for part in (parts & stored_parts) - filled:
-            self.clear_day(table, part)
+        elif check:
+            day = F.col(day_col)
+            inside = F.when(day.isNull(), F.lit(None in days)).otherwise(day.isin([d for d in days if d is not None]))
+            refusal = F.concat(F.lit("rows fall outside the replaced days: "), F.coalesce(day.cast("string"), F.lit("no day")))
+            content = content.withColumn(day_col, F.when(inside, day).otherwise(F.raise_error(refusal).cast("date")))
+        before = self.partition_versions(table)
+        content.hint("rebalance", partition).write.insertInto(self.name(table), overwrite=True)
+        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        after = self.partition_versions(table)
+        for part in parts & stored_parts:
+            if before.get(part) == after.get(part):
+                self.clear_day(table, part)
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     def add_columns(self, table: str, columns: dict[str, str]) -> list[str]:

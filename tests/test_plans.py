@@ -6,11 +6,13 @@ from __future__ import annotations
 import tempfile
 from datetime import date, datetime
 
+import pytest
 from data_folders import data_dir
 from pyspark.sql import functions as F
 from fixtures import op, ops_df, rates_df
 
 from fxledger.config import shared_dir
+from fxledger.operators import sizing
 from fxledger.operators.versions import current_operations, latest_rates
 from fxledger.plans import checks, jobs, marts
 from fxledger.sources import tables
@@ -87,3 +89,17 @@ def test_repeated_deliveries_are_counted_without_repeating_rows(spark, tmp_path)
     found = checks.repeated_deliveries(spark, str(tmp_path))
     assert [tuple(r) for r in found.collect()] == [("a", 4, 2, 2)]
     assert "Expand" not in plan(found)
+
+
+def test_replaced_days_are_written_once(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="plan-", dir=shared_dir(spark)))
+    jobs.merge_pending(wh, ops_df(spark))
+    copies, new_run_dir = [], sizing.new_run_dir
+    monkeypatch.setattr(sizing, "new_run_dir", lambda *of: copies.append(of) or new_run_dir(*of))
+    day = date(2024, 3, 31)
+    kept = wh.table("staging_transactions").where(F.col("transaction_date") == day)
+    wh.replace_days("staging_transactions", kept.where("currency_code = 826"), [day, date(2024, 4, 1)])
+    assert {r.operation_id for r in wh.staged_operations().collect()} == {"pay-18", "pay-19"}
+    with pytest.raises(Exception, match="rows fall outside the replaced days: 2024-03-31"):
+        wh.replace_days("staging_transactions", kept, [date(2024, 4, 1), None, day.replace(day=1)])
+    assert wh.staged_operations().count() == 2 and not copies
