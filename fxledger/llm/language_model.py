@@ -38,6 +38,7 @@ FEATURES = 1 << 15
 # Weights of choices within classes: one for every few training tokens, as many as a worker can hold at most.
 FEWEST_CHOICES, MOST_CHOICES, TOKENS_PER_CHOICE = 1 << 16, 1 << 21, 8
 RATE = 0.5
+LARGEST = 80  # of a logit: e to this, times all classes, is still a float32
 _TOGETHER = 1 << 14
 _DISTINCT = 200_000
 _PARTS = 32
@@ -46,6 +47,13 @@ _WEIGHTS = "task long, part int, weights binary"
 _SCORED = "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, counts double, model double, rare array<struct<word:binary,n:int>>"
 
 
+class _Numbers(dict):
+    """Ranks of frequent words; any other word has a number of its own beyond them and the two marks."""
+
+    def __missing__(self, word: bytes) -> int:
+        return len(self) + 2 + zlib.crc32(word)
+
+
 @dataclass
 class Vocabulary:
     """Frequent words by rank, with their counts; rare ones share the last class."""
@@ -56,6 +64,7 @@ class Vocabulary:
 
     def __post_init__(self) -> None:
         n = len(self.ranks)
+        self.numbers = _Numbers(self.ranks)
         by_ending = [ALONE + zlib.crc32(w[-2:]) % BY_ENDING if i >= ALONE else i for w, i in self.ranks.items()]
         self.classes = np.array([*by_ending, CLASSES - 1, CLASSES - 1], np.int64)
         totals = np.bincount(self.classes[:n], self.counts, CLASSES)
@@ -108,12 +117,12 @@ class Vocabulary:
         as one class, but tell contexts apart.
         """
         rare = len(self.ranks)
-        get, code = self.ranks.get, zlib.crc32
+        number, end = self.numbers.__getitem__, self.ranks.get(END, rare)
         found: list[int] = []
         for words in texts:
             found += (rare + 1, rare + 1)
-            found += [r if (r := get(w)) is not None else rare + 2 + code(w) for w in words]
-            found.append(get(END, rare))
+            found += map(number, words)
+            found.append(end)
         return np.array(found, np.int64)
 
 
@@ -127,20 +136,31 @@ def _contexts(tokens: np.ndarray) -> np.ndarray:
 
 
 def _features(contexts: np.ndarray) -> np.ndarray:
-    return (contexts >> np.uint64(64 - FEATURES.bit_length() + 1)).astype(np.int64)
+    return (contexts >> np.uint64(64 - FEATURES.bit_length() + 1)).view(np.int64)
 
 
 def _slots(contexts: np.ndarray, token: np.ndarray, choices: np.ndarray, size: int) -> np.ndarray:
     """Where the weights of each choice under each feature of its token are, a row a feature."""
-    mixed = (contexts[:, token] ^ (choices + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - size.bit_length() + 1)).astype(np.int64)
+    mixed = contexts.take(token, 1)
+    mixed ^= (choices + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    mixed *= np.uint64(0x9E3779B97F4A7C15)
+    mixed >>= np.uint64(64 - size.bit_length() + 1)
+    return mixed.view(np.int64)
+
+
+def _leans(known: Vocabulary, weights: np.ndarray, slots: np.ndarray, choice: np.ndarray) -> np.ndarray:
+    """Log-odds of the later half at each choice, within what float32 can raise e to."""
+    lean = known.odds.take(choice.view(np.int64))
+    for own in slots:
+        lean += weights.take(own)
+    return np.clip(lean, -LARGEST, LARGEST, out=lean)
 
 
 def _log_within(known: Vocabulary, choices: np.ndarray, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Natural log-probability of each token within its class."""
     token, choice, side = known.path(tokens)
-    lean = known.odds[choice.astype(np.int64)] + choices[_slots(contexts, token, choice, len(choices))].sum(0)
-    return np.bincount(token, -np.logaddexp(0, np.where(side > 0, -lean, lean)), len(tokens))
+    lean = _leans(known, choices, _slots(contexts, token, choice, len(choices)), choice)
+    return -np.bincount(token, np.log1p(np.exp(lean * (1 - 2 * side))), len(tokens))
 
 
 def _learn_within(known: Vocabulary, choices: np.ndarray, seen: np.ndarray, contexts: np.ndarray, tokens: np.ndarray) -> None:
@@ -150,23 +170,34 @@ def _learn_within(known: Vocabulary, choices: np.ndarray, seen: np.ndarray, cont
     """
     token, choice, side = known.path(tokens)
     slots = _slots(contexts, token, choice, len(choices))
-    slope = side - 1 / (1 + np.exp(-known.odds[choice.astype(np.int64)] - choices[slots].sum(0)))
+    slope = 2 * (side - 1 / (1 + np.exp(-_leans(known, choices, slots, choice))))
     for own in slots:
         np.add.at(seen, own, np.float32(1))
-        np.add.at(choices, own, 2 * slope / (seen[own] + 3))
+        np.add.at(choices, own, slope / (seen.take(own) + 3))
 
 
 def _log_classes(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Natural log-probabilities of all classes for each token."""
-    logits = weights[features[0]]
+    logits = weights.take(features[0], 0)
     for f in features[1:]:
-        logits += weights[f]
+        logits += weights.take(f, 0)
     logits += bias
-    logits -= logits.max(1, keepdims=True)
+    np.clip(logits, -LARGEST, LARGEST, out=logits)
     logits -= np.log(np.exp(logits).sum(1, keepdims=True))
     return logits
 
 
+def _sums(rows: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Sums of runs of ``rows``, of which each starts at ``first`` and has ``n`` rows: short runs row by row, all at once."""
+    sums, longer = rows.take(first, 0), np.flatnonzero(n > 1)
+    for k in range(1, 9):
+        sums[longer] += rows.take(first[longer] + k, 0)
+        longer = longer[n[longer] > k + 1]
+    for i in longer:
+        sums[i] += rows[first[i] + 9 : first[i] + n[i]].sum(0)
+    return sums
+
+
 def _batches(tokens: np.ndarray, rare: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Tokens to predict, rare ones as ``rare``, and the hashes of their features, without start marks, in bounded pieces."""
     for i in range(2, len(tokens), _TOGETHER):
@@ -185,7 +216,7 @@ def _learn(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, classes: np.
         first = np.flatnonzero(np.diff(ordered, prepend=-1))
         own, n = ordered[first], np.diff(first, append=len(f))
         seen[own] += n
-        weights[own] += np.clip(np.add.reduceat(slope[order], first) * (RATE / np.sqrt(seen[own]))[:, None], -1, 1)
+        weights[own] += np.clip(_sums(slope.take(order, 0), first, n) * (RATE / np.sqrt(seen[own]))[:, None], -1, 1)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -254,6 +285,18 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary, size: int = FEWEST_CHO
     return weights.reshape(FEATURES, CLASSES) / np.maximum(seen, 1)[:, None], choices / np.maximum(chosen, 1)
 
 
+def _rare_words(known: Vocabulary, texts: list[list[bytes]]) -> pa.Array:
+    """The words of each text that are not frequent, with how often it has them."""
+    words, times, ends = [], [], [0]
+    for text in texts:
+        found = Counter([w for w in (*text, END) if w not in known.ranks])
+        words += found
+        times += found.values()
+        ends.append(len(words))
+    rare = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int32())], names=["word", "n"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Each row of ``docs(doc_id, text)`` with its log10 probability under a model of the rows not held out.
 
@@ -287,9 +330,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             sizes = np.array([len(t) + 1 for t in texts])
             first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
             each = (np.add.reduceat(x, first) for x in ((real < rare).astype(np.int64), known.logs[real], np.concatenate(chances)))
-            unknown = [[{"word": w, "n": k} for w, k in Counter(w for w in (*t, END) if w not in known.ranks).items()] for t in texts]
             arrays = [batch["row"], batch["doc_id"], batch["held_out"], pa.array(sizes), *map(pa.array, each)]
-            arrays.append(pa.array(unknown, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())]))))
+            arrays.append(_rare_words(known, texts))
             yield pa.RecordBatch.from_arrays(arrays, names=["row", "doc_id", "held_out", "n_tokens", "n_frequent", "counts", "model", "rare"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "held_out", F.col("text").cast("binary").alias("text"))

@@ -76,3 +76,22 @@ def test_chances_sum_to_one_and_context_orders_words_of_one_class():
     cold, warm = chances([b"c3", b"cold"]), chances([pair[0], b"warm"])
     assert cold[pair[0]] > 3 * cold[pair[1]] and warm[pair[1]] > 3 * warm[pair[0]]
     chances([b"never", b"seen"])
+
+
+def test_runs_of_any_length_are_summed_whole():
+    lengths = np.array([1, 2, 9, 10, 11, 1, 40])
+    rows = np.random.default_rng(3).normal(size=(lengths.sum(), 5)).astype(np.float32)
+    first = np.cumsum(lengths) - lengths
+    assert np.allclose(language_model._sums(rows, first, lengths), np.add.reduceat(rows, first), atol=1e-5)
+
+
+def test_extreme_weights_give_finite_chances():
+    words = [b"", *(b"w%d" % i for i in range(40))]
+    known = Vocabulary({w: i for i, w in enumerate(words)}, np.ones(len(words)), 1)
+    tokens = np.arange(len(words))
+    contexts = np.repeat(language_model._contexts(known.tokens([[b"w1"]])[-3:]), len(words), 1)
+    for weight in (-1e4, 1e4):
+        choices = np.full(1 << 16, weight, np.float32)
+        weights = np.full((language_model.FEATURES, language_model.CLASSES), weight, np.float32)
+        assert np.isfinite(language_model._log_within(known, choices, contexts, tokens)).all()
+        assert np.isfinite(language_model._log_classes(weights, known.bias, language_model._features(contexts))).all()
