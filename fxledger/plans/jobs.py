@@ -23,8 +23,9 @@ from fxledger.schemas import DELIVERY_COLUMNS, RATE_GRAIN
 from fxledger.sources.warehouse import Warehouse
 
 
-# Memory that the ids of a merge may take on every executor, each id counted with 40 bytes for its row.
+# Memory that the ids of a merge may take on every executor, each counted with the bytes of a hashed number and its row.
 MOST_SENT_BYTES = 200_000_000
+_SENT_BYTES = 60
 
 
 # -- days whose mart rows are out of date ------------------------------------
@@ -106,30 +107,35 @@ def changed_rate_days(stored: DataFrame, rates: DataFrame) -> set[date]:
     return {r.date_update for r in changed.select("date_update").distinct().collect()}
 
 
-def touched_days(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
-    """Days a set of new rows affects: their own days and the days of staged
-    rows they replace (same non-blank operation id).
+def touched_days(wh: Warehouse, batch_rows: DataFrame) -> tuple[list[date | None], DataFrame]:
+    """Days a set of new rows affects, and the hashed ids that more than one row has.
 
-    The result is bounded by the calendar; it is collected to drive the
-    partition replacement.
+    The days are those of the new rows and of the staged rows they replace
+    (same non-blank operation id).  They are bounded by the calendar, and
+    collected to drive the partition replacement.  An id is listed when it was
+    delivered twice or is staged already.
     """
     own = batch_rows.select(calendar_day("transaction_dt").alias("d"))
-    ids = materialize(batch_rows.where(~is_blank("operation_id")).select("operation_id").distinct())
-    return [r[0] for r in own.union(days_of_ids(wh, ids)).distinct().collect()]
+    delivered = batch_rows.where(~is_blank("operation_id")).groupBy("operation_id")
+    ids = materialize(delivered.agg((F.count(F.lit(1)) > 1).alias("twice")))
+    staged = materialize(days_of_ids(wh, ids))
+    shared = staged.select("id").union(ids.where("twice").select(F.xxhash64("operation_id"))).distinct()
+    return [r[0] for r in own.union(staged.select("d")).distinct().collect()], materialize(shared)
 
 
 def days_of_ids(wh: Warehouse, ids: DataFrame) -> DataFrame:
-    """Days of the staged rows that have one of the distinct ``ids(operation_id)``.
+    """Hashed id and day, ``(id, d)``, of the staged rows that have one of the distinct ``ids(operation_id)``.
 
     Ids of up to ``MOST_SENT_BYTES`` go to the staged rows, which are then
     read in place: two columns, no shuffle.  More ids than that are joined by
-    a shuffle, before which Spark's runtime Bloom filter prunes staged rows.
+    a shuffle of hashed ids.  Two ids with one hash only add a row.
     """
-    size = ids.agg(F.coalesce(F.sum(F.octet_length("operation_id") + 40), F.lit(0))).first()[0]
-    if size <= MOST_SENT_BYTES:
-        ids = F.broadcast(ids)
-    staged = wh.table("staging_transactions").select("operation_id", F.col("transaction_date").alias("d"))
-    return staged.join(ids, "operation_id", "left_semi").select("d")
+    hashed_id = F.xxhash64("operation_id").alias("id")
+    hashed = ids.select(hashed_id)
+    if ids.count() * _SENT_BYTES <= MOST_SENT_BYTES:
+        hashed = F.broadcast(hashed)
+    staged = wh.table("staging_transactions").where(~is_blank("operation_id")).select(hashed_id, F.col("transaction_date").alias("d"))
+    return staged.join(hashed, "id", "left_semi")
 
 
 def merge_batches(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
@@ -138,7 +144,9 @@ def merge_batches(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
     Later ``loaded_at`` replaces earlier for the same non-blank id; rows
     without an id are inserted as new rows.  Only the touched day partitions
     are rewritten (copy-on-write at day granularity), and merging the same
-    batch again changes nothing.
+    batch again changes nothing.  Only rows that share their id with another
+    are brought together by it; other staged rows of those days are copied
+    without a shuffle.
 
     The touched days are noted for the mart's next refresh before anything
     changes, and the batches are recorded as processed last, so a merge that
@@ -154,14 +162,21 @@ def merge_batches(wh: Warehouse, batch_rows: DataFrame) -> list[date | None]:
         _note_days(wh, days)
         wh.append("processed_batches", batch_rows.select("batch_id", "loaded_at").distinct())
         return days
-    days = touched_days(wh, batch_rows)
+    days, shared = touched_days(wh, batch_rows)
     _note_days(wh, days)
     affected = wh.table("staging_transactions").where(on_days("transaction_date", days)).select(*DELIVERY_COLUMNS)
-    # Rows without an id that an interrupted merge of these batches has staged already are not added again.
     blank = is_blank("operation_id")
-    others = affected.where(blank).exceptAll(batch_rows.where(blank))
-    merged = current_operations(affected.where(~blank).unionByName(others).unionByName(batch_rows))
-    wh.replace_days("staging_transactions", _with_partition(merged), days)
+    # Rows without an id that an interrupted merge of these batches has staged already are not added again.
+    nameless = affected.where(blank).exceptAll(batch_rows.where(blank)).unionByName(batch_rows.where(blank))
+    if shared.count() * _SENT_BYTES <= MOST_SENT_BYTES:
+        shared = F.broadcast(shared)
+
+    def named(rows: DataFrame, how: str) -> DataFrame:
+        return rows.where(~blank).join(shared, F.xxhash64("operation_id") == shared["id"], how)
+
+    merged = current_operations(named(affected, "left_semi").unionByName(named(batch_rows, "left_semi")))
+    changed = merged.unionByName(named(batch_rows, "left_anti")).unionByName(nameless)
+    wh.replace_days("staging_transactions", _with_partition(changed), days, kept=_with_partition(named(affected, "left_anti")))
     wh.append("processed_batches", batch_rows.select("batch_id", "loaded_at").distinct())
     return days
 

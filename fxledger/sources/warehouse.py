@@ -41,7 +41,7 @@ import hashlib
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.sources.table_versions import TableVersions
@@ -114,8 +114,18 @@ TABLE_NAMES = (
 )
 
 
+# Ids and account numbers are long strings of few different characters, which this stores in about half the space.
+COMPRESSION = "zstd"
+
 # An appended table with more files than this is written anew, in files of Spark's advisory partition size.
 MOST_APPENDED_FILES = 50
+# Rows kept in a replaced partition stay in as many files as they were in, unless these are more.
+MOST_KEPT_FILES = 20
+
+
+def _is_any(day: Column, days: set[date | None]) -> Column:
+    """Whether ``day`` is one of ``days``, where ``None`` stands for no date; never NULL."""
+    return F.when(day.isNull(), F.lit(None in days)).otherwise(day.isin([d for d in days if d is not None]))
 
 
 class Warehouse:
@@ -146,7 +156,7 @@ class Warehouse:
 
     def _create(self, table: str, columns: str) -> None:
         _, partition = _DDL[table]
-        options = "OPTIONS (partitionOverwriteMode 'dynamic') " if partition else ""
+        options = f"OPTIONS (compression '{COMPRESSION}'{", partitionOverwriteMode 'dynamic'" if partition else ''}) "
         partitioned = f"PARTITIONED BY ({partition}) " if partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet "
@@ -226,14 +236,15 @@ class Warehouse:
         whichever job wrote them.  The names are those that planning any scan
         of the table lists.
         """
-        names: dict[str, list[str]] = {}
+        return {part: hashlib.sha1("/".join(sorted(files)).encode()).hexdigest() for part, files in self._partition_files(table).items()}
+
+    def _partition_files(self, table: str) -> dict[date | None, list[str]]:
+        names: dict[date | None, list[str]] = {}
         for path in self.table(table).inputFiles():
             folder, name = path.rsplit("/", 2)[1:]
-            names.setdefault(folder.split("=", 1)[1], []).append(name)
-        return {
-            None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value): hashlib.sha1("/".join(sorted(files)).encode()).hexdigest()
-            for value, files in names.items()
-        }
+            value = folder.split("=", 1)[1]
+            names.setdefault(None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value), []).append(name)
+        return names
 
     def row_count(self, table: str) -> int:
         """Rows of one of the four warehouse tables; other names are refused."""
@@ -260,7 +271,7 @@ class Warehouse:
                 rows = self.with_partition_column(table, rows).hint("rebalance", partition)
             typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.table(table).schema.fields]
             folders[table] = self.versions.new_folder(table)
-            writer = rows.select(*typed).write
+            writer = rows.select(*typed).write.option("compression", COMPRESSION)
             (writer.partitionBy(partition) if partition else writer).parquet(folders[table])
         replaced = {self._folder(table) for table in contents}
         self._number, self._folders = self.versions.switch(folders)
@@ -308,9 +319,9 @@ class Warehouse:
         return rows.withColumn(partition, value) if partition != _DAY_COLUMN[table] else rows
 
     def replace_days(
-        self, table: str, rows: DataFrame, days: Iterable[date | None], check: bool = True
+        self, table: str, rows: DataFrame, days: Iterable[date | None], check: bool = True, kept: DataFrame | None = None
     ) -> None:
-        """Make ``rows`` the whole content of the given days.
+        """Make ``rows``, and those ``kept`` of the table's own, the whole content of the given days.
 
         ``rows`` must lie within ``days``.  The partitions holding those days
         are rewritten by a dynamic partition overwrite: for a monthly table,
@@ -319,6 +330,10 @@ class Warehouse:
         gives the same table.  The rows may be derived from the table they
         replace: a dynamic overwrite exchanges partitions only when all of its
         rows are written, so nothing is copied elsewhere first.
+
+        ``kept`` is for tables split by day: stored rows of those days, which
+        are read partition by partition and so need no shuffle to be written
+        back.  Days in more than ``MOST_KEPT_FILES`` files are gathered anew.
         """
         self._follow()
         _, partition = _DDL[table]
@@ -336,17 +351,24 @@ class Warehouse:
         if table in _MONTHLY:
             stored = self.table(table)
             months = [p for p in parts if p is not None]
-            kept = stored.where(F.col(partition).isin(months)).where(
+            others = stored.where(F.col(partition).isin(months)).where(
                 ~F.col(day_col).isin([d for d in days if d is not None])
             )
-            content = content.unionByName(kept)
+            content = content.unionByName(others)
         elif check:
             day = F.col(day_col)
-            inside = F.when(day.isNull(), F.lit(None in days)).otherwise(day.isin([d for d in days if d is not None]))
             refusal = F.concat(F.lit("rows fall outside the replaced days: "), F.coalesce(day.cast("string"), F.lit("no day")))
-            content = content.withColumn(day_col, F.when(inside, day).otherwise(F.raise_error(refusal).cast("date")))
+            content = content.withColumn(day_col, F.when(_is_any(day, days), day).otherwise(F.raise_error(refusal).cast("date")))
         before = self.partition_versions(table)
-        content.hint("rebalance", partition).write.insertInto(self.name(table), overwrite=True)
+        if kept is None:
+            content = content.hint("rebalance", partition)
+        else:
+            scattered = {part for part, files in self._partition_files(table).items() if len(files) > MOST_KEPT_FILES}
+            kept, gathered = kept.select(*self.columns(table)), _is_any(F.col(partition), scattered & parts)
+            if scattered & parts:
+                content, kept = content.unionByName(kept.where(gathered)), kept.where(~gathered)
+            content = content.hint("rebalance", partition).unionByName(kept)
+        content.write.insertInto(self.name(table), overwrite=True)
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         after = self.partition_versions(table)
         for part in parts & stored_parts:
