@@ -22,9 +22,11 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ FEWEST_CHOICES, MOST_CHOICES, TOKENS_PER_CHOICE = 1 << 16, 1 << 21, 8
 RATE = 0.5
 LARGEST = 80  # of a logit: e to this, times all classes, is still a float32
 _TOGETHER = 1 << 14
-_DISTINCT = 200_000
+_COUNTED = 5_000  # texts whose words are counted together
 _PARTS = 32
 END = b""
 _WEIGHTS = "task long, part int, weights binary"
@@ -176,14 +178,19 @@ def _learn_within(known: Vocabulary, choices: np.ndarray, seen: np.ndarray, cont
         np.add.at(choices, own, slope / (seen.take(own) + 3))
 
 
-def _log_classes(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural log-probabilities of all classes for each token."""
+def _logits(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """What speaks for each class at each token, within what float32 can raise e to."""
     logits = weights.take(features[0], 0)
     for f in features[1:]:
         logits += weights.take(f, 0)
     logits += bias
-    np.clip(logits, -LARGEST, LARGEST, out=logits)
-    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
+    return np.clip(logits, -LARGEST, LARGEST, out=logits)
+
+
+def _log_classes(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Natural log-probabilities of all classes for each token."""
+    logits = _logits(weights, bias, features)
+    logits -= np.log(np.einsum("ij->i", np.exp(logits)))[:, None]
     return logits
 
 
@@ -208,7 +215,9 @@ def _batches(tokens: np.ndarray, rare: int) -> Iterator[tuple[np.ndarray, np.nda
 
 def _learn(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, classes: np.ndarray, features: np.ndarray) -> None:
     """One gradient step; a feature's steps shrink with the root of how often it was seen, and never exceed one."""
-    slope = -np.exp(_log_classes(weights, bias, features))
+    slope = _logits(weights, bias, features)
+    np.exp(slope, out=slope)
+    slope *= (-1 / np.einsum("ij->i", slope))[:, None]
     slope[np.arange(len(classes)), classes] += 1
     for f in features:
         order = np.argsort(f.astype(np.uint16), kind="stable")  # sorted by radix, as FEATURES fit in 16 bits
@@ -223,16 +232,13 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) of all words and ends of ``texts(text)``; the end is the empty word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        flush = lambda: pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
-        for batch in batches:
-            for text in batch["text"]:
-                found.update(lowered_words(text.as_py()))
-                found[END] += 1
-                if len(found) > _DISTINCT:
-                    yield flush()
-                    found.clear()
-        yield flush()
+        for piece in (whole.slice(i, _COUNTED) for whole in batches for i in range(0, whole.num_rows, _COUNTED)):
+            text = pc.ascii_lower(pc.fill_null(piece["text"], b"").view(pa.string()))
+            found = pc.ascii_split_whitespace(text).flatten().view(pa.binary()).value_counts()
+            words, n = found.field("values"), found.field("counts")
+            real = pc.not_equal(words, END)  # what stands before leading and after trailing white space
+            yield pa.RecordBatch.from_arrays([words.filter(real), n.filter(real)], names=["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([END], pa.binary()), pa.array([piece.num_rows], pa.int64())], names=["word", "n"])
 
     return texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -285,11 +291,13 @@ def fit_weights(texts: DataFrame, vocabulary: Vocabulary, size: int = FEWEST_CHO
     return weights.reshape(FEATURES, CLASSES) / np.maximum(seen, 1)[:, None], choices / np.maximum(chosen, 1)
 
 
-def _rare_words(known: Vocabulary, texts: list[list[bytes]]) -> pa.Array:
-    """The words of each text that are not frequent, with how often it has them."""
-    words, times, ends = [], [], [0]
+def _rare_words(known: Vocabulary, texts: list[list[bytes]], tokens: np.ndarray) -> pa.Array:
+    """The words of each text that are not frequent, with how often it has them; ``tokens`` are those of ``texts``."""
+    words, times, ends, start = [], [], [0], 2
+    rare, end = tokens > len(known.ranks) + 1, [] if END in known.ranks else [END]
     for text in texts:
-        found = Counter([w for w in (*text, END) if w not in known.ranks])
+        found = Counter([*compress(text, rare[start : start + len(text)].tolist()), *end])
+        start += len(text) + 3
         words += found
         times += found.values()
         ends.append(len(words))
@@ -331,7 +339,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
             each = (np.add.reduceat(x, first) for x in ((real < rare).astype(np.int64), known.logs[real], np.concatenate(chances)))
             arrays = [batch["row"], batch["doc_id"], batch["held_out"], pa.array(sizes), *map(pa.array, each)]
-            arrays.append(_rare_words(known, texts))
+            arrays.append(_rare_words(known, texts, tokens))
             yield pa.RecordBatch.from_arrays(arrays, names=["row", "doc_id", "held_out", "n_tokens", "n_frequent", "counts", "model", "rare"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "held_out", F.col("text").cast("binary").alias("text"))
