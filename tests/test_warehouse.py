@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from fxledger.config import shared_dir
 from fxledger.operators import quality
 from fxledger.operators.quality import QualityGateError
+from fxledger.operators.versions import current_operations
 from fxledger.plans import jobs
 from fxledger.sources import warehouse
 from fxledger.sources.table_versions import TableVersions
@@ -79,6 +81,36 @@ def test_merging_a_batch_again_adds_no_rows_without_id(spark):
         assert wh.staged_operations().where("operation_id is null").count() == 3
 
 
+@pytest.mark.parametrize("sent, files", [(10**6, 20), (0, 2)])
+def test_random_merges_copy_undisputed_rows_without_a_shuffle(spark, monkeypatch, sent, files):
+    """Merges equal one selection over all deliveries, with ids sent or shuffled, and days stay in few files."""
+    monkeypatch.setattr(jobs, "MOST_SENT_BYTES", sent)
+    monkeypatch.setattr(warehouse, "MOST_KEPT_FILES", files)
+    rng = random.Random(5)
+    ops = weeks_of_operations()[0][:10]
+    wh, copied, replace_days = new_warehouse(spark), [], Warehouse.replace_days
+    jobs.merge_batches(wh, ops_df(spark, ops))
+
+    def noted(self, table, rows, days, **how):
+        copied.append((how["kept"].count(), how["kept"]._jdf.queryExecution().toString()))
+        replace_days(self, table, rows, days, **how)
+
+    monkeypatch.setattr(Warehouse, "replace_days", noted)
+    for batch in range(2, 5):
+        new = [
+            op(rng.choice(["id1-1", "id2-2", f"new{batch}", None, " "]), "acc1", 978, "FR", "done", "payment",
+               str(rng.randint(-3, 9)), rng.choice([None, datetime(2024, 2, 1), datetime(2024, 2, 2)]), batch=batch, loaded=datetime(2024, 5, batch))
+            for _ in range(4)
+        ]
+        ops = ops + new
+        jobs.merge_batches(wh, ops_df(spark, new))
+        expected = current_operations(ops_df(spark, ops)).select(*wh.staged_operations().columns)
+        assert Counter(wh.staged_operations().collect()) == Counter(expected.collect())
+    assert sum(n for n, _ in copied) > 0
+    assert not sent or not any("hashpartitioning" in text for _, text in copied)
+    assert max(map(len, wh._partition_files("staging_transactions").values())) <= files + 1
+
+
 def test_merging_only_undated_rows_keeps_the_staged_ones(spark):
     wh = staged(spark, *weeks_of_operations())
     assert jobs.merge_batches(wh, ops_df(spark, [correction("late", "1", None)])) == [None]
